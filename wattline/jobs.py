@@ -11,15 +11,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import mart
+from wattline.operators import (annual, attempts, capacity, feed, mart, monthly, quality,
+                                reconcile, seasonality)
 from wattline.sources.tables import Tables
 
+# Run parameters of the backfill window and the quality checks.
+BACKFILL_START = "2025-09-01"
+AS_OF = "2026-01-19"
+THRESHOLD = 0.8
+MAX_ATTEMPTS = 3
+RETRY_LIMIT = 5
+SAMPLE_ROWS = 50_000
+LOW_FACTOR = 5
+SEARCH_KEYWORDS = ["Meltem"]
 
-def monthly_by_plant(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+
+def _mart(t: Tables) -> DataFrame:
     return mart.monthly_by_plant(t.meter_readings, t.plant_units)
 
 
+# The monthly mart and its inputs.
+
+def monthly_by_plant(spark: SparkSession, folder: str) -> DataFrame:
+    return _mart(Tables(spark, folder))
+
+
 def owned_readings(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return mart.owned_readings(t.meter_readings, t.plant_units)
@@ -31,5 +47,284 @@ def attach_plants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return mart.calendar_fields(Tables(spark, folder).meter_readings)
+
+
+# Monthly reports.
+
+def monthly_total(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.monthly_total(_mart(Tables(spark, folder)))
+
+
+def monthly_by_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.monthly_by_fuel(_mart(Tables(spark, folder)))
+
+
+def by_plant_report(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.by_plant_report(_mart(Tables(spark, folder)))
+
+
+def monthly_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.monthly_wide(_mart(Tables(spark, folder)))
+
+
+def complex_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return monthly.complex_rollup(_mart(t), t.plant_units)
+
+
+# Annual figures.
+
+def annual_by_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.annual_by_fuel(_mart(Tables(spark, folder)))
+
+
+def annual_by_plant(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.annual_by_plant(_mart(Tables(spark, folder)))
+
+
+def full_years(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.full_years(_mart(Tables(spark, folder)))
+
+
+def partial_years(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.partial_years(_mart(Tables(spark, folder)))
+
+
+def latest_year_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.latest_year_slice(_mart(Tables(spark, folder)))
+
+
+def latest_year_total(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.latest_year_total(_mart(Tables(spark, folder)))
+
+
+def annual_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.annual_totals(annual.annual_by_plant(_mart(Tables(spark, folder))))
+
+
+def annual_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.annual_matrix(annual.annual_by_plant(_mart(Tables(spark, folder))))
+
+
+def rank_plants(spark: SparkSession, folder: str) -> DataFrame:
+    m = _mart(Tables(spark, folder))
+    return annual.rank_plants(annual.annual_by_plant(m), monthly=m)
+
+
+def annual_by_complex(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return annual.annual_by_complex(_mart(t), t.plant_units)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return annual.run_summary(_mart(Tables(spark, folder)))
+
+
+# Capacity and headline figures.
+
+def installed_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.installed_capacity(Tables(spark, folder).plant_units)
+
+
+def capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return capacity.capacity_factor(_mart(t), t.plant_units)
+
+
+def average_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return capacity.average_capacity_factor(capacity.capacity_factor(_mart(t), t.plant_units))
+
+
+def capacity_factor_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return capacity.capacity_factor_matrix(capacity.capacity_factor(_mart(t), t.plant_units),
+                                           t.plant_units)
+
+
+def top_plant(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.top_plant(_mart(Tables(spark, folder)))
+
+
+def top_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.top_fuel(_mart(Tables(spark, folder)))
+
+
+def fuel_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.fuel_share_by_year(_mart(Tables(spark, folder)))
+
+
+def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return capacity.headline_metrics(t.meter_readings, _mart(t), t.plant_units)
+
+
+def implausible_output(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.implausible_output(_mart(Tables(spark, folder)))
+
+
+def low_output_plants(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return capacity.low_output_plants(_mart(t), t.plant_units, LOW_FACTOR)
+
+
+# Seasonality and colour scales.
+
+def seasonality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonality.seasonality(_mart(Tables(spark, folder)))
+
+
+def typical_year(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonality.typical_year(seasonality.seasonality(_mart(Tables(spark, folder))))
+
+
+def align_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    m = _mart(t)
+    ranking = annual.rank_plants(annual.annual_by_plant(m), monthly=m)
+    return seasonality.align_seasonality(seasonality.seasonality(m), ranking, t.plant_units)
+
+
+def seasonality_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return seasonality.seasonality_matrix(seasonality.seasonality(_mart(t)), t.plant_units)
+
+
+def heat_scale(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    m = _mart(t)
+    matrix = annual.annual_matrix(annual.annual_by_plant(m))
+    factors = capacity.capacity_factor(m, t.plant_units)
+    seasonal = seasonality.seasonality_matrix(seasonality.seasonality(m), t.plant_units)
+    return seasonality.heat_scale(matrix, factors, seasonal)
+
+
+# Reconciliation with published figures.
+
+def reported_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.reported_latest(Tables(spark, folder).published_output)
+
+
+def _reconciled(t: Tables) -> DataFrame:
+    return reconcile.reconcile(annual.annual_by_fuel(_mart(t)),
+                               reconcile.reported_latest(t.published_output))
+
+
+def reconcile_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return _reconciled(Tables(spark, folder))
+
+
+def variance_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.variance_band(_reconciled(Tables(spark, folder)))
+
+
+def variance_review(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reconcile.variance_review(_reconciled(t), t.gap_bounds)
+
+
+# Stored-history quality.
+
+def stored_days(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stored_days(Tables(spark, folder).meter_readings)
+
+
+def pending_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    spine = quality.day_spine(spark, BACKFILL_START, AS_OF)
+    return quality.pending_days(spine, t.meter_readings, t.plant_units, False, THRESHOLD)
+
+
+def day_status(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    spine = quality.day_spine(spark, BACKFILL_START, AS_OF)
+    return quality.day_status(spine, t.meter_readings, t.plant_units, THRESHOLD)
+
+
+def completeness(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.completeness(t.meter_readings, t.plant_units, THRESHOLD)
+
+
+def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_readings(Tables(spark, folder).meter_readings)
+
+
+def plant_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.plant_day_completeness(Tables(spark, folder).meter_readings)
+
+
+def unknown_plant_readings(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return mart.calendar_fields(t.meter_readings)
+    return quality.unknown_plant_readings(t.meter_readings, t.plant_units)
+
+
+def post_sale_readings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.post_sale_readings(t.meter_readings, t.plant_units)
+
+
+def coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.coverage(Tables(spark, folder).meter_readings)
+
+
+def raw_sample(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.raw_sample(t.meter_readings, t.plant_units, SAMPLE_ROWS)
+
+
+def plant_reference(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.plant_reference(Tables(spark, folder).plant_units)
+
+
+# Feed replies.
+
+def check_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.check_feed_schema(Tables(spark, folder).fetch_responses)
+
+
+def extract_plant_id(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.extract_plant_id(Tables(spark, folder).feed_rows)
+
+
+def coerce_mwh(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.coerce_mwh(Tables(spark, folder).feed_rows)
+
+
+def fleet_filter(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed.fleet_filter(t.feed_rows, t.plant_units)
+
+
+def normalize_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed.normalize_feed(t.feed_rows, t.plant_units)
+
+
+def _graded(t: Tables) -> DataFrame:
+    return attempts.grade_replies(t.fetch_responses, t.feed_rows, t.plant_units, THRESHOLD)
+
+
+def _resolved(t: Tables) -> DataFrame:
+    return attempts.resolve_attempts(_graded(t), MAX_ATTEMPTS)
+
+
+def response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.response_outcomes(_graded(Tables(spark, folder)))
+
+
+def resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.decisions(_resolved(Tables(spark, folder)))
+
+
+def problem_days(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.problem_days(_resolved(Tables(spark, folder)))
+
+
+def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.retry_backlog(attempts.problem_days(_resolved(Tables(spark, folder))), RETRY_LIMIT)
+
+
+def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.status_counts(attempts.problem_days(_resolved(Tables(spark, folder))))
