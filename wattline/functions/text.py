@@ -2,7 +2,9 @@
 
 Spark has no Unicode decomposition function, so folding runs as a vectorised
 pandas UDF: Arrow hands each task whole column batches, and the per-value work
-is one standard-library call chain.
+is one standard-library call chain.  The UDF body is built inside
+:func:`fold_text`, so it travels to the executors by value and needs no
+installed package there.
 """
 
 from __future__ import annotations
@@ -24,11 +26,16 @@ def fold(text: str | None) -> str | None:
     return bare.replace("ı", "i").lower()
 
 
-@F.pandas_udf(T.StringType())
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(fold, na_action="ignore")
-
-
 def fold_text(col: Column) -> Column:
     """Case- and accent-insensitive form of ``col``: ``SARIÇAM İLK`` folds like ``Sarıçam ilk``."""
-    return _fold_series(col)
+
+    def fold_batch(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(text):
+            bare = "".join(ch for ch in ud.normalize("NFD", text) if not ud.combining(ch))
+            return bare.replace("ı", "i").lower()
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold_batch, T.StringType())(col)

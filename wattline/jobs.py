@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import (annual, attempts, capacity, feed, mart, monthly, quality,
-                                reconcile, seasonality)
+from wattline.operators import (annual, attempts, capacity, catalog, feed, mart, metadata, monthly,
+                                quality, reconcile, seasonality)
+from wattline.plans import backfill as backfills, incremental, reports
+from wattline.session import scratch_path
+from wattline.sources import store as stores
+from wattline.sources.store import DayStore
 from wattline.sources.tables import Tables
 
 # Run parameters of the backfill window and the quality checks.
@@ -328,3 +332,102 @@ def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.status_counts(attempts.problem_days(_resolved(Tables(spark, folder))))
+
+
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quarantined feed rows to a fresh folder and returns them read back."""
+    t = Tables(spark, folder)
+    path = scratch_path(spark, "quarantine")
+    stores.write_table(feed.feed_rejects(t.feed_rows, t.plant_units), path)
+    return spark.read.parquet(path).select("response_id", "powerPlantName", "date", "reason")
+
+
+def problem_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the problem log to a fresh folder and reads it back with its schema."""
+    path = scratch_path(spark, "problem-log")
+    stores.write_problem_log(attempts.problem_days(_resolved(Tables(spark, folder))), path)
+    return stores.read_problem_log(spark, path)
+
+
+def dataset_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    problems = attempts.problem_days(_resolved(t))
+    return metadata.dataset_metadata(t.meter_readings, t.plant_units, problems, AS_OF, THRESHOLD)
+
+
+def plant_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog.plant_candidates(spark, t.plant_catalog, t.plant_units, SEARCH_KEYWORDS)
+
+
+def _new_rows(t: Tables) -> DataFrame:
+    return backfills.kept_rows(_resolved(t), t.feed_rows, t.plant_units)
+
+
+def append_readings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return backfills.append_readings(t.meter_readings, _new_rows(t))
+
+
+def _backfill(spark: SparkSession, t: Tables, store: DayStore, log_path: str) -> backfills.BackfillRun:
+    return backfills.backfill(spark, store, t.plant_units, t.fetch_responses, t.feed_rows,
+                              BACKFILL_START, AS_OF, log_path, THRESHOLD, MAX_ATTEMPTS, RETRY_LIMIT)
+
+
+def backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfills the pending days into a fresh store over the stored history; returns the appended rows."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "backfill")
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    return _backfill(spark, t, store, f"{root}/problem-log").appended
+
+
+def upsert_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges every ok or partial batch-day into a fresh store over the history; returns the store."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "upsert")
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    backfills.upsert_batch_days(store, t.plant_units, _resolved(t), t.feed_rows, f"{root}/staged")
+    return store.readings()
+
+
+def incremental_monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the mart, backfills, then rewrites only the months the new rows touch."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "refresh")
+    mart_path = f"{root}/mart"
+    incremental.write_monthly_store(mart.monthly_by_plant(t.meter_readings, t.plant_units), mart_path)
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    run = _backfill(spark, t, store, f"{root}/problem-log")
+    incremental.refresh_months(t.meter_readings, run.appended, t.plant_units, mart_path)
+    return incremental.read_monthly_store(spark, mart_path)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    problems = attempts.problem_days(_resolved(t))
+    return reports.publish_reports(spark, t.meter_readings, t.plant_units, t.published_output, problems,
+                                   AS_OF, scratch_path(spark, "reports"), SAMPLE_ROWS)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.dashboard_refresh(spark, t.meter_readings, t.plant_units, scratch_path(spark, "dashboard"))
+
+
+def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, then every report over the updated store; returns the closing run summary."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "run")
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    run = _backfill(spark, t, store, f"{root}/problem-log")
+    problems = stores.read_day_log(spark, f"{root}/problem-log")
+    reports.publish_reports(spark, store.readings(), t.plant_units, t.published_output, problems,
+                            AS_OF, f"{root}/reports", SAMPLE_ROWS)
+    del run
+    return annual.run_summary(spark.read.parquet(f"{root}/reports/monthly").select(*mart.MART_COLUMNS))
+
+
+def annual_matrix_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.dashboard_tables(t.meter_readings, _mart(t), t.plant_units)["annual_matrix"]

@@ -227,3 +227,21 @@ SELECT count(DISTINCT plant_id) AS plants, count(DISTINCT (year, month)) AS mont
        CAST(sum(mwh) * 0.001 AS DECIMAL(38,4)) AS gwh
 FROM monthly
 """
+
+
+def annual_matrix_sql(years: list[int]) -> str:
+    cells = ",\n".join(
+        f"  coalesce(max(CASE WHEN year = {y} THEN gwh END), CAST(0 AS DECIMAL(18,1))) AS gwh_{y}"
+        for y in years)
+    total = " + ".join(f"CAST(gwh_{y} AS DECIMAL(28,1))" for y in years)
+    return MART + ANNUAL_BY_PLANT_CTE + f"""
+SELECT *, CAST({total} AS DECIMAL(28,1)) AS total FROM (
+SELECT plant_id, any_value(plant_name) AS plant_name, any_value(fuel_type) AS fuel_type,
+       any_value(capacity_mw) AS capacity_mw,
+{cells}
+FROM annual GROUP BY plant_id) t
+"""
+
+
+# The stored history spans 2019 to 2025.
+ANNUAL_MATRIX_SQL = annual_matrix_sql(list(range(2019, 2026)))

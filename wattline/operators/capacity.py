@@ -240,3 +240,35 @@ SELECT a.plant_id, l.plant_name, a.avg_factor, l.lifetime_gwh, CAST(l.best_year
 FROM averages a JOIN lifetime l ON a.plant_id = l.plant_id
 WHERE a.avg_factor IS NOT NULL AND a.avg_factor <= 5
 """
+
+HEADLINE_METRICS_SQL = MART + """,
+latest AS (SELECT * FROM monthly WHERE year = (SELECT max(year) FROM full_years)),
+plant_year AS (SELECT plant_id, CAST(sum(mwh) * 0.001 AS DECIMAL(38,4)) AS gwh,
+                      any_value(plant_name) AS plant_name, any_value(capacity_mw) AS capacity_mw
+               FROM latest GROUP BY plant_id),
+top_plant AS (SELECT plant_name, gwh, capacity_mw,
+                     coalesce(CASE WHEN capacity_mw IS NOT NULL AND capacity_mw <> 0 THEN CAST(round_even(
+                       CAST(gwh AS DOUBLE) * 1000.0 / (CAST(capacity_mw AS DOUBLE) * 8760.0) * 100.0, 0)
+                       AS BIGINT) END, 0) AS factor
+              FROM plant_year ORDER BY gwh DESC, plant_name NULLS LAST, plant_id LIMIT 1),
+fuels AS (SELECT fuel_type, CAST(sum(mwh) AS DECIMAL(28,1)) AS mwh FROM latest
+          WHERE fuel_type IS NOT NULL GROUP BY fuel_type),
+top_fuel AS (SELECT fuel_type,
+                    CAST(CASE WHEN (SELECT sum(mwh) FROM latest) <> 0 THEN round_even(
+                      CAST(mwh AS DOUBLE) / CAST((SELECT sum(mwh) FROM latest) AS DOUBLE) * 100.0, 0) END
+                      AS BIGINT) AS share
+             FROM fuels ORDER BY mwh DESC, fuel_type LIMIT 1)
+SELECT (SELECT CAST(sum(capacity_mw) AS DECIMAL(20,2)) FROM plant_units) AS capacity_mw,
+       CAST(l.year AS INTEGER) AS year, l.gwh,
+       (SELECT count(DISTINCT plant_id) FROM monthly) AS plants,
+       (SELECT plant_name FROM top_plant) AS top_plant,
+       (SELECT gwh FROM top_plant) AS top_plant_gwh,
+       (SELECT capacity_mw FROM top_plant) AS top_plant_mw,
+       (SELECT factor FROM top_plant) AS top_plant_factor,
+       (SELECT fuel_type FROM top_fuel) AS top_fuel,
+       (SELECT share FROM top_fuel) AS top_fuel_share,
+       (SELECT strftime(min(reading_date), '%b %Y') || ' - ' || strftime(max(reading_date), '%b %Y')
+        FROM meter_readings) AS range,
+       (SELECT count(*) FROM meter_readings) AS rows
+FROM (SELECT year, CAST(sum(mwh) * 0.001 AS DECIMAL(38,4)) AS gwh FROM latest GROUP BY year) l
+"""

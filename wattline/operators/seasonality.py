@@ -140,3 +140,17 @@ SELECT s.plant_id, u.plant_name,
 FROM seasonal s LEFT JOIN plant_units u ON s.plant_id = u.plant_id
 GROUP BY s.plant_id, u.plant_name
 """
+
+ALIGN_SEASONALITY_SQL = MART + """,
+ranking AS (
+  SELECT plant_id, plant_name,
+         CAST(row_number() OVER (ORDER BY gwh DESC, plant_name NULLS LAST, plant_id) AS INTEGER) AS rank
+  FROM (SELECT plant_id, any_value(plant_name) AS plant_name,
+               coalesce(max(CASE WHEN year = (SELECT max(year) FROM full_years) THEN gwh END),
+                        CAST(0 AS DECIMAL(18,1))) AS gwh
+        FROM annual GROUP BY plant_id) t
+  WHERE (SELECT max(year) FROM full_years) IS NOT NULL)
+SELECT r.rank, s.plant_id, r.plant_name, u.fuel_type, s.month, s.mwh_mean
+FROM seasonal s JOIN ranking r ON s.plant_id = r.plant_id
+LEFT JOIN plant_units u ON s.plant_id = u.plant_id
+"""

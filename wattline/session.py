@@ -7,6 +7,7 @@ session), or under a folder the caller passes in.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,18 @@ def build_session(master: str | None = None, app_name: str = "wattline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: jobs must not fall back to a folder
-    that only one machine can see.
+    On a cluster the setting must name a folder every executor can reach; the
+    jobs refuse to run without it.  A local-mode session (one machine, so any
+    folder is shared) without the setting gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for lineage cuts")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for lineage cuts")
+        root = tempfile.mkdtemp(prefix="wattline-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
