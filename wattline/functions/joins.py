@@ -24,10 +24,18 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+# Bound checks already made in this process, by plan and bound.  Dimension
+# tables do not change while a job runs, so one check per plan is enough.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
 def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most one row more."""
     cap = broadcast_limit(df) if max_rows is None else max_rows
-    return df.limit(cap + 1).count() <= cap
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), cap)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(cap + 1).count() <= cap
+    return _CHECKED[key]
 
 
 def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:

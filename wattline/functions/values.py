@@ -11,10 +11,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space, as Java regular expressions define it.
-_EDGE_SPACE = r"^\s+|\s+$"
-# A plant label ends in a hyphen and the plant id's digits.
-_LABEL_ID = r"-([0-9]+)$"
+# White space trimmed from feed text: space, tab, line feed, vertical tab, form feed, return.
+_SPACE_CHARS = " \t\n\u000b\f\r"
+# The digits of a plant id.
+_DIGITS = r"^[0-9]+$"
 # Plain decimal text: optional minus, digits, optionally a point and up to three digits.
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,3})?$"
 # The start of an ISO local date.
@@ -27,13 +27,20 @@ HOURS_PER_YEAR = 8760
 
 
 def strip_space(col: Column) -> Column:
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """``col`` without surrounding white space."""
+    return F.trim(col, F.lit(_SPACE_CHARS))
 
 
 def plant_id_from_label(label: Column) -> Column:
-    """Digits after the last hyphen of the trimmed label, as a bigint; else null."""
-    digits = F.regexp_extract(strip_space(label), _LABEL_ID, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """Digits after the last hyphen of the trimmed label, as a bigint; else null.
+
+    The text after the last hyphen is taken with ``substring_index`` and
+    checked to be all digits, which avoids a regular-expression scan of the
+    whole label.
+    """
+    text = strip_space(label)
+    tail = F.substring_index(text, "-", -1)
+    return F.when(F.instr(text, "-") > 0, F.when(tail.rlike(_DIGITS), tail.try_cast("bigint")))
 
 
 def mwh_from_text(total: Column) -> Column:

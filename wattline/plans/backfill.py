@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wattline.functions.joins import small_side
 from wattline.operators import attempts, feed as feed_ops, quality
 from wattline.schemas import EMPTY, ERROR, OK, PARTIAL
+from wattline.session import scratch_path
 from wattline.sources import store as stores
 from wattline.sources.store import DayStore
 
@@ -58,13 +59,14 @@ class BackfillRun:
 
 def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses: DataFrame,
              feed: DataFrame, start, as_of, log_path: str, threshold: float = 0.8,
-             max_attempts: int = 3, retry_limit: int = 5, days_per_commit: int = 50,
+             max_attempts: int = 3, retry_limit: int = 5, days_per_commit: int = 366,
              refetch_partial: bool = False) -> BackfillRun:
     """Fetches the store's pending days from landed replies and commits them in groups.
 
     The pending days form a calendar-bounded list (at most one entry per day
     of the window), which drives the commits.
     """
+    scratch = scratch_path(spark, "backfill-verdicts")
     spine = quality.day_spine(spark, start, as_of)
     pending = quality.pending_days(spine, store.readings(), plants, refetch_partial, threshold)
     days = sorted(row.day for row in pending.collect())
@@ -74,8 +76,15 @@ def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses:
         day_frame = spark.createDataFrame([(d,) for d in group], "day date")
         chosen = responses.join(F.broadcast(day_frame), F.col("request_date") == F.col("day"),
                                 "left_semi")
-        resolved = deciding_replies(chosen, feed, plants, threshold, max_attempts)
-        rows = kept_rows(resolved, feed, plants).select(*FACT_COLUMNS)
+        # Only the rows of this group's replies are parsed.
+        replies = chosen.select("response_id").distinct()
+        rows_in_group = feed.join(replies, "response_id", "left_semi")
+        # The verdicts feed both the rows and the log: write them once and read them back.
+        verdicts = f"{scratch}/group-{first // days_per_commit:05d}"
+        deciding_replies(chosen, rows_in_group, plants, threshold, max_attempts) \
+            .write.mode("overwrite").parquet(verdicts)
+        resolved = spark.read.parquet(verdicts)
+        rows = kept_rows(resolved, rows_in_group, plants).select(*FACT_COLUMNS)
         store.replace_days(rows.withColumn("meter_id", F.lit(None).cast("bigint")))
         stores.replace_log_days(attempts.problem_days(resolved), day_frame, log_path)
         written.extend(group)
