@@ -34,10 +34,16 @@ def grade_replies(responses: DataFrame, feed: DataFrame, plants: DataFrame,
     A reply logged twice counts once.  Expected rows are 24 per plant of the
     reply's batch.  Keeps the request time, error and fields for later steps.
     """
-    replies = responses.dropDuplicates(["response_id"])
     counts = reply_row_counts(feed, plants).select("response_id", "feed_rows", "kept_rows")
+    return grade_counted(responses, counts, plants, threshold)
+
+
+def grade_counted(responses: DataFrame, counts: DataFrame, plants: DataFrame,
+                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Grades replies from per-reply ``feed_rows`` and ``kept_rows`` counts."""
+    replies = responses.dropDuplicates(["response_id"])
     batches = plants.groupBy("fleet_id").agg((F.count(F.lit(1)) * HOURS_PER_DAY).alias("expected_rows"))
-    joined = (replies.join(counts, "response_id", "left")
+    joined = (replies.join(counts.select("response_id", "feed_rows", "kept_rows"), "response_id", "left")
               .join(small_side(batches), "fleet_id", "left"))
     kept = F.coalesce(F.col("kept_rows"), F.lit(0).cast("bigint"))
     expected = F.coalesce(F.col("expected_rows"), F.lit(0).cast("bigint"))

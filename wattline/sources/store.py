@@ -38,22 +38,31 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
-def write_whole_days(rows: DataFrame, days: DataFrame, path: str, day_col: str,
-                     marker_col: str, partition_by_day: bool = True) -> None:
-    """Replaces the partitions of ``days`` under ``path`` with ``rows`` (plus one marker per day).
-
-    ``rebalance`` lets adaptive execution split a large day over several files
-    and merge small days, instead of one task writing a whole day.
+def replace_partitions(rows: DataFrame, keys: DataFrame, path: str, partition_cols: list[str],
+                       marker_col: str) -> None:
+    """Replaces the partitions named by ``keys`` under ``path`` with ``rows``.
+
+    Every key also gets one marker row, so a partition rewritten to hold no
+    rows still replaces its old files.  ``rebalance`` lets adaptive execution
+    split a large partition over several files and merge small ones, instead
+    of one task writing a whole partition.
     """
     data = rows.withColumn(marker_col, F.lit(False))
-    markers = days.select(F.col(day_col)).distinct()
+    markers = keys.select(*partition_cols).distinct()
     for field in data.columns:
-        if field not in (day_col, marker_col):
+        if field not in partition_cols and field != marker_col:
             markers = markers.withColumn(field, F.lit(None).cast(data.schema[field].dataType))
     markers = markers.withColumn(marker_col, F.lit(True))
-    out = data.unionByName(markers.select(*data.columns)).hint("rebalance", day_col)
+    out = data.unionByName(markers.select(*data.columns)).hint("rebalance", *partition_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def write_whole_days(rows: DataFrame, days: DataFrame, path: str, day_col: str,
+                     marker_col: str) -> None:
+    """Replaces the day partitions of ``days`` under ``path`` with ``rows``."""
+    replace_partitions(rows, days.select(F.col(days.columns[0]).alias(day_col)), path, [day_col],
+                       marker_col)
 
 
 class DayStore:
@@ -96,7 +105,7 @@ class DayStore:
         day_list = data.select("reading_date")
         if days is not None:
             day_list = day_list.unionByName(days.select(F.col(days.columns[0]).alias("reading_date")))
-        write_whole_days(data, day_list, self.path, "reading_date", MARKER)
+        replace_partitions(data, day_list, self.path, ["reading_date"], MARKER)
 
 
 def write_problem_log(problems: DataFrame, path: str) -> None:
