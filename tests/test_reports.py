@@ -57,6 +57,9 @@ CASES = [
     (jobs.resolve_attempts, attempts.RESOLVE_ATTEMPTS_SQL),
     (jobs.retry_backlog, attempts.RETRY_BACKLOG_SQL),
     (jobs.status_counts, attempts.STATUS_COUNTS_SQL),
+    (jobs.day_batch_gaps, quality.DAY_BATCH_GAPS_SQL),
+    (jobs.hourly_spikes, quality.HOURLY_SPIKES_SQL),
+    (jobs.monthly_gaps, quality.MONTHLY_GAPS_SQL),
 ]
 
 

@@ -431,3 +431,19 @@ def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
 def annual_matrix_ranked(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.dashboard_tables(t.meter_readings, _mart(t), t.plant_units)["annual_matrix"]
+
+
+# Further checks of the stored history.
+
+def day_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.day_batch_gaps(t.meter_readings, t.plant_units)
+
+
+def hourly_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.hourly_spikes(t.meter_readings, t.plant_units)
+
+
+def monthly_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.monthly_gaps(_mart(Tables(spark, folder)))

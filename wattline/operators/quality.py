@@ -246,3 +246,83 @@ FROM (SELECT * FROM meter_readings
       ORDER BY reading_date, hour NULLS LAST, plant_id, meter_id, mwh NULLS LAST LIMIT 50000) s
 LEFT JOIN plant_units u ON s.plant_id = u.plant_id
 """
+
+
+def day_batch_gaps(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per stored day: request batches with stored rows, batches listed, batches missing.
+
+    A stored day is never fetched again, so a batch whose reply failed on a
+    day that other batches filled stays missing; this finds such days.
+    Counting per day avoids pairing every batch with every day.
+    """
+    members = plants.select("plant_id", "fleet_id")
+    batches_listed = plants.select(F.count_distinct("fleet_id")).scalar()
+    per_batch = (readings.select("reading_date", "plant_id").join(small_side(members), "plant_id")
+                 .groupBy("reading_date").agg(F.count_distinct("fleet_id").alias("batches_with_rows")))
+    days = readings.select("reading_date").distinct()
+    joined = days.join(per_batch, "reading_date", "left")
+    with_rows = F.coalesce(F.col("batches_with_rows"), F.lit(0).cast("bigint"))
+    return joined.select("reading_date", with_rows.alias("batches_with_rows"),
+                         batches_listed.alias("batches_listed"),
+                         (batches_listed - with_rows).alias("batches_missing"))
+
+
+def hourly_spikes(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Readings above what the plant's capacity can give in one hour (MWh > MW x 1 h)."""
+    capacity = plants.where(F.col("capacity_mw").isNotNull()).select("plant_id", "capacity_mw")
+    rows = readings.join(small_side(capacity), "plant_id")
+    ratio = F.col("mwh").cast("double") / F.col("capacity_mw").cast("double")
+    return (rows.where(F.col("mwh") > F.col("capacity_mw"))
+            .select("reading_date", "hour", "plant_id", "meter_id", "mwh", "capacity_mw",
+                    ratio.alias("ratio")))
+
+
+def monthly_gaps(monthly: DataFrame) -> DataFrame:
+    """Months inside each plant's first-to-last span of the mart with no row.
+
+    Each plant's span is expanded with ``sequence`` (one row per month of its
+    own history) and anti-joined with the mart.
+    """
+    first = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    spans = monthly.groupBy("plant_id").agg(F.min(first).alias("lo"), F.max(first).alias("hi"))
+    months = spans.select("plant_id", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month")))
+                          .alias("month_start"))
+    present = monthly.select("plant_id", first.alias("month_start"))
+    missing = months.join(present, ["plant_id", "month_start"], "left_anti")
+    return missing.select("plant_id", F.year("month_start").alias("year"),
+                          F.month("month_start").alias("month"),
+                          F.date_format("month_start", "yyyy-MM").alias("period"))
+
+
+DAY_BATCH_GAPS_SQL = """
+WITH per AS (SELECT r.reading_date, count(DISTINCT u.fleet_id) AS n
+             FROM meter_readings r JOIN plant_units u ON r.plant_id = u.plant_id GROUP BY 1),
+days AS (SELECT DISTINCT reading_date FROM meter_readings)
+SELECT d.reading_date, coalesce(p.n, 0) AS batches_with_rows,
+       (SELECT count(DISTINCT fleet_id) FROM plant_units) AS batches_listed,
+       (SELECT count(DISTINCT fleet_id) FROM plant_units) - coalesce(p.n, 0) AS batches_missing
+FROM days d LEFT JOIN per p ON d.reading_date = p.reading_date
+"""
+
+HOURLY_SPIKES_SQL = """
+SELECT r.reading_date, r.hour, r.plant_id, r.meter_id, r.mwh, u.capacity_mw,
+       CAST(r.mwh AS DOUBLE) / CAST(u.capacity_mw AS DOUBLE) AS ratio
+FROM meter_readings r JOIN plant_units u ON r.plant_id = u.plant_id
+WHERE u.capacity_mw IS NOT NULL AND r.mwh > u.capacity_mw
+"""
+
+
+def _monthly_gaps_sql() -> str:
+    from wattline.operators.mart import MONTHLY_BY_PLANT_SQL
+    return f"WITH monthly AS ({MONTHLY_BY_PLANT_SQL})" + """,
+spans AS (SELECT plant_id, min(make_date(year, month, 1)) AS lo, max(make_date(year, month, 1)) AS hi
+          FROM monthly GROUP BY plant_id),
+months AS (SELECT plant_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM spans)
+SELECT plant_id, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       strftime(m, '%Y-%m') AS period
+FROM months
+WHERE (plant_id, m) NOT IN (SELECT (plant_id, make_date(year, month, 1)) FROM monthly)
+"""
+
+
+MONTHLY_GAPS_SQL = _monthly_gaps_sql()
