@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.joins import is_bounded, small_side
+from wattline.functions.joins import small_side
 from wattline.functions.ordering import global_row_number
 from wattline.operators.mart import MONTHLY_BY_PLANT_SQL
 
@@ -62,9 +62,10 @@ def monthly_wide(monthly: DataFrame) -> DataFrame:
     rather than producing an unusable table.
     """
     plants = monthly.select("plant_id", "plant_name").distinct()
-    if not is_bounded(plants, WIDE_MAX_PLANTS):
+    ordered = (plants.orderBy(F.col("plant_name").asc_nulls_last(), "plant_id")
+               .limit(WIDE_MAX_PLANTS + 1).collect())
+    if len(ordered) > WIDE_MAX_PLANTS:
         raise ValueError(f"more than {WIDE_MAX_PLANTS} plants: use the long monthly mart")
-    ordered = plants.orderBy(F.col("plant_name").asc_nulls_last(), "plant_id").collect()
     ids = [row.plant_id for row in ordered]
     labels = [wide_column_name(row.plant_id, row.plant_name) for row in ordered]
     wide = monthly.groupBy("period").pivot("plant_id", ids).agg(F.first("mwh"))
