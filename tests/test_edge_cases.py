@@ -71,10 +71,10 @@ def test_pending_days_and_refetch_partial(spark):
     full = [("2021-01-01", f"{h:02d}:00", i, "1") for h in range(24) for i in range(15)]
     partial = [("2021-01-03", "00:00", 0, "1")]
     r = readings(spark, full + partial)
-    spine = quality.day_spine(spark, "2021-01-01", "2021-01-06")
-    got = [x.day for x in quality.pending_days(spine, r, p).orderBy("day").collect()]
+    window = ("2021-01-01", "2021-01-06")
+    got = [x.day for x in quality.pending_days(spark, r, p, *window).orderBy("day").collect()]
     assert got == [day("2021-01-02"), day("2021-01-04"), day("2021-01-05")]
-    got = [x.day for x in quality.pending_days(spine, r, p, refetch_partial=True).orderBy("day").collect()]
+    got = [x.day for x in quality.pending_days(spark, r, p, *window, refetch_partial=True).orderBy("day").collect()]
     assert got == [day("2021-01-02"), day("2021-01-03"), day("2021-01-04"), day("2021-01-05")]
     assert quality.day_spine(spark, "2021-01-06", "2021-01-01").count() == 0
 
@@ -83,8 +83,7 @@ def test_threshold_and_completeness(spark):
     p = plants(spark, [(i, f"P{i}", "Wind", "10", None, 7) for i in range(15)])
     rows = ([("2021-01-01", "00:00", 0, "1")] * 288 + [("2021-01-02", "00:00", 0, "1")] * 287)
     r = readings(spark, rows)
-    spine = quality.day_spine(spark, "2021-01-01", "2021-01-04")
-    status = {x.day: x.status for x in quality.day_status(spine, r, p).collect()}
+    status = {x.day: x.status for x in quality.day_status(spark, r, p, "2021-01-01", "2021-01-04").collect()}
     assert status == {day("2021-01-01"): "ok", day("2021-01-02"): "partial_day",
                       day("2021-01-03"): "empty_response"}
     c = quality.completeness(r, p).first()

@@ -236,14 +236,12 @@ def stored_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    spine = quality.day_spine(spark, BACKFILL_START, AS_OF)
-    return quality.pending_days(spine, t.meter_readings, t.plant_units, False, THRESHOLD)
+    return quality.pending_days(spark, t.meter_readings, t.plant_units, BACKFILL_START, AS_OF, False, THRESHOLD)
 
 
 def day_status(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    spine = quality.day_spine(spark, BACKFILL_START, AS_OF)
-    return quality.day_status(spine, t.meter_readings, t.plant_units, THRESHOLD)
+    return quality.day_status(spark, t.meter_readings, t.plant_units, BACKFILL_START, AS_OF, THRESHOLD)
 
 
 def completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +300,9 @@ def fleet_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept feed rows; the rows dropped per reply, by reason, are written alongside."""
     t = Tables(spark, folder)
+    stores.write_table(feed.reply_row_counts(t.feed_rows, t.plant_units), scratch_path(spark, "feed-drops"))
     return feed.normalize_feed(t.feed_rows, t.plant_units)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.joins import small_side
+from wattline.functions.joins import is_bounded, small_side
 from wattline.functions.values import MONTH_MWH_TYPE, period_of
 
 PLANT_ATTRIBUTES = ["plant_name", "fuel_type", "capacity_mw", "location"]
@@ -57,8 +57,18 @@ def monthly_by_plant(readings: DataFrame, plants: DataFrame) -> DataFrame:
     Every meter and every repeated row counts; a month whose values are all
     null sums to null.  Attributes join after the aggregate, on one row per
     plant-month instead of one per reading.
+
+    When the list of sold plants is too long to broadcast, readings are first
+    folded to one sum per plant and day (the partial aggregate does this
+    inside each task, so a plant holding a large share of all rows sends one
+    row per day and task), and only those sums meet the sold plants in a
+    shuffle join.
     """
-    owned = owned_readings(readings.select("reading_date", "plant_id", "mwh"), plants)
+    rows = readings.select("reading_date", "plant_id", "mwh")
+    sold = plants.where(F.col("owned_until").isNotNull()).select("plant_id", "owned_until")
+    if not is_bounded(sold):
+        rows = rows.groupBy("plant_id", "reading_date").agg(F.sum("mwh").alias("mwh"))
+    owned = owned_readings(rows, plants)
     sums = (owned
             .groupBy(F.year("reading_date").alias("year"), F.month("reading_date").alias("month"),
                      "plant_id")

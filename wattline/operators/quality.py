@@ -51,38 +51,40 @@ def rows_per_day(readings: DataFrame) -> DataFrame:
     return readings.groupBy("reading_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def pending_days(spine: DataFrame, readings: DataFrame, plants: DataFrame,
+def _window_counts(readings: DataFrame, start, as_of) -> DataFrame:
+    """Stored rows per day from ``start`` to the day before ``as_of``.
+
+    The bounds are literals, so the Parquet scan skips row groups outside them.
+    """
+    first, stop = _as_date(start), _as_date(as_of)
+    window = readings.where((F.col("reading_date") >= F.lit(first)) & (F.col("reading_date") < F.lit(stop)))
+    return rows_per_day(window).withColumnRenamed("reading_date", "day")
+
+
+def pending_days(spark: SparkSession, readings: DataFrame, plants: DataFrame, start, as_of,
                  refetch_partial: bool = False, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Spine days with no stored reading, gaps inside the stored span included.
+    """Days from ``start`` to the day before ``as_of`` with no stored reading, gaps included.
 
     With ``refetch_partial`` also the stored days whose row count is strictly
-    under ``threshold`` times the expected rows.  The readings are first cut to
-    the spine's range, which the Parquet scan prunes.
+    under ``threshold`` times the expected rows.
     """
-    bounds = spine.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    window = readings.where((F.col("reading_date") >= lo) & (F.col("reading_date") <= hi))
-    counts = rows_per_day(window).withColumnRenamed("reading_date", "day")
     # One row per calendar day on each side.
-    joined = spine.join(counts, "day", "left")
+    joined = day_spine(spark, start, as_of).join(_window_counts(readings, start, as_of), "day", "left")
     missing = F.col("rows").isNull()
     if refetch_partial:
         missing = missing | (F.col("rows") < threshold_rows(expected_rows(plants), threshold))
     return joined.where(missing).select("day")
 
 
-def day_status(spine: DataFrame, readings: DataFrame, plants: DataFrame,
+def day_status(spark: SparkSession, readings: DataFrame, plants: DataFrame, start, as_of,
                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Grades each spine day: empty with no rows, partial under the threshold, else ok."""
-    bounds = spine.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    window = readings.where((F.col("reading_date") >= lo) & (F.col("reading_date") <= hi))
-    counts = rows_per_day(window).withColumnRenamed("reading_date", "day")
+    """Grades each day of the window: empty with no rows, partial under the threshold, else ok."""
+    counts = _window_counts(readings, start, as_of)
     expected = expected_rows(plants)
     rows = F.coalesce(F.col("rows"), F.lit(0).cast("bigint"))
     status = (F.when(rows == 0, EMPTY).when(rows < threshold_rows(expected, threshold), PARTIAL)
               .otherwise(OK))
-    return spine.join(counts, "day", "left").select(
+    return day_spine(spark, start, as_of).join(counts, "day", "left").select(
         "day", rows.alias("rows"), expected.cast("bigint").alias("expected"), status.alias("status"))
 
 

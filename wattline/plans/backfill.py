@@ -67,8 +67,7 @@ def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses:
     of the window), which drives the commits.
     """
     scratch = scratch_path(spark, "backfill-verdicts")
-    spine = quality.day_spine(spark, start, as_of)
-    pending = quality.pending_days(spine, store.readings(), plants, refetch_partial, threshold)
+    pending = quality.pending_days(spark, store.readings(), plants, start, as_of, refetch_partial, threshold)
     days = sorted(row.day for row in pending.collect())
     written = []
     for first in range(0, len(days), days_per_commit):
