@@ -2,8 +2,8 @@
 
 Names and owners are folded (decomposed, marks dropped, dotless i mapped to
 i, lower-cased) before a substring test, so case and Turkish dots do not
-matter.  The keyword list is a short parameter; it is broadcast and tested
-against every catalogue row, which is the only way to run a substring match.
+matter.  The keyword list is a short parameter carried as a literal array on
+each catalogue row and exploded there, so no join is needed to test it.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ FALSE_MATCH = "false_match"
 def plant_candidates(spark: SparkSession, catalog: DataFrame, plants: DataFrame,
                      keywords: list[str]) -> DataFrame:
     """One row per (catalogue plant, keyword) match, confirmed when it is a listed plant."""
-    words = spark.createDataFrame([(k, fold(k)) for k in keywords], "keyword string, folded string")
+    words = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(fold(k)).alias("folded")) for k in keywords])
     folded = catalog.select("catalog_id", "name", "organization",
                             fold_text(F.col("name")).alias("_name"),
-                            fold_text(F.col("organization")).alias("_org"))
-    hit = F.col("_name").contains(F.col("folded")) | F.col("_org").contains(F.col("folded"))
-    matches = folded.join(F.broadcast(words), hit)
+                            fold_text(F.col("organization")).alias("_org"),
+                            F.explode(words).alias("_word"))
+    hit = F.col("_name").contains(F.col("_word.folded")) | F.col("_org").contains(F.col("_word.folded"))
+    matches = folded.where(hit).select("catalog_id", "name", "organization", F.col("_word.keyword").alias("keyword"))
     listed = plants.select(F.col("plant_id").alias("catalog_id"), F.lit(True).alias("_listed"))
     joined = matches.join(small_side(listed), "catalog_id", "left")
     status = F.when(F.col("_listed"), CONFIRMED).otherwise(FALSE_MATCH)

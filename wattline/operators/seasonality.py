@@ -154,3 +154,44 @@ SELECT r.rank, s.plant_id, r.plant_name, u.fuel_type, s.month, s.mwh_mean
 FROM seasonal s JOIN ranking r ON s.plant_id = r.plant_id
 LEFT JOIN plant_units u ON s.plant_id = u.plant_id
 """
+
+
+def _score_sql(value: str, anchors: list[str]) -> str:
+    segments = len(anchors) - 1
+    parts = [f"WHEN {value} <= {anchors[0]} THEN 0.0", f"WHEN {value} >= {anchors[-1]} THEN 1.0"]
+    for i in range(segments):
+        lo, hi = anchors[i], anchors[i + 1]
+        parts.append(f"WHEN {value} >= {lo} AND {value} < {hi} AND {hi} > {lo} "
+                     f"THEN ({float(i)} + ({value} - {lo}) / ({hi} - {lo})) / {float(segments)}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def heat_scale_sql(years: list[int]) -> str:
+    from wattline.operators.capacity import CAPACITY_FACTOR_CTE
+
+    annual_cells = " UNION ALL ".join(
+        f"SELECT plant_id, {y} AS col, CAST(coalesce(max(CASE WHEN year = {y} THEN gwh END), 0) AS DOUBLE) AS v "
+        f"FROM annual GROUP BY plant_id" for y in years)
+    season_cells = " UNION ALL ".join(
+        f"SELECT plant_id, {m} AS col, CAST(coalesce(max(CASE WHEN month = {m} THEN mwh_mean END), 0) AS DOUBLE) "
+        f"AS v FROM seasonal GROUP BY plant_id" for m in MONTHS)
+    return MART + CAPACITY_FACTOR_CTE + f""",
+annual_cells AS ({annual_cells}),
+annual_anchors AS (SELECT col, median(v) AS mid, max(v) AS top FROM annual_cells GROUP BY col),
+season_cells AS ({season_cells}),
+season_anchors AS (SELECT col, min(v) AS lo, max(v) AS hi FROM season_cells GROUP BY col)
+SELECT 'annual' AS kind, c.plant_id, CAST(c.col AS INTEGER) AS "column", c.v AS value,
+       {_score_sql("c.v", ["0.0", "a.mid", "a.top"])} AS score
+FROM annual_cells c JOIN annual_anchors a ON c.col = a.col
+UNION ALL
+SELECT 'factor', plant_id, CAST(year AS INTEGER), CAST(factor AS DOUBLE),
+       {_score_sql("CAST(factor AS DOUBLE)", ["0.0", "40.0", "85.0"])}
+FROM factors WHERE factor IS NOT NULL
+UNION ALL
+SELECT 'season', c.plant_id, CAST(c.col AS INTEGER), c.v, {_score_sql("c.v", ["a.lo", "a.hi"])}
+FROM season_cells c JOIN season_anchors a ON c.col = a.col
+"""
+
+
+# The stored history spans 2019 to 2025.
+HEAT_SCALE_SQL = heat_scale_sql(list(range(2019, 2026)))
