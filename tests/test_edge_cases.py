@@ -222,3 +222,38 @@ def test_keyword_search_folds_turkish_letters(spark):
     p = plants(spark, [(1, "Sarıçam", "Hydroelectric", "10", None, 7)])
     got = {(r.catalog_id, r.status) for r in plant_candidates(spark, catalog, p, ["sarıçam İLK"]).collect()}
     assert got == {(1, "confirmed"), (2, "false_match")}
+
+
+def test_calendar_hours_option(spark):
+    rows = [(f"2020-{mm:02d}-01", "00:00", 1, "7320") for mm in range(1, 13)]
+    m, p = _mart(spark, [(1, "A", "Wind", "10", None, 7)], rows)
+    fixed = capacity.capacity_factor(m, p).first().factor
+    leap = capacity.capacity_factor(m, p, hours=None).first().factor
+    assert (fixed, leap) == (100, 100)
+    rows = [(f"2020-{mm:02d}-01", "00:00", 1, "7340") for mm in range(1, 13)]
+    m, p = _mart(spark, [(1, "A", "Wind", "10", None, 7)], rows)
+    assert capacity.capacity_factor(m, p).first().factor == 101
+    assert capacity.capacity_factor(m, p, hours=None).first().factor == 100
+
+
+def test_nested_figures_flatten(spark):
+    nested = spark.createDataFrame([(2021, {"Wind": D("706.3"), "Solar": D("0.0")})],
+                                   "year int, figures map<string, decimal(18,1)>")
+    got = {(r.year, r.fuel_type): r.reported_gwh for r in reconcile.reported_figures(nested).collect()}
+    assert got == {(2021, "Wind"): D("706.3"), (2021, "Solar"): D("0.0")}
+
+
+def test_readings_csv_round_trip_accepts_both_day_spellings(spark, scratch):
+    from wattline.sources.store import read_readings_csv, write_readings
+
+    r = readings(spark, [("2021-01-01", "00:00", 1, "1.5"), ("2021-01-02", None, 2, None)])
+    write_readings(r, f"{scratch}/csv", "csv")
+    back = read_readings_csv(spark, f"{scratch}/csv")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, r.collect()), key=str)
+    # An older file: its own header names, and a full local timestamp in place of the day.
+    with open(f"{scratch}/old.csv", "w") as out:
+        out.write("date,hour,pp_id,production_mwh\n2021-01-03T00:00:00+03:00,01:00,5,2.25\n"
+                  "2021-01-03,02:00,5,x\n")
+    old = read_readings_csv(spark, f"{scratch}/old.csv").collect()
+    assert [(x.reading_date, x.hour, x.plant_id, x.mwh) for x in old] == [
+        (day("2021-01-03"), "01:00", 5, D("2.250")), (day("2021-01-03"), "02:00", 5, None)]

@@ -28,12 +28,19 @@ def installed_capacity(plants: DataFrame) -> DataFrame:
         F.count_if(F.col("capacity_mw").isNull()).alias("unknown"))
 
 
+def calendar_hours(year: F.Column) -> F.Column:
+    """Hours in a calendar year: 8,784 in leap years, else 8,760."""
+    return F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1))) * 24
+
+
 def capacity_factor(monthly: DataFrame, plants: DataFrame,
-                    hours: int = HOURS_PER_YEAR) -> DataFrame:
+                    hours: int | None = HOURS_PER_YEAR) -> DataFrame:
     """One row per listed plant with mart rows and per full year.
 
-    The full years are a short calendar list, attached to each plant as an
-    array and exploded, so the plant table is never crossed with another table.
+    ``hours`` is the length of a year in hours (8,760 by default, leap years
+    too); ``None`` uses each year's calendar hours.  The full years are a
+    short calendar list, attached to each plant as an array and exploded, so
+    the plant table is never crossed with another table.
     """
     annual = annual_ops.annual_by_plant(monthly)
     listed = annual.join(small_side(plants.select("plant_id")), "plant_id", "left_semi")
@@ -42,8 +49,9 @@ def capacity_factor(monthly: DataFrame, plants: DataFrame,
     grid = per_plant.select("plant_id", "capacity_mw", F.explode(years).alias("year"))
     joined = grid.join(annual.select("plant_id", "year", "gwh"), ["plant_id", "year"], "left")
     gwh = F.coalesce(F.col("gwh"), F.lit(0).cast(GWH_TYPE))
+    year_hours = calendar_hours(F.col("year")) if hours is None else hours
     return joined.select("plant_id", F.col("year").cast("int").alias("year"), gwh.alias("gwh"),
-                         factor_of(gwh, F.col("capacity_mw"), hours).alias("factor"))
+                         factor_of(gwh, F.col("capacity_mw"), year_hours).alias("factor"))
 
 
 def average_capacity_factor(factors: DataFrame) -> DataFrame:

@@ -19,6 +19,13 @@ WIDE_GWH = 50
 CLOSE_GWH = 10
 
 
+def reported_figures(nested: DataFrame) -> DataFrame:
+    """Flattens ``year`` plus a ``figures`` map (fuel to GWh) into one row per year and fuel."""
+    return nested.select(F.col("year").cast("int").alias("year"),
+                         F.explode("figures").alias("fuel_type", "reported_gwh")).select(
+        "year", "fuel_type", F.col("reported_gwh").cast("decimal(18,1)").alias("reported_gwh"))
+
+
 def reported_latest(published: DataFrame) -> DataFrame:
     """One figure per year and fuel (fuel names trimmed): the highest edition's."""
     rows = published.withColumn("fuel_type", strip_space(F.col("fuel_type")))
