@@ -1,4 +1,4 @@
-"""Each report matches its reference SQL, at sf0.01 and on the odd tables."""
+"""Each report matches its expected SQL, at sf0.01 and on the odd tables."""
 
 import pytest
 from compare import assert_same
@@ -64,10 +64,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium, job, sql):
+def test_matches_expected_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), medium, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)

@@ -1,4 +1,4 @@
-"""Write-side jobs: each matches its reference SQL, and re-running changes nothing."""
+"""Write-side jobs: each matches its expected SQL, and re-running changes nothing."""
 
 import pytest
 from compare import assert_same
@@ -24,12 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium, job, sql):
+def test_matches_expected_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), medium, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 

@@ -428,11 +428,6 @@ def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return annual.run_summary(spark.read.parquet(f"{root}/reports/monthly").select(*mart.MART_COLUMNS))
 
 
-def annual_matrix_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return reports.dashboard_tables(t.meter_readings, _mart(t), t.plant_units)["annual_matrix"]
-
-
 # Further checks of the stored history.
 
 def day_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
