@@ -60,6 +60,7 @@ CASES = [
     (jobs.day_batch_gaps, quality.DAY_BATCH_GAPS_SQL),
     (jobs.hourly_spikes, quality.HOURLY_SPIKES_SQL),
     (jobs.monthly_gaps, quality.MONTHLY_GAPS_SQL),
+    (jobs.batch_day_status, quality.BATCH_DAY_STATUS_SQL),
 ]
 
 

@@ -442,3 +442,8 @@ def hourly_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.monthly_gaps(_mart(Tables(spark, folder)))
+
+
+def batch_day_status(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.batch_day_status(t.meter_readings, t.plant_units, THRESHOLD)

@@ -328,3 +328,29 @@ WHERE (plant_id, m) NOT IN (SELECT (plant_id, make_date(year, month, 1)) FROM mo
 
 
 MONTHLY_GAPS_SQL = _monthly_gaps_sql()
+
+
+def batch_day_status(readings: DataFrame, plants: DataFrame,
+                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Grades each stored batch-day: its plants' rows against 24 per plant of the batch.
+
+    Only batch-days with stored rows appear (``day_batch_gaps`` counts the
+    missing ones), so batches are never paired with every day.
+    """
+    members = plants.select("plant_id", "fleet_id")
+    sizes = plants.groupBy("fleet_id").agg((F.count(F.lit(1)) * HOURS_PER_DAY).alias("expected"))
+    rows = (readings.select("reading_date", "plant_id").join(small_side(members), "plant_id")
+            .groupBy("fleet_id", "reading_date").agg(F.count(F.lit(1)).alias("rows")))
+    joined = rows.join(small_side(sizes), "fleet_id")
+    status = F.when(F.col("rows") < threshold_rows(F.col("expected"), threshold), PARTIAL).otherwise(OK)
+    return joined.select("fleet_id", "reading_date", "rows", "expected", status.alias("status"))
+
+
+BATCH_DAY_STATUS_SQL = """
+WITH sizes AS (SELECT fleet_id, 24 * count(*) AS expected FROM plant_units GROUP BY fleet_id),
+rows AS (SELECT u.fleet_id, r.reading_date, count(*) AS rows
+         FROM meter_readings r JOIN plant_units u ON r.plant_id = u.plant_id GROUP BY 1, 2)
+SELECT r.fleet_id, r.reading_date, r.rows, s.expected,
+       CASE WHEN r.rows < 0.8 * s.expected THEN 'partial_day' ELSE 'ok' END AS status
+FROM rows r JOIN sizes s ON r.fleet_id = s.fleet_id
+"""
