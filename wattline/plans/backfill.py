@@ -105,10 +105,15 @@ def upsert_batch_days(store: DayStore, plants: DataFrame, resolved: DataFrame, f
                       scratch: str) -> None:
     """Replaces, per ok or partial batch-day, the stored rows of that batch's plants.
 
-    The new content of every affected day is first written to ``scratch`` (a
-    folder under the shared checkpoint root), cutting the lineage to the store
-    before the store's own days are overwritten.
+    The verdicts (one row per batch-day) and then the new content of every
+    affected day are first written under ``scratch`` (a folder in the shared
+    checkpoint root): the verdicts feed three branches of the merge, and the
+    staged days cut the lineage to the store before its own days are
+    overwritten.
     """
+    spark = store.spark
+    resolved.write.mode("overwrite").parquet(f"{scratch}/verdicts")
+    resolved = spark.read.parquet(f"{scratch}/verdicts")
     chosen = resolved.where(F.col("status").isin(OK, PARTIAL)).select("fleet_id", "request_date")
     members = plants.select("fleet_id", "plant_id")
     replaced = (chosen.join(small_side(members), "fleet_id")
@@ -119,8 +124,8 @@ def upsert_batch_days(store: DayStore, plants: DataFrame, resolved: DataFrame, f
     fresh = (kept_rows(resolved, feed, plants)
              .select(*FACT_COLUMNS, F.lit(None).cast("bigint").alias("meter_id")))
     content = kept.unionByName(fresh)
-    content.write.mode("overwrite").parquet(scratch)
-    staged = store.spark.read.parquet(scratch)
+    content.write.mode("overwrite").parquet(f"{scratch}/days")
+    staged = spark.read.parquet(f"{scratch}/days")
     store.replace_days(staged, affected)
 
 
