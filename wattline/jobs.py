@@ -420,11 +420,10 @@ def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = scratch_path(spark, "run")
     store = DayStore(spark, f"{root}/store", base=t.meter_readings)
-    run = _backfill(spark, t, store, f"{root}/problem-log")
+    _backfill(spark, t, store, f"{root}/problem-log")
     problems = stores.read_day_log(spark, f"{root}/problem-log")
     reports.publish_reports(spark, store.readings(), t.plant_units, t.published_output, problems,
                             AS_OF, f"{root}/reports", SAMPLE_ROWS)
-    del run
     return annual.run_summary(spark.read.parquet(f"{root}/reports/monthly").select(*mart.MART_COLUMNS))
 
 
