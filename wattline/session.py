@@ -35,20 +35,21 @@ def build_session(master: str | None = None, app_name: str = "wattline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     On a cluster the setting must name a folder every executor can reach; the
     jobs refuse to run without it.  A local-mode session (one machine, so any
-    folder is shared) without the setting gets a fresh temporary folder.
+    folder is shared) without it gets a fresh temporary checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for lineage cuts")
-        root = tempfile.mkdtemp(prefix="wattline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-checkpoints-"))
+        root = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
