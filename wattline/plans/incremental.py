@@ -8,6 +8,8 @@ exactly as they were.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,21 @@ def read_monthly_store(spark: SparkSession, path: str) -> DataFrame:
 def refresh_months(readings: DataFrame, new_rows: DataFrame, plants: DataFrame, path: str) -> None:
     """Recomputes the months that ``new_rows`` touch and rewrites just those periods.
 
-    ``readings`` is the history before the new rows; both are cut to the
-    touched months (a calendar-bounded list, broadcast) before aggregating.
+    ``readings`` is the history before the new rows.  The touched months are a
+    calendar-bounded list; the history is cut to them with literal day ranges,
+    so a day-partitioned store reads only those months' partitions and a
+    Parquet scan skips row groups outside them.
     """
-    month = F.trunc("reading_date", "month")
-    touched = new_rows.select(month.alias("_month")).distinct()
+    months = sorted(r.month for r in new_rows.select(F.trunc("reading_date", "month").alias("month"))
+                    .distinct().collect())
+    if not months:
+        return
+    in_months = None
+    for first in months:
+        nxt = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+        one = (F.col("reading_date") >= F.lit(first)) & (F.col("reading_date") < F.lit(nxt))
+        in_months = one if in_months is None else in_months | one
     cols = ["reading_date", "plant_id", "mwh"]
-    old = readings.select(*cols).join(F.broadcast(touched), month == F.col("_month"), "left_semi")
+    old = readings.select(*cols).where(in_months)
     fresh = new_rows.select(*cols)
     write_monthly_store(mart.monthly_by_plant(old.unionByName(fresh), plants), path)
