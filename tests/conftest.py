@@ -12,8 +12,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from wattline.schemas import TABLES
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -1,7 +1,5 @@
 """Hand-worked cases for rounding, parsing, cut-offs, grading and ordering."""
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 from rows import D, day, feed, plants, published, readings, responses
 

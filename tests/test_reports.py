@@ -4,8 +4,7 @@ import pytest
 from compare import assert_same
 
 from wattline import jobs
-from wattline.operators import (annual, attempts, capacity, feed, mart, monthly, quality, reconcile,
-                                seasonality)
+from wattline.operators import annual, attempts, capacity, feed, monthly, quality, reconcile, seasonality
 
 CASES = [
     (jobs.monthly_total, monthly.MONTHLY_TOTAL_SQL),
