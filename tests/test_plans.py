@@ -80,3 +80,22 @@ def test_totals_agree_across_reports(spark, medium):
     for r in jobs.monthly_by_fuel(spark, medium).collect():
         fuels[r.period] = fuels.get(r.period, 0) + r.mwh
     assert fleet == fuels
+
+
+@pytest.mark.parametrize("name", ["owned_readings", "attach_plants"])
+def test_large_plant_list_path_matches(spark, small, name):
+    """With broadcasting disabled the plant joins shuffle; results stay the same."""
+    from compare import assert_same
+
+    from wattline.operators import feed, mart, quality
+
+    cases = {"owned_readings": mart.OWNED_READINGS_SQL, "attach_plants": mart.ATTACH_PLANTS_SQL}
+    spark.conf.set("wattline.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(getattr(jobs, name)(spark, small), small, cases[name])
+        assert_same(jobs.normalize_feed(spark, small), small, feed.NORMALIZE_FEED_SQL)
+        assert_same(jobs.unknown_plant_readings(spark, small), small, quality.UNKNOWN_PLANT_READINGS_SQL)
+    finally:
+        spark.conf.unset("wattline.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
