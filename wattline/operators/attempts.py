@@ -127,7 +127,7 @@ def status_counts(problems: DataFrame) -> DataFrame:
                     lambda s: F.concat(s["status"], F.lit(": "), s["days"].cast("string"))), ", ")).scalar()
     listed = ranked.select("status", "days", "position", parts.alias("summary"))
     spark = problems.sparkSession
-    nothing = problems.select(F.count(F.lit(1)) == 0).scalar()
+    nothing = counts.select(F.count(F.lit(1)) == 0).scalar()
     placeholder = spark.range(1).where(nothing).select(
         F.lit(None).cast("string").alias("status"), F.lit(0).cast("bigint").alias("days"),
         F.lit(None).cast("int").alias("position"), F.lit(NONE_LOGGED).alias("summary"))
