@@ -13,6 +13,7 @@ CASES = [
     (jobs.complex_rollup, monthly.COMPLEX_ROLLUP_SQL),
     (jobs.annual_by_fuel, annual.ANNUAL_BY_FUEL_SQL),
     (jobs.annual_by_plant, annual.ANNUAL_BY_PLANT_SQL),
+    (jobs.annual_by_plant_known_capacity, annual.ANNUAL_BY_PLANT_KNOWN_CAPACITY_SQL),
     (jobs.full_years, annual.FULL_YEARS_SQL),
     (jobs.partial_years, annual.PARTIAL_YEARS_SQL),
     (jobs.latest_year_slice, annual.LATEST_YEAR_SLICE_SQL),

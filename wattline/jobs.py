@@ -87,6 +87,11 @@ def annual_by_plant(spark: SparkSession, folder: str) -> DataFrame:
     return annual.annual_by_plant(_mart(Tables(spark, folder)))
 
 
+def annual_by_plant_known_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual GWh of plants with a known capacity only, as capacity reports use it."""
+    return annual.annual_by_plant(_mart(Tables(spark, folder)), known_capacity_only=True)
+
+
 def full_years(spark: SparkSession, folder: str) -> DataFrame:
     return annual.full_years(_mart(Tables(spark, folder)))
 

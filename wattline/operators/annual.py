@@ -245,3 +245,5 @@ FROM annual GROUP BY plant_id) t
 
 # The stored history spans 2019 to 2025.
 ANNUAL_MATRIX_SQL = annual_matrix_sql(list(range(2019, 2026)))
+
+ANNUAL_BY_PLANT_KNOWN_CAPACITY_SQL = MART + ANNUAL_BY_PLANT_CTE + "SELECT * FROM annual WHERE capacity_mw IS NOT NULL"
