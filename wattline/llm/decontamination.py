@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import BY_MARKS, WordHashes, documents, saved, word_blocks
+from wattline.llm.texts import BY_MARKS, WordHashes, documents, saved, without, word_blocks
 
 WINDOW_WORDS = 10
 NEAR_WORDS = 20
@@ -204,6 +204,11 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     return find_passages(saved(positional_index(docs)), items)
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that repeat no benchmark passage, with all columns."""
+    return without(docs, contaminated_words(docs, items).filter("n_hit > 0"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the folder with the benchmark items whose passages it repeats."""
     found = contaminated_words(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

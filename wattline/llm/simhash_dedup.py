@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import documents, saved, whole_groups, word_blocks
+from wattline.llm.texts import documents, saved, whole_groups, without, word_blocks
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -200,6 +200,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return prints.join(owners, "bits").select("doc_id", "bits", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group, with all columns."""
+    return without(docs, near_duplicates(docs, words, max_bits).filter("not doc_id <=> component_id"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the folder with its fingerprint and near-duplicate group."""
     found = near_duplicates(documents(spark, folder))
