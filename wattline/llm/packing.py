@@ -11,8 +11,11 @@ may be open, the fullest closes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -27,41 +30,65 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 PIECES_PER_TASK = 1_000_000
 END = 0
+WIDE_SPACE = re.compile(r" \s|[^\S ] ")
 
 
-class TokenIds(dict):
+class TokenIds:
     """Little-endian 32-bit ids of text parts, as the tokenizer gives them, for up to `room` parts.
 
     Splitting rules look at white space only as far as one character, so a
     word with the one space before it has the same ids alone as in its text.
     """
 
-    def __init__(self, tokenizer: Tokenizer, room: int = 1_000_000):
-        super().__init__()
+    def __init__(self, tokenizer: Tokenizer, room: int = 1_500_000):
         self.tokenizer, self.room = tokenizer, room
+        self.known: dict[str, bytes] = {}
+        # Byte-level vocabularies write one character for each byte.
+        self.sizes = np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())])
 
     def of(self, text: str) -> bytes:
         """Ids of a whole text."""
-        parts = text.split(" ")
-        if any(map(self._joined, parts[1:-1])) or parts[-1][:1].isspace() or parts[0][-1:].isspace():
+        if WIDE_SPACE.search(text):
             return self._encode([text])[0]
-        parts[1:] = [" " + part for part in parts[1:]]
-        missing = list({part for part in parts if part not in self})
-        if len(self) + len(missing) > self.room:
-            self.clear()
-            missing = list(set(parts))
-        for start in range(0, len(missing), 10_000):
-            some = missing[start:start + 10_000]
-            self.update(zip(some, self._encode(some)))
-        return b"".join(map(self.__getitem__, parts))
-
-    @staticmethod
-    def _joined(part: str) -> bool:
-        return not part or part[0].isspace() or part[-1].isspace()
+        first, *parts = text.split(" ")
+        parts = [first, *map(" ".__add__, parts)]
+        missing = set(parts).difference(self.known)
+        if len(self.known) + 2 * len(missing) > self.room:
+            self.known.clear()
+            missing = set(parts)
+        if missing:
+            self._learn(missing)
+        return b"".join(map(self.known.__getitem__, parts))
+
+    def _learn(self, parts: set[str]) -> None:
+        # A full stop or comma after a letter is always a token of its own.
+        marked = {part for part in parts if part[-1:] in (".", ",") and part[-2:-1].isalpha()}
+        plain = (parts - marked | {part[:-1] for part in marked} | {".", ","}).difference(self.known)
+        spaced = [part for part in plain if part[:1] == " " and not part[-1].isspace()]
+        self.known.update(zip(spaced, self._encode_joined(spaced)))
+        others = list(plain.difference(spaced))
+        self.known.update(zip(others, self._encode(others)))
+        for part in marked:
+            self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
+
+    def _encode_joined(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that start with their only space: one call, cut where the bytes of each part end."""
+        ids = np.frombuffer(self._encode(["".join(parts)])[0], "<u4")
+        ends = np.cumsum([len(part.encode()) for part in parts])
+        stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
+        data = ids.tobytes()
+        return [data[start:stop] for start, stop in zip([0, *stops], stops)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [pack_ids(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
+
+
+@lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """One memory of ids for all tasks of a Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return TokenIds(Tokenizer.from_file(path))
 
 
 def cut_points(length: int, most: int) -> list[tuple[int, int]]:
@@ -77,8 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, w
     text is a piece of one token.
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        known, end = TokenIds(Tokenizer.from_file(tokenizer)), END.to_bytes(4, "little")
+        known, end = token_ids(tokenizer), END.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
