@@ -223,7 +223,7 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
 
     def answered(requests: DataFrame, words: WordModel | None, frequent: np.ndarray) -> DataFrame:
         least = max(tokens / FREQUENT, 1)
-        return saved(requests.groupBy("part").applyInArrow(lambda t: _totals(t, words, least, frequent), ANSWER))
+        return saved(requests.repartition(parts, "part").groupBy("part").applyInArrow(lambda t: _totals(t, words, least, frequent), ANSWER))
 
     def with_answers(*answers: DataFrame) -> DataFrame:
         every = answers[0] if len(answers) == 1 else answers[0].unionByName(answers[1])

@@ -259,8 +259,8 @@ def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
         mine = answers.groupBy("block").agg(F.collect_list(F.struct("step", "part", "found")).alias("answers"))
         return blocks.join(mine, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
 
-    shared = saved(blocks.mapInArrow(ask, REQUEST).groupBy("part").applyInArrow(_shared_anchors, ANSWER)).withColumn("step", F.lit(1))
-    earlier = saved(with_answers(shared).mapInArrow(ask, REQUEST).groupBy("part").applyInArrow(_earlier_strings, ANSWER))
+    shared = saved(blocks.mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(_shared_anchors, ANSWER)).withColumn("step", F.lit(1))
+    earlier = saved(with_answers(shared).mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(_earlier_strings, ANSWER))
     return with_answers(shared.unionByName(earlier.withColumn("step", F.lit(2)))).mapInArrow(spans, SPANS)
 
 
