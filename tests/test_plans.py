@@ -66,8 +66,9 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, medium):
 def test_wide_table_unpivots_to_the_mart(spark, medium):
     mart_rows = jobs.monthly_by_plant(spark, medium)
     wide = monthly.monthly_wide(mart_rows)
-    plant_cols = [c for c in wide.columns if c != "period"]
-    long = wide.unpivot("period", plant_cols, "plant", "mwh").where(F.col("mwh") != 0)
+    slots = [c for c in wide.columns if c not in ("block", "period", "plants")]
+    cells = F.arrays_zip("plants", F.slice(F.array(*slots), F.lit(1), F.size("plants")).alias("mwh"))
+    long = wide.select("period", F.inline(cells)).toDF("period", "plant", "mwh").where(F.col("mwh") != 0)
     labels = mart_rows.select("period", F.concat(F.coalesce("plant_name", F.lit("unknown")), F.lit(" ["),
                                                  F.col("plant_id").cast("string"), F.lit("]")).alias("plant"),
                               "mwh").where(F.col("mwh") != 0)

@@ -77,13 +77,31 @@ def round_tenth(value: Column, dtype: str = "decimal(18,1)") -> Column:
     return F.bround(value, 1).cast(dtype)
 
 
+def half_even_percent(part: Column, whole: Column, places: int = 0) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half-even without floating point.
+
+    Both are decimals or whole numbers with at most six decimal places.  The
+    result is a bigint, or a double when ``places`` is above 0; a null or zero
+    ``whole`` gives null.
+    """
+    def whole_number(value: Column) -> Column:
+        return (F.abs(value).cast("decimal(26,6)") * F.lit(1_000_000)).cast("decimal(33,0)")
+
+    top = (whole_number(part) * F.lit(Decimal(10 ** (2 + places)))).cast("decimal(38,0)")
+    bottom = F.nullif(whole_number(whole), F.lit(0))
+    rest = top % bottom
+    down = ((top - rest) / bottom).cast("bigint")
+    twice = rest * F.lit(2)
+    up = (twice > bottom) | ((twice == bottom) & (down % 2 == 1))
+    size = down + up.cast("bigint")
+    signed = F.when((part < 0) != (whole < 0), -size).otherwise(size)
+    return signed if places == 0 else signed / F.lit(10.0 ** places)
+
+
 def capacity_factor(gwh: Column, capacity_mw: Column, hours: Column | int = HOURS_PER_YEAR) -> Column:
     """Whole-percent capacity factor, half-even; null without a positive capacity.
 
-    The operands are converted to double and combined in one fixed order so
-    the result does not depend on decimal precision rules.
     """
     hours_col = hours if isinstance(hours, Column) else F.lit(hours)
-    ratio = (gwh.cast("double") * F.lit(1000.0)
-             / (capacity_mw.cast("double") * hours_col.cast("double")) * F.lit(100.0))
-    return F.when(capacity_mw.isNotNull() & (capacity_mw != 0), F.rint(ratio).cast("bigint"))
+    possible_mwh = capacity_mw.cast("decimal(18,2)") * hours_col.cast("decimal(6,0)")
+    return half_even_percent(gwh.cast("decimal(22,4)") * F.lit(1000), possible_mwh)

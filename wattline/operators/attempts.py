@@ -90,7 +90,7 @@ def _detail() -> F.Column:
     fields = F.concat(F.lit("fields=["), F.array_join(F.coalesce(F.col("fields"), F.array()), ", "),
                       F.lit("]"))
     return (F.when(F.col("status") == PARTIAL,
-                   F.format_string("got %d rows, expected ~%d", F.col("kept_rows"), F.col("expected_rows")))
+                   F.format_string("%d of about %d rows kept", F.col("kept_rows"), F.col("expected_rows")))
             .when(F.col("status") == ERROR, F.substring(F.col("error"), 1, ERROR_DETAIL_CHARS))
             .when(F.col("status") == EMPTY,
                   F.format_string("no rows returned after %d attempts", F.col("attempt")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.joins import small_side
-from wattline.functions.values import HOURS_PER_YEAR, capacity_factor as factor_of, to_gwh
+from wattline.functions.values import HOURS_PER_YEAR, capacity_factor as factor_of, half_even_percent, to_gwh
 from wattline.operators import annual as annual_ops
 from wattline.operators.annual import ANNUAL_BY_PLANT_CTE, EXACT_GWH_TYPE, GWH_TYPE, TOTAL_GWH_TYPE
 from wattline.operators.mart import MONTHLY_BY_PLANT_SQL
@@ -89,12 +89,6 @@ def top_plant(monthly: DataFrame, hours: int = HOURS_PER_YEAR) -> DataFrame:
                       factor.alias("factor"))
 
 
-def _share(part, whole, scale: int) -> F.Column:
-    ratio = part.cast("double") / whole.cast("double") * F.lit(100.0)
-    rounded = F.rint(ratio) if scale == 0 else F.rint(ratio * F.lit(10.0 ** scale)) / F.lit(10.0 ** scale)
-    return F.when(whole != 0, rounded)
-
-
 def top_fuel(monthly: DataFrame) -> DataFrame:
     """The fuel with the most output in the latest full year and its whole-percent share."""
     rows = annual_ops.latest_year_slice(monthly)
@@ -103,7 +97,7 @@ def top_fuel(monthly: DataFrame) -> DataFrame:
              .agg(F.sum("mwh").cast(TOTAL_MWH_TYPE).alias("mwh")))
     top = fuels.orderBy(F.col("mwh").desc(), F.col("fuel_type").asc()).limit(1)
     return top.select(F.col("year").cast("int"), "fuel_type", "mwh",
-                      _share(F.col("mwh"), total, 0).cast("bigint").alias("share"))
+                      half_even_percent(F.col("mwh"), total).alias("share"))
 
 
 def fuel_share_by_year(monthly: DataFrame) -> DataFrame:
@@ -115,7 +109,7 @@ def fuel_share_by_year(monthly: DataFrame) -> DataFrame:
              .agg(F.sum("mwh").cast(TOTAL_MWH_TYPE).alias("mwh")))
     # One total per full year: a calendar-bounded table.
     joined = fuels.join(F.broadcast(totals), "year")
-    return joined.select("year", "fuel_type", "mwh", _share(F.col("mwh"), F.col("total"), 1).alias("share"))
+    return joined.select("year", "fuel_type", "mwh", half_even_percent(F.col("mwh"), F.col("total"), 1).alias("share"))
 
 
 def headline_metrics(readings: DataFrame, monthly: DataFrame, plants: DataFrame,
@@ -161,7 +155,7 @@ def low_output_plants(monthly: DataFrame, plants: DataFrame, max_factor: int = 5
     lifetime = annual.groupBy("plant_id").agg(
         F.first("plant_name").alias("plant_name"),
         F.sum("gwh").cast(TOTAL_GWH_TYPE).alias("lifetime_gwh"),
-        F.min_by(F.struct("year", "gwh"), F.struct(-F.col("gwh"), F.col("year"))).alias("best"))
+        F.min_by(F.struct("year", "gwh"), F.when(F.col("gwh").isNotNull(), F.struct(-F.col("gwh"), F.col("year")))).alias("best"))
     joined = low.join(lifetime, "plant_id")
     share = F.when(F.col("lifetime_gwh") != 0,
                    F.col("best.gwh").cast("double") / F.col("lifetime_gwh").cast("double") * 100.0)

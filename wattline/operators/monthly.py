@@ -45,32 +45,32 @@ def by_plant_report(monthly: DataFrame) -> DataFrame:
                            "capacity_mw", "location", "mwh")
 
 
-# A chart cannot show more plant columns than this; larger fleets use the long mart.
-WIDE_MAX_PLANTS = 5_000
+# Plant columns in one block of the wide table.
+WIDE_PLANTS = 200
 
 
-def wide_column_name(plant_id: int, plant_name: str | None) -> str:
-    """Column label of one plant: its name and id, so repeated names stay apart."""
-    return f"{plant_name if plant_name is not None else 'unknown'} [{plant_id}]"
+def monthly_wide(monthly: DataFrame, plants_per_block: int = WIDE_PLANTS) -> DataFrame:
+    """Months as rows and plants as columns in name order, gaps as 0, for any number of plants.
 
-
-def monthly_wide(monthly: DataFrame) -> DataFrame:
-    """Months as rows and plants as columns in name order, gaps as 0.
-
-    The column list is the set of plants, collected once to name the columns
-    (Spark's pivot does the same); fleets above ``WIDE_MAX_PLANTS`` are refused
-    rather than producing an unusable table.
+    Plants are numbered by name (nulls last) and id and put into blocks.  A row
+    holds one block and month: ``plants`` names the block's columns ``p001``,
+    ``p002``, ... in order, as name and id, so repeated names stay apart.
     """
-    plants = monthly.select("plant_id", "plant_name").distinct()
-    ordered = (plants.orderBy(F.col("plant_name").asc_nulls_last(), "plant_id")
-               .limit(WIDE_MAX_PLANTS + 1).collect())
-    if len(ordered) > WIDE_MAX_PLANTS:
-        raise ValueError(f"more than {WIDE_MAX_PLANTS} plants: use the long monthly mart")
-    ids = [row.plant_id for row in ordered]
-    labels = [wide_column_name(row.plant_id, row.plant_name) for row in ordered]
-    wide = monthly.groupBy("period").pivot("plant_id", ids).agg(F.first("mwh"))
-    renamed = wide.select("period", *[F.col(f"`{pid}`").alias(label) for pid, label in zip(ids, labels)])
-    return renamed.fillna(0).orderBy("period")
+    dims = monthly.select("plant_id", "plant_name").distinct()
+    order = [F.col("plant_name").asc_nulls_last(), F.col("plant_id").asc()]
+    place = F.col("position") - 1
+    numbered = global_row_number(dims, order).select(
+        "plant_id", F.floor(place / plants_per_block).alias("block"), (place % plants_per_block).alias("slot"),
+        F.concat(F.coalesce("plant_name", F.lit("unknown")), F.lit(" ["), F.col("plant_id").cast("string"), F.lit("]"))
+        .alias("label"))
+    # At most `plants_per_block` labels, and as many months as the calendar has.
+    labels = F.transform(F.array_sort(F.collect_list(F.struct("slot", "label"))), lambda x: x["label"])
+    months = monthly.select(F.array_sort(F.collect_set("period"))).scalar()
+    blocks = numbered.groupBy("block").agg(labels.alias("plants")).withColumn("period", F.explode(months))
+    cells = (monthly.select("period", "plant_id", "mwh").join(numbered.drop("label"), "plant_id")
+             .groupBy("block", "period").pivot("slot", list(range(plants_per_block))).agg(F.first("mwh")))
+    names = {str(k): f"p{k + 1:03d}" for k in range(plants_per_block)}
+    return blocks.join(cells.withColumnsRenamed(names), ["block", "period"], "left").fillna(0, list(names.values()))
 
 
 def complex_rollup(monthly: DataFrame, plants: DataFrame) -> DataFrame:

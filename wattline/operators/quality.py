@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.joins import small_side
+from wattline.functions.values import half_even_percent
 from wattline.schemas import EMPTY, OK, PARTIAL
 
 HOURS_PER_DAY = 24
@@ -99,8 +100,7 @@ def completeness(readings: DataFrame, plants: DataFrame,
     summary = per_day.agg(F.count(F.lit(1)).alias("days"),
                           F.count_if(F.col("rows") >= need).alias("complete_days"))
     pct = F.when(F.col("days") > 0,
-                 F.rint(F.col("complete_days").cast("double") / F.col("days").cast("double")
-                        * 100.0 * 10.0) / 10.0).otherwise(F.lit(0.0))
+                 half_even_percent(F.col("complete_days"), F.col("days"), 1)).otherwise(F.lit(0.0))
     return summary.select("days", "complete_days",
                           (F.col("days") - F.col("complete_days")).alias("partial_days"),
                           pct.alias("pct"))
@@ -270,10 +270,13 @@ def day_batch_gaps(readings: DataFrame, plants: DataFrame) -> DataFrame:
 
 
 def hourly_spikes(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Readings above what the plant's capacity can give in one hour (MWh > MW x 1 h)."""
+    """Readings above what the plant's capacity can give in one hour (MWh > MW x 1 h).
+
+    The ratio is null for a plant with a capacity of 0.
+    """
     capacity = plants.where(F.col("capacity_mw").isNotNull()).select("plant_id", "capacity_mw")
     rows = readings.join(small_side(capacity), "plant_id")
-    ratio = F.col("mwh").cast("double") / F.col("capacity_mw").cast("double")
+    ratio = F.try_divide(F.col("mwh").cast("double"), F.col("capacity_mw").cast("double"))
     return (rows.where(F.col("mwh") > F.col("capacity_mw"))
             .select("reading_date", "hour", "plant_id", "meter_id", "mwh", "capacity_mw",
                     ratio.alias("ratio")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.values import strip_space
+from wattline.functions.values import half_even_percent, strip_space
 from wattline.operators.annual import ANNUAL_BY_PLANT_CTE
 from wattline.operators.mart import MONTHLY_BY_PLANT_SQL
 
@@ -45,8 +45,7 @@ def reconcile(annual_fuel: DataFrame, reported: DataFrame) -> DataFrame:
     joined = reported.join(F.broadcast(actual), ["year", "fuel_type"], "left")
     actual_gwh = F.coalesce(F.col("actual_gwh"), F.lit(0).cast("decimal(18,1)"))
     diff = (actual_gwh - F.col("reported_gwh")).cast("decimal(19,1)")
-    pct = F.when(F.col("reported_gwh") != 0,
-                 F.rint(diff.cast("double") / F.col("reported_gwh").cast("double") * 100.0 * 10.0) / 10.0)
+    pct = half_even_percent(diff, F.col("reported_gwh"), 1)
     return joined.select("year", "fuel_type", "reported_gwh", actual_gwh.alias("actual_gwh"),
                          diff.alias("diff_gwh"), pct.alias("diff_pct"))
 

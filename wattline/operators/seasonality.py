@@ -90,8 +90,8 @@ def heat_scale(annual_matrix_df: DataFrame, factors: DataFrame, seasonal_matrix:
     annual_cells = annual_matrix_df.select(
         "plant_id",
         F.explode(F.array(*[F.struct(F.lit(int(c[4:])).alias("column"),
-                                     F.col(c).cast("double").alias("value")) for c in year_cols]))
-        .alias("cell")).select(F.lit("annual").alias("kind"), "plant_id", "cell.column", "cell.value")
+                                     F.col(c).cast("double").alias("value")) for c in year_cols])
+                  .cast("array<struct<column: int, value: double>>")).alias("cell")).select(F.lit("annual").alias("kind"), "plant_id", "cell.column", "cell.value")
     medians = _median_by(annual_cells)
     maxima = annual_cells.groupBy("column").agg(F.max("value").alias("top"))
     anchors_a = medians.join(maxima, "column")

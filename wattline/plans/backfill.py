@@ -69,7 +69,7 @@ def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses:
     scratch = scratch_path(spark, "backfill-verdicts")
     pending = quality.pending_days(spark, store.readings(), plants, start, as_of, refetch_partial, threshold)
     days = sorted(row.day for row in pending.collect())
-    written = []
+    written, fresh_paths = [], []
     for first in range(0, len(days), days_per_commit):
         group = days[first:first + days_per_commit]
         day_frame = spark.createDataFrame([(d,) for d in group], "day date")
@@ -83,16 +83,17 @@ def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses:
         deciding_replies(chosen, rows_in_group, plants, threshold, max_attempts) \
             .write.mode("overwrite").parquet(verdicts)
         resolved = spark.read.parquet(verdicts)
-        rows = kept_rows(resolved, rows_in_group, plants).select(*FACT_COLUMNS)
-        store.replace_days(rows.withColumn("meter_id", F.lit(None).cast("bigint")))
+        fresh = f"{scratch}/rows-{first // days_per_commit:05d}"
+        kept_rows(resolved, rows_in_group, plants).select(*FACT_COLUMNS).write.mode("overwrite").parquet(fresh)
+        # The log goes first: a run stopped in between still has these days pending.
         stores.replace_log_days(attempts.problem_days(resolved), day_frame, log_path)
+        replaced = fetched_plant_days(resolved, plants) if refetch_partial else None
+        merge_days(store, spark.read.parquet(fresh), replaced, f"{scratch}/days-{first // days_per_commit:05d}")
+        fresh_paths.append(fresh)
         written.extend(group)
         log.info("backfill committed %d days up to %s", len(group), group[-1])
     all_days = spark.createDataFrame([(d,) for d in written], "day date")
-    appended = (store.written_rows()
-                .join(F.broadcast(all_days.withColumnRenamed("day", "reading_date")), "reading_date",
-                      "left_semi")
-                .select(*FACT_COLUMNS))
+    appended = spark.read.parquet(*fresh_paths) if fresh_paths else store.written_rows().select(*FACT_COLUMNS).limit(0)
     problems = stores.read_day_log(spark, log_path).join(F.broadcast(all_days), "day", "left_semi")
     retry = problems.where(F.col("status").isin(ERROR, EMPTY)).count()
     advised = retry > retry_limit
@@ -101,6 +102,31 @@ def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses:
     return BackfillRun(written, appended, problems, advised)
 
 
+def fetched_plant_days(resolved: DataFrame, plants: DataFrame) -> DataFrame:
+    """Plant-days that an ok or partial reply brings anew."""
+    chosen = resolved.where(F.col("status").isin(OK, PARTIAL)).select("fleet_id", "request_date")
+    return (chosen.join(small_side(plants.select("fleet_id", "plant_id")), "fleet_id")
+            .select(F.col("request_date").alias("reading_date"), "plant_id").distinct())
+
+
+def merge_days(store: DayStore, fresh: DataFrame, replaced: DataFrame | None, staged: str) -> None:
+    """Adds rows to their days, after removing the stored rows of ``replaced`` plant-days.
+
+    Replies can hold rows of other days than the requested one, so a day's
+    stored rows are always carried over.  The new content is staged first: that
+    cuts the lineage to the days that are about to be overwritten.
+    """
+    days = fresh.select("reading_date")
+    if replaced is not None:
+        days = days.unionByName(replaced.select("reading_date"))
+    days = days.distinct()
+    kept = store.readings().join(F.broadcast(days), "reading_date", "left_semi")
+    if replaced is not None:
+        kept = kept.join(replaced, ["reading_date", "plant_id"], "left_anti")
+    append_readings(kept, fresh).write.mode("overwrite").parquet(staged)
+    store.replace_days(store.spark.read.parquet(staged), days)
+
+
 def upsert_batch_days(store: DayStore, plants: DataFrame, resolved: DataFrame, feed: DataFrame,
                       scratch: str) -> None:
     """Replaces, per ok or partial batch-day, the stored rows of that batch's plants.
@@ -114,19 +140,7 @@ def upsert_batch_days(store: DayStore, plants: DataFrame, resolved: DataFrame, f
     spark = store.spark
     resolved.write.mode("overwrite").parquet(f"{scratch}/verdicts")
     resolved = spark.read.parquet(f"{scratch}/verdicts")
-    chosen = resolved.where(F.col("status").isin(OK, PARTIAL)).select("fleet_id", "request_date")
-    members = plants.select("fleet_id", "plant_id")
-    replaced = (chosen.join(small_side(members), "fleet_id")
-                .select(F.col("request_date").alias("reading_date"), "plant_id").distinct())
-    affected = chosen.select(F.col("request_date").alias("reading_date")).distinct()
-    current = store.readings().join(F.broadcast(affected), "reading_date", "left_semi")
-    kept = current.join(replaced, ["reading_date", "plant_id"], "left_anti")
-    fresh = (kept_rows(resolved, feed, plants)
-             .select(*FACT_COLUMNS, F.lit(None).cast("bigint").alias("meter_id")))
-    content = kept.unionByName(fresh)
-    content.write.mode("overwrite").parquet(f"{scratch}/days")
-    staged = spark.read.parquet(f"{scratch}/days")
-    store.replace_days(staged, affected)
+    merge_days(store, kept_rows(resolved, feed, plants), fetched_plant_days(resolved, plants), f"{scratch}/days")
 
 
 def append_readings(readings: DataFrame, new_rows: DataFrame) -> DataFrame:
