@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from wattline import jobs
 from wattline.functions.values import capacity_factor, half_even_percent
 from wattline.operators import monthly
 from wattline.plans.backfill import merge_days
@@ -48,3 +49,11 @@ def test_rows_of_another_day_join_the_stored_ones(spark, scratch):
     gone = spark.createDataFrame([(day, 1)], "reading_date date, plant_id long")
     merge_days(store, late, gone, f"{scratch}/two")
     assert {r[0]: r[1] for r in store.readings().groupBy("plant_id").count().collect()} == {1: 1, 8: 24}
+
+
+def test_leap_years_have_more_hours(spark, small):
+    rows = jobs.capacity_factor_calendar_hours(spark, small).collect()
+    fixed = {(r.plant_id, r.year): r.factor for r in jobs.capacity_factor(spark, small).collect()}
+    assert {(r.plant_id, r.year) for r in rows} == set(fixed)
+    assert all(r.hours == (8784 if r.year % 4 == 0 else 8760) for r in rows)
+    assert all(r.factor == fixed[r.plant_id, r.year] for r in rows if r.hours == 8760)

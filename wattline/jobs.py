@@ -10,6 +10,7 @@ them in one place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import (annual, attempts, capacity, catalog, feed, mart, metadata, monthly,
                                 quality, reconcile, seasonality)
@@ -146,6 +147,13 @@ def average_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.average_capacity_factor(capacity.capacity_factor(_mart(t), t.plant_units))
 
 
+def capacity_factor_calendar_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Capacity factors against each year's real hours: 8,784 in leap years."""
+    t = Tables(spark, folder)
+    factors = capacity.capacity_factor(_mart(t), t.plant_units, hours=None)
+    return factors.select("plant_id", "year", capacity.calendar_hours(F.col("year")).cast("int").alias("hours"), "gwh", "factor")
+
+
 def capacity_factor_matrix(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return capacity.capacity_factor_matrix(capacity.capacity_factor(_mart(t), t.plant_units),
