@@ -77,6 +77,20 @@ def round_tenth(value: Column, dtype: str = "decimal(18,1)") -> Column:
     return F.bround(value, 1).cast(dtype)
 
 
+def half_even_quotient(top: Column, bottom: Column) -> Column:
+    """``top / bottom`` rounded half-even to a bigint, exactly; null for a zero ``bottom``.
+
+    Both are decimals without decimal places, and ``bottom`` is not negative.
+    """
+    size, by = F.abs(top), F.nullif(bottom, F.lit(0))
+    rest = size % by
+    down = ((size - rest) / by).cast("bigint")
+    twice = rest * F.lit(2)
+    up = (twice > by) | ((twice == by) & (down % 2 == 1))
+    rounded = down + up.cast("bigint")
+    return F.when(top < 0, -rounded).otherwise(rounded)
+
+
 def half_even_percent(part: Column, whole: Column, places: int = 0) -> Column:
     """``part`` as a percentage of ``whole``, rounded half-even without floating point.
 
@@ -88,12 +102,7 @@ def half_even_percent(part: Column, whole: Column, places: int = 0) -> Column:
         return (F.abs(value).cast("decimal(26,6)") * F.lit(1_000_000)).cast("decimal(33,0)")
 
     top = (whole_number(part) * F.lit(Decimal(10 ** (2 + places)))).cast("decimal(38,0)")
-    bottom = F.nullif(whole_number(whole), F.lit(0))
-    rest = top % bottom
-    down = ((top - rest) / bottom).cast("bigint")
-    twice = rest * F.lit(2)
-    up = (twice > bottom) | ((twice == bottom) & (down % 2 == 1))
-    size = down + up.cast("bigint")
+    size = half_even_quotient(top, whole_number(whole))
     signed = F.when((part < 0) != (whole < 0), -size).otherwise(size)
     return signed if places == 0 else signed / F.lit(10.0 ** places)
 

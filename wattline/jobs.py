@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import (annual, attempts, capacity, catalog, feed, mart, metadata, monthly,
-                                quality, reconcile, seasonality)
-from wattline.plans import backfill as backfills, incremental, reports
+from wattline.operators import (annual, attempts, capacity, catalog, cleaning, feed, mart, metadata, monthly,
+                                profiles, quality, reconcile, revisions, seasonality, service_life)
+from wattline.plans import backfill as backfills, history, incremental, reports
 from wattline.session import scratch_path
 from wattline.sources import store as stores
 from wattline.sources.store import DayStore
@@ -29,12 +29,19 @@ RETRY_LIMIT = 5
 SAMPLE_ROWS = 50_000
 LOW_FACTOR = 5
 SEARCH_KEYWORDS = ["Meltem"]
+SPIKE_LIMIT = 2
+MATRIX_YEARS = list(range(2019, 2026))
 
 
 def _mart(t: Tables) -> DataFrame:
     return mart.monthly_by_plant(t.meter_readings, t.plant_units)
 
 
+def _stored_mart(t: Tables) -> DataFrame:
+    """The mart written once, for reports that read it several times."""
+    return reports.write_mart(t.meter_readings, t.plant_units, scratch_path(t.spark, "mart"))
+
+
 # The monthly mart and its inputs.
 
 def monthly_by_plant(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +109,11 @@ def partial_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_year_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return annual.latest_year_slice(_mart(Tables(spark, folder)))
+    return annual.latest_year_slice(_stored_mart(Tables(spark, folder)))
 
 
 def latest_year_total(spark: SparkSession, folder: str) -> DataFrame:
-    return annual.latest_year_total(_mart(Tables(spark, folder)))
+    return annual.latest_year_total(_stored_mart(Tables(spark, folder)))
 
 
 def annual_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,11 +121,11 @@ def annual_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annual_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return annual.annual_matrix(annual.annual_by_plant(_mart(Tables(spark, folder))))
+    return annual.annual_matrix(annual.annual_by_plant(_mart(Tables(spark, folder))), MATRIX_YEARS)
 
 
 def rank_plants(spark: SparkSession, folder: str) -> DataFrame:
-    m = _mart(Tables(spark, folder))
+    m = _stored_mart(Tables(spark, folder))
     return annual.rank_plants(annual.annual_by_plant(m), monthly=m)
 
 
@@ -139,42 +146,42 @@ def installed_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 def capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return capacity.capacity_factor(_mart(t), t.plant_units)
+    return capacity.capacity_factor(_stored_mart(t), t.plant_units)
 
 
 def average_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return capacity.average_capacity_factor(capacity.capacity_factor(_mart(t), t.plant_units))
+    return capacity.average_capacity_factor(capacity.capacity_factor(_stored_mart(t), t.plant_units))
 
 
 def capacity_factor_calendar_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Capacity factors against each year's real hours: 8,784 in leap years."""
     t = Tables(spark, folder)
-    factors = capacity.capacity_factor(_mart(t), t.plant_units, hours=None)
+    factors = capacity.capacity_factor(_stored_mart(t), t.plant_units, hours=None)
     return factors.select("plant_id", "year", capacity.calendar_hours(F.col("year")).cast("int").alias("hours"), "gwh", "factor")
 
 
 def capacity_factor_matrix(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return capacity.capacity_factor_matrix(capacity.capacity_factor(_mart(t), t.plant_units),
+    return capacity.capacity_factor_matrix(capacity.capacity_factor(_stored_mart(t), t.plant_units),
                                            t.plant_units)
 
 
 def top_plant(spark: SparkSession, folder: str) -> DataFrame:
-    return capacity.top_plant(_mart(Tables(spark, folder)))
+    return capacity.top_plant(_stored_mart(Tables(spark, folder)))
 
 
 def top_fuel(spark: SparkSession, folder: str) -> DataFrame:
-    return capacity.top_fuel(_mart(Tables(spark, folder)))
+    return capacity.top_fuel(_stored_mart(Tables(spark, folder)))
 
 
 def fuel_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return capacity.fuel_share_by_year(_mart(Tables(spark, folder)))
+    return capacity.fuel_share_by_year(_stored_mart(Tables(spark, folder)))
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return capacity.headline_metrics(t.meter_readings, _mart(t), t.plant_units)
+    return capacity.headline_metrics(t.meter_readings, _stored_mart(t), t.plant_units)
 
 
 def implausible_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +190,7 @@ def implausible_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_output_plants(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return capacity.low_output_plants(_mart(t), t.plant_units, LOW_FACTOR)
+    return capacity.low_output_plants(_stored_mart(t), t.plant_units, LOW_FACTOR)
 
 
 # Seasonality and colour scales.
@@ -198,7 +205,7 @@ def typical_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    m = _mart(t)
+    m = _stored_mart(t)
     ranking = annual.rank_plants(annual.annual_by_plant(m), monthly=m)
     return seasonality.align_seasonality(seasonality.seasonality(m), ranking, t.plant_units)
 
@@ -210,8 +217,8 @@ def seasonality_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def heat_scale(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    m = _mart(t)
-    matrix = annual.annual_matrix(annual.annual_by_plant(m))
+    m = _stored_mart(t)
+    matrix = annual.annual_matrix(annual.annual_by_plant(m), MATRIX_YEARS)
     factors = capacity.capacity_factor(m, t.plant_units)
     seasonal = seasonality.seasonality_matrix(seasonality.seasonality(m), t.plant_units)
     return seasonality.heat_scale(matrix, factors, seasonal)
@@ -382,9 +389,10 @@ def append_readings(spark: SparkSession, folder: str) -> DataFrame:
     return backfills.append_readings(t.meter_readings, _new_rows(t))
 
 
-def _backfill(spark: SparkSession, t: Tables, store: DayStore, log_path: str) -> backfills.BackfillRun:
-    return backfills.backfill(spark, store, t.plant_units, t.fetch_responses, t.feed_rows,
-                              BACKFILL_START, AS_OF, log_path, THRESHOLD, MAX_ATTEMPTS, RETRY_LIMIT)
+def _backfill(spark: SparkSession, t: Tables, store: DayStore, log_path: str,
+              refetch_partial: bool = False) -> backfills.BackfillRun:
+    return backfills.backfill(spark, store, t.plant_units, t.fetch_responses, t.feed_rows, BACKFILL_START, AS_OF,
+                              log_path, THRESHOLD, MAX_ATTEMPTS, RETRY_LIMIT, refetch_partial=refetch_partial)
 
 
 def backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,3 +467,68 @@ def monthly_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def batch_day_status(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.batch_day_status(t.meter_readings, t.plant_units, THRESHOLD)
+
+
+# How output is spread over hours and years, and how plants ran.
+
+def output_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.output_duration(owned_readings(spark, folder))
+
+
+def daily_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.daily_profile(owned_readings(spark, folder))
+
+
+def output_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.output_trend(_mart(Tables(spark, folder)))
+
+
+def service_life_review(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    path = scratch_path(spark, "plant-days")
+    stores.write_table(service_life.plant_days(t.meter_readings), path)
+    return service_life.service_life_review(spark.read.parquet(path), t.plant_units, t.plant_starts)
+
+
+# Checks of inputs and replies, and repairs of the history.
+
+def plant_list_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog.plant_list_check(t.plant_units, t.plant_catalog)
+
+
+def truncated_replies(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return revisions.truncated_replies(_graded(t), t.feed_rows, t.reply_counts)
+
+
+def feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    path = scratch_path(spark, "verdicts")
+    stores.write_table(attempts.decisions(_resolved(t)), path)
+    return revisions.feed_revisions(t.meter_readings, spark.read.parquet(path), t.feed_rows, t.plant_units)
+
+
+def cleaned_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the hourly rows by fault (``fault=none`` is the clean history) and returns both monthly figures."""
+    t = Tables(spark, folder)
+    path = scratch_path(spark, "cleaned")
+    stores.write_table(cleaning.sort_out(mart.owned_readings(t.meter_readings, t.plant_units), t.plant_units, SPIKE_LIMIT), path, ["fault"])
+    return cleaning.restated_months(spark.read.parquet(path))
+
+
+def import_csv_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports older CSV lines into a fresh store over the stored history; returns the appended rows."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "history")
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    return history.import_history(store, t.history_lines, f"{root}/rejects", f"{root}/staged")
+
+
+def backfill_refetch_partial(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfills pending and partial days into a fresh store over the history; returns the store."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "refetch")
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    _backfill(spark, t, store, f"{root}/problem-log", refetch_partial=True)
+    return store.readings()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.joins import small_side
 from wattline.functions.text import fold, fold_text
+from wattline.functions.values import strip_space
 
 CONFIRMED = "confirmed"
 FALSE_MATCH = "false_match"
@@ -34,6 +35,21 @@ def plant_candidates(spark: SparkSession, catalog: DataFrame, plants: DataFrame,
     return joined.select("catalog_id", "keyword", "name", "organization", status.alias("status"))
 
 
+def plant_list_check(plants: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The plant list against the catalogue: unknown ids, differing fuel or province, capacities to fill in."""
+    def folded(name: str) -> F.Column:
+        return strip_space(fold_text(F.col(name)))
+
+    listed = plants.select("plant_id", "capacity_mw", folded("fuel_type").alias("_fuel_here"), folded("location").alias("_place_here"))
+    market = catalog.select(F.col("catalog_id").alias("plant_id"), F.lit(True).alias("_known"), F.col("installed_mw").alias("catalog_mw"),
+                            folded("fuel").alias("_fuel"), folded("province").alias("_place"))
+    return listed.join(market, "plant_id", "left").select(
+        "plant_id", F.coalesce("_known", F.lit(False)).alias("in_catalog"),
+        F.when(F.col("_known"), ~F.col("_fuel_here").eqNullSafe(F.col("_fuel"))).alias("fuel_differs"),
+        F.when(F.col("_known"), ~F.col("_place_here").eqNullSafe(F.col("_place"))).alias("location_differs"),
+        "capacity_mw", "catalog_mw", (F.col("capacity_mw").isNull() & F.col("catalog_mw").isNotNull()).alias("filled"))
+
+
 def _fold_sql(col: str) -> str:
     return f"lower(replace(strip_accents({col}), 'ı', 'i'))"
 
@@ -47,3 +63,11 @@ JOIN (SELECT 'Meltem' AS keyword) k
   OR contains({_fold_sql('c.organization')}, {_fold_sql('k.keyword')})
 LEFT JOIN plant_units u ON c.catalog_id = u.plant_id
 """
+
+PLANT_LIST_CHECK_SQL = f"""
+SELECT u.plant_id, c.catalog_id IS NOT NULL AS in_catalog,
+       CASE WHEN c.catalog_id IS NOT NULL THEN trim({_fold_sql('u.fuel_type')}) IS DISTINCT FROM trim({_fold_sql('c.fuel')}) END AS fuel_differs,
+       CASE WHEN c.catalog_id IS NOT NULL THEN trim({_fold_sql('u.location')}) IS DISTINCT FROM trim({_fold_sql('c.province')}) END AS location_differs,
+       u.capacity_mw, c.installed_mw AS catalog_mw, u.capacity_mw IS NULL AND c.installed_mw IS NOT NULL AS filled
+FROM plant_units u LEFT JOIN plant_catalog c ON u.plant_id = c.catalog_id
+"""

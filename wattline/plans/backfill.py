@@ -191,6 +191,17 @@ updated AS (SELECT reading_date, plant_id, mwh FROM meter_readings
 monthly AS (""" + body + ")\n" + select)
 
 
+REFETCHED_STORE_SQL = _with_resolved(""",
+thin AS (SELECT s.day FROM spine s LEFT JOIN meter_readings m ON m.reading_date = s.day GROUP BY s.day
+         HAVING count(m.reading_date) < 0.8 * 24 * (SELECT count(*) FROM plant_units))
+SELECT m.reading_date, m.hour, m.plant_id, m.meter_id, m.mwh FROM meter_readings m
+WHERE NOT EXISTS (SELECT 1 FROM resolved r JOIN plant_units u ON r.fleet_id = u.fleet_id
+                  WHERE r.status IN ('ok', 'partial_day') AND r.request_date IN (SELECT day FROM thin)
+                    AND r.request_date = m.reading_date AND u.plant_id = m.plant_id)
+UNION ALL
+SELECT reading_date, hour, plant_id, CAST(NULL AS BIGINT), mwh FROM new_rows WHERE request_date IN (SELECT day FROM thin)
+""")
+
 INCREMENTAL_MONTHLY_REFRESH_SQL = _mart_over_updated_store("SELECT * FROM monthly")
 
 INGEST_AND_REPORT_SQL = _mart_over_updated_store("""

@@ -69,6 +69,23 @@ GAP_BOUNDS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+REPLY_COUNTS = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("sent_rows", T.LongType()),
+])
+
+PLANT_STARTS = T.StructType([
+    T.StructField("plant_id", T.LongType()),
+    T.StructField("started_on", T.DateType()),
+])
+
+HISTORY_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("header", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 TABLES = {
     "plant_units": PLANT_UNITS,
     "meter_readings": METER_READINGS,
@@ -77,6 +94,9 @@ TABLES = {
     "plant_catalog": PLANT_CATALOG,
     "published_output": PUBLISHED_OUTPUT,
     "gap_bounds": GAP_BOUNDS,
+    "reply_counts": REPLY_COUNTS,
+    "plant_starts": PLANT_STARTS,
+    "history_lines": HISTORY_LINES,
 }
 
 # Hourly fact rows as the backfill appends them (no meter id is known).
