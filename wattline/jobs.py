@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import (annual, attempts, capacity, catalog, cleaning, feed, mart, metadata, monthly,
                                 profiles, quality, reconcile, revisions, seasonality, service_life)
-from wattline.plans import backfill as backfills, history, incremental, reports
+from wattline.plans import backfill as backfills, history, incremental, reports, runs
 from wattline.session import scratch_path
 from wattline.sources import store as stores
 from wattline.sources.store import DayStore
@@ -436,16 +436,14 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_refresh(spark, t.meter_readings, t.plant_units, scratch_path(spark, "dashboard"))
 
 
-def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill, then every report over the updated store; returns the closing run summary."""
+def ingest_and_report(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Backfill, then every report over the updated store; returns the closing run summary.
+
+    A ``run_folder`` keeps the run's store, log and reports, and lets a stopped run go on.
+    """
     t = Tables(spark, folder)
-    root = scratch_path(spark, "run")
-    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
-    _backfill(spark, t, store, f"{root}/problem-log")
-    problems = stores.read_day_log(spark, f"{root}/problem-log")
-    reports.publish_reports(spark, store.readings(), t.plant_units, t.published_output, problems,
-                            AS_OF, f"{root}/reports", SAMPLE_ROWS)
-    return annual.run_summary(spark.read.parquet(f"{root}/reports/monthly").select(*mart.MART_COLUMNS))
+    return runs.ingest_and_report(spark, t.meter_readings, t.plant_units, t.fetch_responses, t.feed_rows, t.published_output,
+                                  BACKFILL_START, AS_OF, run_folder or scratch_path(spark, "run"), SAMPLE_ROWS, THRESHOLD, MAX_ATTEMPTS)
 
 
 # Further checks of the stored history.

@@ -4,8 +4,7 @@
 of the pending days, keeps the rows of each batch-day's deciding reply when
 it is ok or partial, writes them as whole days and logs every non-OK
 batch-day.  Days are committed in groups, so a stopped run keeps the days it
-finished; a re-run recomputes the pending days from the store and picks up
-exactly where the last commit ended.  A day with any stored row is never
+finished, and goes on from there when its progress folder is passed again.  A day with any stored row is never
 fetched again.
 
 ``upsert_batch_days`` instead replaces, for every ok or partial batch-day, the
@@ -18,7 +17,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.joins import small_side
@@ -60,38 +59,49 @@ class BackfillRun:
 def backfill(spark: SparkSession, store: DayStore, plants: DataFrame, responses: DataFrame,
              feed: DataFrame, start, as_of, log_path: str, threshold: float = 0.8,
              max_attempts: int = 3, retry_limit: int = 5, days_per_commit: int = 366,
-             refetch_partial: bool = False) -> BackfillRun:
+             refetch_partial: bool = False, progress: str | None = None) -> BackfillRun:
     """Fetches the store's pending days from landed replies and commits them in groups.
 
     The pending days form a calendar-bounded list (at most one entry per day
-    of the window), which drives the commits.
+    of the window), which drives the commits.  ``progress`` names a folder
+    that remembers the run until it ends: started again with it, a stopped run
+    keeps its list of days and repeats at most one write, whose content is
+    already staged.
     """
-    scratch = scratch_path(spark, "backfill-verdicts")
-    pending = quality.pending_days(spark, store.readings(), plants, start, as_of, refetch_partial, threshold)
-    days = sorted(row.day for row in pending.collect())
+    finished = f"{progress}/finished"
+    run = f"{progress}/run-{_marks(spark, finished):05d}" if progress else scratch_path(spark, "backfill")
+    if not _marks(spark, f"{run}/planned"):
+        pending = quality.pending_days(spark, store.readings(), plants, start, as_of, refetch_partial, threshold)
+        place = F.row_number().over(Window.orderBy("day")) - 1
+        stores.write_table(pending.select("day", F.floor(place / days_per_commit).alias("part")), f"{run}/days")
+        _mark(spark, f"{run}/planned")
+    groups: dict[int, list] = {}
+    for row in spark.read.parquet(f"{run}/days").orderBy("day").collect():
+        groups.setdefault(row.part, []).append(row.day)
     written, fresh_paths = [], []
-    for first in range(0, len(days), days_per_commit):
-        group = days[first:first + days_per_commit]
+    for part, group in groups.items():
+        folder = f"{run}/group-{part:05d}"
         day_frame = spark.createDataFrame([(d,) for d in group], "day date")
-        chosen = responses.join(F.broadcast(day_frame), F.col("request_date") == F.col("day"),
-                                "left_semi")
-        # Only the rows of this group's replies are parsed.
-        replies = chosen.select("response_id").distinct()
-        rows_in_group = feed.join(replies, "response_id", "left_semi")
-        # The verdicts feed both the rows and the log: write them once and read them back.
-        verdicts = f"{scratch}/group-{first // days_per_commit:05d}"
-        deciding_replies(chosen, rows_in_group, plants, threshold, max_attempts) \
-            .write.mode("overwrite").parquet(verdicts)
-        resolved = spark.read.parquet(verdicts)
-        fresh = f"{scratch}/rows-{first // days_per_commit:05d}"
-        kept_rows(resolved, rows_in_group, plants).select(*FACT_COLUMNS).write.mode("overwrite").parquet(fresh)
-        # The log goes first: a run stopped in between still has these days pending.
-        stores.replace_log_days(attempts.problem_days(resolved), day_frame, log_path)
-        replaced = fetched_plant_days(resolved, plants) if refetch_partial else None
-        merge_days(store, spark.read.parquet(fresh), replaced, f"{scratch}/days-{first // days_per_commit:05d}")
-        fresh_paths.append(fresh)
+        if not _marks(spark, f"{folder}/staged"):
+            chosen = responses.join(F.broadcast(day_frame), F.col("request_date") == F.col("day"), "left_semi")
+            # Only the rows of this group's replies are parsed.
+            rows_in_group = feed.join(chosen.select("response_id").distinct(), "response_id", "left_semi")
+            # The verdicts feed both the rows and the log: write them once and read them back.
+            stores.write_table(deciding_replies(chosen, rows_in_group, plants, threshold, max_attempts), f"{folder}/verdicts")
+            resolved = spark.read.parquet(f"{folder}/verdicts")
+            stores.write_table(kept_rows(resolved, rows_in_group, plants).select(*FACT_COLUMNS), f"{folder}/rows")
+            replaced = fetched_plant_days(resolved, plants) if refetch_partial else None
+            stage_days(store, spark.read.parquet(f"{folder}/rows"), replaced, f"{folder}/content")
+            _mark(spark, f"{folder}/staged")
+        if not _marks(spark, f"{folder}/committed"):
+            stores.replace_log_days(attempts.problem_days(spark.read.parquet(f"{folder}/verdicts")), day_frame, log_path)
+            commit_days(store, f"{folder}/content")
+            _mark(spark, f"{folder}/committed")
+        fresh_paths.append(f"{folder}/rows")
         written.extend(group)
         log.info("backfill committed %d days up to %s", len(group), group[-1])
+    if progress:
+        _mark(spark, finished)
     all_days = spark.createDataFrame([(d,) for d in written], "day date")
     appended = spark.read.parquet(*fresh_paths) if fresh_paths else store.written_rows().select(*FACT_COLUMNS).limit(0)
     problems = stores.read_day_log(spark, log_path).join(F.broadcast(all_days), "day", "left_semi")
@@ -109,22 +119,42 @@ def fetched_plant_days(resolved: DataFrame, plants: DataFrame) -> DataFrame:
             .select(F.col("request_date").alias("reading_date"), "plant_id").distinct())
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Notes that a step is done, by one more row at ``path``."""
+    spark.range(1).coalesce(1).write.mode("append").parquet(path)
+
+
+def _marks(spark: SparkSession, path: str) -> int:
+    return stores.read_or_empty(spark, path, spark.range(0).schema).count()
+
+
 def merge_days(store: DayStore, fresh: DataFrame, replaced: DataFrame | None, staged: str) -> None:
-    """Adds rows to their days, after removing the stored rows of ``replaced`` plant-days.
+    """Adds rows to their days, after removing the stored rows of ``replaced`` plant-days."""
+    stage_days(store, fresh, replaced, staged)
+    commit_days(store, staged)
+
+
+def stage_days(store: DayStore, fresh: DataFrame, replaced: DataFrame | None, staged: str) -> None:
+    """Writes the new content of all affected days, and the list of those days, under ``staged``.
 
     Replies can hold rows of other days than the requested one, so a day's
-    stored rows are always carried over.  The new content is staged first: that
-    cuts the lineage to the days that are about to be overwritten.
+    stored rows are always carried over.  Staging cuts the lineage to the days
+    that are about to be overwritten, and lets a stopped commit be repeated.
     """
     days = fresh.select("reading_date")
     if replaced is not None:
         days = days.unionByName(replaced.select("reading_date"))
-    days = days.distinct()
+    stores.write_table(days.distinct(), f"{staged}/days")
+    days = store.spark.read.parquet(f"{staged}/days")
     kept = store.readings().join(F.broadcast(days), "reading_date", "left_semi")
     if replaced is not None:
         kept = kept.join(replaced, ["reading_date", "plant_id"], "left_anti")
-    append_readings(kept, fresh).write.mode("overwrite").parquet(staged)
-    store.replace_days(store.spark.read.parquet(staged), days)
+    stores.write_table(append_readings(kept, fresh), f"{staged}/readings")
+
+
+def commit_days(store: DayStore, staged: str) -> None:
+    """Puts staged days in place of the stored ones; doing it twice changes nothing."""
+    store.replace_days(store.spark.read.parquet(f"{staged}/readings"), store.spark.read.parquet(f"{staged}/days"))
 
 
 def upsert_batch_days(store: DayStore, plants: DataFrame, resolved: DataFrame, feed: DataFrame,
