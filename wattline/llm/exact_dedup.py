@@ -83,6 +83,8 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
                      docs["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
     # Rows that share a doc_id are told apart by their text; only these rows are shuffled whole.
     again = repeated.filter("rows > 1 and kept").select(F.col("doc_id").alias("again_id"))
+    if again.isEmpty():
+        return once
     shared = docs.join(again, F.col("doc_id").eqNullSafe(F.col("again_id")), "left_semi")
     return once.unionByName(_one_of_each(shared, verdicts))
 
