@@ -9,11 +9,14 @@ import zstandard
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """The values compressed; 4-byte numbers go plane by plane, as their high bytes are alike."""
+    flat = np.ascontiguousarray(values).view(np.uint8)
+    return zstandard.compress((flat.reshape(-1, 4).T if values.itemsize == 4 else flat).tobytes(), 1)
 
 
 def expand(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    flat = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return (np.ascontiguousarray(flat.reshape(4, -1).T).ravel() if np.dtype(kind).itemsize == 4 else flat).view(kind)
 
 
 def owner(hashes: np.ndarray, parts: int) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wattline.llm.blocks import expand, owner, slices, squeeze
 from wattline.llm.texts import WordHashes, documents, saved, word_blocks
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 4_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 FREQUENT = 1_000
 # No word has a space, so these hashes stand for no word.
