@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from wattline.llm.suffix_array import suffix_array
 @given(st.one_of(st.binary(max_size=60), st.text("ab", max_size=60).map(str.encode),
                  st.tuples(st.text("abc", min_size=1, max_size=5), st.integers(1, 12)).map(lambda x: (x[0] * x[1]).encode())))
 def test_suffix_array_equals_sorting(text):
-    assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda k: text[k:])
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda k: text[k:])
 
 
 def by_hand(texts):

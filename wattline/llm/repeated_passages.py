@@ -5,12 +5,15 @@ document with a smaller doc_id.  Every such string has an anchor: its 20-byte
 part with the smallest hash.  Equal strings have equal anchors, so only the
 surroundings of anchors that several documents share are compared, in the
 partition that owns the anchor.  There the different surroundings of an anchor
-are joined and sorted as suffixes; equal strings stand side by side.
+are joined and sorted as suffixes; equal strings stand side by side.  Equal
+strings also agree in the anchor and half of the other bytes on one side of it,
+so a surrounding that agrees with no other there is left out of the sort.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +27,14 @@ from wattline.llm.texts import documents, saved
 
 SPAN = 50
 ANCHOR = 20
+BESIDE = (SPAN - ANCHOR + 1) // 2  # every string has so many bytes left or right of its anchor
 BLOCK_BYTES = 8 << 20
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 15  # sorted at a time; many small texts in cache sort faster than one long text
+STEP = 1 << 15  # positions hashed at a time, so that the numbers stay in the processor's cache
 NO_ID = np.iinfo(np.int64).min
 
 BLOCK = "doc_id array<long>, sizes array<long>, text binary"
-REQUEST = "part int, block long, anchors binary, several binary, lengths binary, texts binary, owners binary"
+REQUEST = "part int, block long, anchors binary, several binary, lengths binary, texts binary, places binary, owners binary"
 ANSWER = "part int, block long, found binary"
 SPANS = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept_sha256 string"
 
@@ -60,12 +65,36 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def part_hashes(text: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the `length` bytes from each position."""
-    size = max(len(text) - length + 1, 0)
-    hashes = np.zeros(size, np.uint64)
-    for k in range(length):
-        hashes = hashes * np.uint64(0x100000001B3) + text[k:k + size]
-    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes ^ hashes >> np.uint64(29)
+    hashes, wide = text.astype(np.uint64) + np.uint64(1), 1
+    while wide < length and len(hashes):
+        step = min(wide, length - wide)
+        hashes, wide = _mixed(hashes[:-step]) + hashes[step:], wide + step
+    return _mixed(hashes)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(32)
+    return values
+
+
+def string_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the string from each position: its place in the text and its hash.
+
+    It is the part with the smallest hash (without the last bits), then the first.
+    """
+    size = max(len(text) - SPAN + 1, 0)
+    places, found = np.empty(size, np.int64), np.empty(size, np.uint64)
+    low = np.uint64(2 * STEP - 1)
+    for start in range(0, size, STEP):
+        hashes = part_hashes(text[start:start + STEP + SPAN - 1], ANCHOR)
+        least, wide = hashes & ~low | np.arange(len(hashes), dtype=np.uint64), 1
+        while wide < SPAN - ANCHOR + 1:
+            step = min(wide, SPAN - ANCHOR + 1 - wide)
+            least, wide = np.minimum(least[:-step], least[step:]), wide + step
+        at = (least & low).astype(np.int64)
+        places[start:start + STEP], found[start:start + STEP] = at + start, hashes[at]
+    return places, found
 
 
 class Runs:
@@ -77,19 +106,13 @@ class Runs:
         self.ids = np.array([NO_ID if i is None else i for i in row["doc_id"]], np.int64)
         stops = np.repeat(np.cumsum(self.sizes), self.sizes)
         starts = np.flatnonzero(np.arange(len(self.text)) + SPAN <= stops)
-        hashes = part_hashes(self.text, ANCHOR)
-        # The smallest hash, then the first position, over all parts of a string.
-        bits = np.uint64(max(len(self.text), 1).bit_length())
-        least = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-        wide = 1
-        while wide < SPAN - ANCHOR + 1 and len(least):
-            step = min(wide, SPAN - ANCHOR + 1 - wide)
-            least, wide = np.minimum(least[:-step], least[step:]), wide + step
-        anchor = (least[starts] & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
-        heads = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(starts)])
+        places, hashes = string_anchors(self.text)
+        at = places[starts]
+        heads = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(starts)])
         self.start = starts[heads]
         self.stop = starts[np.append(heads[1:], len(starts))[:len(heads)] - 1] + SPAN
-        self.anchor = hashes[anchor[heads]]
+        self.anchor = hashes[self.start]
+        self.place = at[heads] - self.start
         self.owner = self.ids[np.repeat(np.arange(len(self.sizes)), self.sizes)[self.start]]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +123,7 @@ class Runs:
         np.maximum.at(high, which, self.owner)
         return found, low < high
 
-    def contexts(self, answers: list[dict], parts: int) -> tuple[dict[tuple[int, bytes], int], list[tuple]]:
+    def contexts(self, answers: list[dict], parts: int) -> tuple[dict[tuple[int, bytes, int], int], list[tuple]]:
         """Distinct surroundings of shared anchors with their smallest doc_id, and every place that has them."""
         found, _ = self.anchors()
         shared = np.zeros(len(found), bool)
@@ -109,8 +132,9 @@ class Runs:
             shared[own] = expand(by_part[k], np.bool_)
         runs = np.flatnonzero(shared[np.searchsorted(found, self.anchor)])
         text, least, places = self.text.tobytes(), {}, []
-        for anchor, start, stop, doc in zip(*(x[runs].tolist() for x in (self.anchor, self.start, self.stop, self.owner))):
-            context = anchor, text[start:stop]
+        for anchor, start, stop, place, doc in zip(*(x[runs].tolist() for x in (
+                self.anchor, self.start, self.stop, self.place, self.owner))):
+            context = anchor, text[start:stop], place
             least[context] = min(least.get(context, doc), doc)
             places.append((context, start, doc))
         return least, places
@@ -122,14 +146,15 @@ def _ask(row: dict, parts: int, answers: list[dict] | None) -> Iterator[dict]:
         anchors, several = runs.anchors()
         for k, own in slices(owner(anchors, parts), parts):
             yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": squeeze(several[own]),
-                   "lengths": none, "texts": none, "owners": none}
+                   "lengths": none, "texts": none, "places": none, "owners": none}
         return
     least, _ = runs.contexts(answers, parts)
     contexts, docs = list(least), np.array(list(least.values()), np.int64)
-    anchors = np.array([a for a, _ in contexts], np.uint64)
+    anchors = np.array([a for a, _, _ in contexts], np.uint64)
     for k, own in slices(owner(anchors, parts), parts):
         texts = [contexts[i][1] for i in own.tolist()]
         yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": none, "owners": squeeze(docs[own]),
+               "places": squeeze(np.array([contexts[i][2] for i in own.tolist()], np.uint8)),
                "lengths": squeeze(np.array([len(t) for t in texts], np.int32)), "texts": squeeze(np.frombuffer(b"".join(texts), np.uint8))}
 
 
@@ -146,12 +171,21 @@ def _answers(requests: pa.Table, found: list[np.ndarray]) -> pa.Table:
     return pa.table({"part": requests["part"], "block": requests["block"], "found": pa.array([squeeze(x) for x in found], pa.binary())})
 
 
-def first_owners(contexts: list[bytes], docs: list[int]) -> list[np.ndarray]:
-    """For each string of each context, the smallest doc_id of any context that has it."""
-    joined = np.frombuffer(b"\xff".join(contexts) + b"\xff", np.uint8)  # no text has this byte
-    sizes = np.array([len(c) for c in contexts], np.int64)
+def first_owners(contexts: list[tuple[bytes, int]], docs: list[int]) -> list[np.ndarray]:
+    """For each string of each context (text, place of the anchor), the smallest doc_id of any context that has it.
+
+    Each anchor is sorted as one symbol, since no string starts or ends inside it.
+    """
+    joined = np.frombuffer(b"\xff".join(text for text, _ in contexts) + b"\xff", np.uint8)  # no text has this byte
+    sizes = np.array([len(text) for text, _ in contexts], np.int64)
     heads = np.cumsum(sizes + 1) - sizes - 1
-    ordered = suffix_array(joined.tobytes())
+    known: dict[bytes, int] = {}
+    anchors = heads + [at for _, at in contexts]
+    symbols = joined.astype(np.int64)
+    symbols[anchors] = [known.setdefault(text[at:at + ANCHOR], 256 + len(known)) for text, at in contexts]
+    single = np.ones(len(joined), bool)
+    single[(anchors[:, None] + np.arange(1, ANCHOR)).ravel()] = False
+    ordered = np.flatnonzero(single)[suffix_array(symbols[single])]
     which = np.searchsorted(heads, ordered, "right") - 1
     inside = ordered + SPAN <= heads[which] + sizes[which]
     ordered, which = ordered[inside], which[inside]
@@ -164,28 +198,37 @@ def first_owners(contexts: list[bytes], docs: list[int]) -> list[np.ndarray]:
     return [at[head:head + size - SPAN + 1] for head, size in zip(heads.tolist(), sizes.tolist())]
 
 
+def comparable(group: dict[tuple[bytes, int], int]) -> list[tuple[bytes, int]]:
+    """The surroundings (text, place of the anchor) that can share a string with another of their anchor."""
+    sides = [[text[at - BESIDE:at + ANCHOR] if at >= BESIDE else None,
+              text[at:at + ANCHOR + BESIDE] if at + ANCHOR + BESIDE <= len(text) else None] for text, at in group]
+    left, right = (Counter(side) for side in zip(*sides))
+    return [context for context, (a, b) in zip(group, sides) if a and left[a] > 1 or b and right[b] > 1]
+
+
 def _earlier_strings(requests: pa.Table) -> pa.Table:
     """Tells each block which strings of its contexts start in an earlier document."""
-    groups: dict[int, dict[bytes, int]] = {}
+    groups: dict[int, dict[tuple[bytes, int], int]] = {}
     asked = []
     for row in requests.to_pylist():
         text, at, mine = expand(row["texts"], np.uint8).tobytes(), 0, []
-        for anchor, length, doc in zip(*(expand(row[k], t).tolist() for k, t in
-                                         (("anchors", np.uint64), ("lengths", np.int32), ("owners", np.int64)))):
-            context = text[at:at + length]
+        for anchor, length, place, doc in zip(*(expand(row[k], t).tolist() for k, t in (
+                ("anchors", np.uint64), ("lengths", np.int32), ("places", np.uint8), ("owners", np.int64)))):
+            context = text[at:at + length], place
             at += length
             group = groups.setdefault(anchor, {})
             group[context] = min(group.get(context, doc), doc)
             mine.append((anchor, context, doc))
         asked.append(mine)
-    # An anchor whose surroundings are all equal has nothing to sort: its strings are those of its first document.
-    first: dict[tuple[int, bytes], np.ndarray] = {}
-    waiting: list[tuple[int, bytes, int]] = []
+    # Surroundings like no other have nothing to sort: their strings are those of their first document.
+    first: dict[tuple[int, tuple[bytes, int]], np.ndarray] = {}
+    waiting: list[tuple[int, tuple[bytes, int], int]] = []
     held = 0
     for anchor, group in groups.items():
         if len(group) > 1:
-            waiting += [(anchor, context, doc) for context, doc in group.items()]
-            held += sum(map(len, group))
+            alike = comparable(group)
+            waiting += [(anchor, context, group[context]) for context in alike]
+            held += sum(len(text) for text, _ in alike)
         if held >= SORTED_BYTES:
             first.update(_sorted_groups(waiting))
             waiting, held = [], 0
@@ -195,12 +238,12 @@ def _earlier_strings(requests: pa.Table) -> pa.Table:
         parts = [np.zeros(0, bool)]
         for anchor, context, doc in mine:
             least = first.get((anchor, context))
-            parts.append(np.full(len(context) - SPAN + 1, groups[anchor][context] < doc) if least is None else least < doc)
+            parts.append(np.full(len(context[0]) - SPAN + 1, groups[anchor][context] < doc) if least is None else least < doc)
         found.append(np.concatenate(parts))
     return _answers(requests, found)
 
 
-def _sorted_groups(waiting: list[tuple[int, bytes, int]]) -> Iterator[tuple[tuple[int, bytes], np.ndarray]]:
+def _sorted_groups(waiting: list[tuple[int, tuple[bytes, int], int]]) -> Iterator[tuple[tuple[int, tuple[bytes, int]], np.ndarray]]:
     if waiting:
         least = first_owners([c for _, c, _ in waiting], [d for _, _, d in waiting])
         yield from zip([(a, c) for a, c, _ in waiting], least)
@@ -212,7 +255,7 @@ def _spans(row: dict, parts: int) -> Iterator[dict]:
     least, places = runs.contexts(row["answers"], parts)
     contexts, by_part = list(least), {a["part"]: a["found"] for a in row["answers"] if a["step"] == 2}
     repeated = {}
-    for k, own in slices(owner(np.array([a for a, _ in contexts], np.uint64), parts), parts):
+    for k, own in slices(owner(np.array([a for a, _, _ in contexts], np.uint64), parts), parts):
         found, at = expand(by_part[k], np.bool_), 0
         for i in own.tolist():
             size = len(contexts[i][1]) - SPAN + 1
@@ -243,7 +286,7 @@ def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema({"part": pa.int32(), "block": pa.int64()} | {k: pa.binary() for k in (
-            "anchors", "several", "lengths", "texts", "owners")})
+            "anchors", "several", "lengths", "texts", "places", "owners")})
         for batch in batches:
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(_ask(row, parts, row.get("answers"))), kinds)

@@ -13,12 +13,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(text: bytes) -> np.ndarray:
-    """Start positions of all suffixes in lexicographic order."""
-    size = len(text)
+def suffix_array(chars: np.ndarray) -> np.ndarray:
+    """Start positions of all suffixes of a text, given as numbers, in lexicographic order."""
+    size = len(chars)
     if not size:
         return np.zeros(0, np.int64)
-    chars = np.frombuffer(text, np.uint8)
     order = np.argsort(chars, kind="stable")
     ranked = chars[order]
     heads = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
@@ -43,8 +42,23 @@ def _final_groups(slots: list[int], group: list[int], place: list[int], count: l
     stop = len(slots)
     while stop:
         start = group[slots[stop - 1]]
+        if stop - start == 1:  # most groups: at most one parent, which leaves the others of its group behind
+            before = slots[start] - 1
+            while before >= 0 and group[before] >= start:
+                before = smaller[before]
+            smaller[slots[start]] = before
+            if before >= 0 and count[group[before]] > 1:
+                old, now = group[before], place[before]
+                count[old] -= 1
+                last = old + count[old]
+                other = slots[last]
+                slots[now], place[other] = other, now
+                slots[last], place[before] = before, last
+                group[before], count[last] = last, 1
+            stop = start
+            continue
         children: dict[int, int] = {}
-        for suffix in slots[start:stop] if stop - start == 1 else sorted(slots[start:stop]):
+        for suffix in sorted(slots[start:stop]):
             before = suffix - 1
             while before >= 0 and group[before] >= start:
                 before = smaller[before]
