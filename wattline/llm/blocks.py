@@ -11,7 +11,7 @@ import zstandard
 def squeeze(values: np.ndarray) -> bytes:
     """The values compressed; 4-byte numbers go plane by plane, as their high bytes are alike."""
     flat = np.ascontiguousarray(values).view(np.uint8)
-    return zstandard.compress((flat.reshape(-1, 4).T if values.itemsize == 4 else flat).tobytes(), 1)
+    return zstandard.compress((flat.reshape(-1, 4).T if values.itemsize == 4 else flat).tobytes(), 3)
 
 
 def expand(data: bytes, kind: type) -> np.ndarray:
