@@ -259,11 +259,10 @@ def day_batch_gaps(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """
     members = plants.select("plant_id", "fleet_id")
     batches_listed = plants.select(F.count_distinct("fleet_id")).scalar()
-    per_batch = (readings.select("reading_date", "plant_id").join(small_side(members), "plant_id")
-                 .groupBy("reading_date").agg(F.count_distinct("fleet_id").alias("batches_with_rows")))
-    days = readings.select("reading_date").distinct()
-    joined = days.join(per_batch, "reading_date", "left")
-    with_rows = F.coalesce(F.col("batches_with_rows"), F.lit(0).cast("bigint"))
+    # A left join keeps the days on which no stored row belongs to a listed plant.
+    joined = (readings.select("reading_date", "plant_id").join(small_side(members), "plant_id", "left")
+              .groupBy("reading_date").agg(F.count_distinct("fleet_id").alias("batches_with_rows")))
+    with_rows = F.col("batches_with_rows")
     return joined.select("reading_date", with_rows.alias("batches_with_rows"),
                          batches_listed.alias("batches_listed"),
                          (batches_listed - with_rows).alias("batches_missing"))
