@@ -34,6 +34,16 @@ def test_held_out_documents_are_judged_right(spark):
     assert kept.columns == docs.columns and kept.count() < docs.count() * 0.7
 
 
+def test_words_with_equal_counts_all_count(spark):
+    # Made-up abuse: each word stands in as many documents as the others, but not in the same ones.
+    abuse = ["grobian", "lump", "schuft", "schufte"]
+    texts = [f"word{k % 7} {abuse[k % 4]} end" if k < 40 else f"word{k % 7} end" for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k < 40)) for k in range(200)], "doc_id long, toxic int")
+    chain = toxicity_chain(docs_of(spark, texts), labels)
+    found = score_documents(docs_of(spark, abuse), chain).collect()
+    assert {r.text for r in found if r.p_toxic >= 0.5} == set(abuse)
+
+
 def test_chain_feeds_earlier_categories_to_later_models():
     rng = np.random.default_rng(3)
     rows = (rng.random((900, 4)) < 0.4).astype(float)

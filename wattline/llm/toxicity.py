@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.texts import BY_MARKS, documents, saved, word_blocks
@@ -128,14 +128,29 @@ def category_labels(docs: DataFrame, labels: DataFrame, terms: dict[str, list[st
     return rows.select("doc_id", "text", *[c.alias(n) for n, c in tags.items()], F.col("toxic").cast("int").alias("toxic"))
 
 
+def distinct_forms(forms: str) -> Column:
+    """The features to keep of some that stand in the same documents: one for each word.
+
+    A word's own full beginning stands for it, as inflected forms have it too.
+    Shorter beginnings of a kept word add nothing.
+    """
+    def kept(form: Column) -> Column:
+        stem = F.rtrim(form, F.lit("-"))
+        longer = F.exists(forms, lambda other: (F.length(other) > F.length(form)) & other.startswith(stem))
+        return F.when(form.endswith("-"), F.array_contains(forms, stem) | ~longer).otherwise(
+            ~F.array_contains(forms, F.concat(form, F.lit("-"))))
+
+    return F.filter(forms, kept)
+
+
 def choose_features(labelled: DataFrame, categories: list[str], most: int = FEATURES) -> list[str]:
     """Features that tell any category best from the rest, by the chi-square of their document counts."""
-    columns = ["n", *categories]
+    columns = ["n", *categories, "places"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            marks = np.array([np.ones(batch.num_rows), *(batch[c].to_numpy(zero_copy_only=False) for c in categories)], np.int64).T
+            marks = np.array([np.ones(batch.num_rows), *(batch[c].to_numpy(zero_copy_only=False) for c in columns[1:])], np.int64).T
             for text, mark in zip(batch["data"].to_pylist(), marks):
                 words = {w for block in word_blocks(text, BY_MARKS) for w in set(block)}
                 for feature in {f for w in words for f in word_features(w)}:
@@ -143,7 +158,9 @@ def choose_features(labelled: DataFrame, categories: list[str], most: int = FEAT
         table = np.array(list(counts.values()), np.int64).reshape(-1, len(columns))
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *map(pa.array, table.T)], ["feature", *columns])
 
-    plain = labelled.select(*categories, F.col("text").cast("binary").alias("data"))
+    # Features with the same sum of these row hashes stand in the same documents.
+    place = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 40) - 1))
+    plain = labelled.select(*categories, place.alias("places"), F.col("text").cast("binary").alias("data"))
     found = plain.mapInArrow(count, "feature string, " + ", ".join(f"`{c}` long" for c in columns))
     total = labelled.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
 
@@ -154,10 +171,13 @@ def choose_features(labelled: DataFrame, categories: list[str], most: int = FEAT
         return F.coalesce(F.try_divide(apart * apart * size, spread), F.lit(0.0))
 
     sums = found.groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]).filter("n >= 3")
-    # Features with the same counts nearly always stand in the same documents; the most specific is enough.
-    alone = sums.groupBy(*columns).agg(F.max(F.struct(F.length("feature"), "feature"))["feature"].alias("feature"))
     strength = F.greatest(*map(chi_square, categories), F.lit(0.0))
-    best = alone.filter(strength >= SIGNIFICANT).orderBy(strength.desc(), "feature").limit(most)
+    strong = sums.withColumn("strength", strength).filter(F.col("strength") >= SIGNIFICANT)
+    alike = strong.groupBy("strength", *columns, F.substring("feature", 1, 3)).agg(F.collect_list("feature").alias("forms"))
+    forms = alike.select("strength", *columns, F.explode(distinct_forms("forms")).alias("feature"))
+    # If there are too many, those come first that no other feature of the same documents can stand for.
+    same = Window.partitionBy(*columns).orderBy(F.length("feature").desc(), "feature")
+    best = forms.withColumn("turn", F.row_number().over(same)).orderBy("turn", F.desc("strength"), "feature").limit(most)
     return [r.feature for r in best.select("feature").collect()]
 
 
