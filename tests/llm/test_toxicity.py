@@ -29,7 +29,7 @@ def test_held_out_documents_are_judged_right(spark):
     wrong = [r for r in rows if (r.p_toxic >= 0.5) != (r.doc_id % 3 == 0)]
     assert len(wrong) <= 3
     insulted = [r for r in rows if "Idiot" in r.text]
-    assert sum(r.p_insult > 0.5 for r in insulted) >= 0.9 * len(insulted)
+    assert sum(max(r.p_kind_1, r.p_kind_2) > 0.5 for r in insulted) >= 0.9 * len(insulted)
     kept = drop_toxic(docs, chain)
     assert kept.columns == docs.columns and kept.count() < docs.count() * 0.7
 
@@ -44,6 +44,17 @@ def test_words_with_equal_counts_all_count(spark):
     assert {r.text for r in found if r.p_toxic >= 0.5} == set(abuse)
 
 
+def test_kinds_of_abuse_come_from_the_labels(spark):
+    # Made-up abuse in an invented language: two sets of words that never meet.
+    sets = [["blarg", "snorv", "quimp"], ["zottel", "fratz", "knurps"]]
+    rng = random.Random(5)
+    texts = [" ".join([f"word{rng.randrange(50)}", *(rng.sample(sets[k % 2], 2) if k < 120 else []), "end"]) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k < 120)) for k in range(400)], "doc_id long, toxic int")
+    found = score_documents(docs_of(spark, texts), toxicity_chain(docs_of(spark, texts), labels)).collect()
+    kinds = {(r.doc_id % 2 if r.doc_id < 120 else None, r.p_kind_1 > 0.5, r.p_kind_2 > 0.5) for r in found}
+    assert kinds in ({(0, True, False), (1, False, True), (None, False, False)}, {(1, True, False), (0, False, True), (None, False, False)})
+
+
 def test_chain_feeds_earlier_categories_to_later_models():
     rng = np.random.default_rng(3)
     rows = (rng.random((900, 4)) < 0.4).astype(float)

@@ -1,8 +1,10 @@
 """Toxic documents, found by a chain of linear classifiers.
 
 Each toxicity category has its own logistic model over the words of a document
-and their beginnings.  Categories come in a fixed order, and each model also
-sees the probabilities of the categories before it.  In training, those
+and their beginnings.  The labels only say toxic or not, so the categories
+before the last are kinds of abuse found in the toxic rows: words that share
+documents form a kind.  Each model also sees the probabilities of the
+categories before it.  In training, those
 probabilities come from models that did not see the row, so later models learn
 from inputs like those they will get.
 """
@@ -19,11 +21,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.texts import BY_MARKS, documents, saved, word_blocks
 
-# The training labels only say toxic or not.  These terms name two kinds of abuse within the toxic rows.
-CATEGORY_TERMS = {
-    "insult": ["clown", "idiot", "loser", "moron", "scum"],
-    "contempt": ["disgusting", "pathetic", "stupid", "trash", "worthless"],
-}
+CATEGORIES = ["kind_1", "kind_2", "toxic"]
 SAMPLE_ROWS = 20_000
 FEATURES = 128
 FOLDS = 3
@@ -111,21 +109,37 @@ def fit_chain(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[n
     return weights
 
 
-def category_labels(docs: DataFrame, labels: DataFrame, terms: dict[str, list[str]] = CATEGORY_TERMS,
-                    sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(doc_id, text, category..., toxic) of at most `sample_rows` labelled documents, chosen by a hash of their id.
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """(doc_id, text, toxic) of at most `sample_rows` labelled documents, chosen by a hash of their id.
 
-    A toxic document belongs to a category if it has one of its terms.  Rows
-    without a label or document are left out; a document labelled both ways is toxic.
+    Rows without a label or document are left out; a document labelled both ways is toxic.
     """
-    chosen = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    text = F.coalesce("text", F.lit(""))
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    tags = {name: (F.arrays_overlap(words, F.array(*map(F.lit, some))) & (F.col("toxic") == 1)).cast("int")
-            for name, some in terms.items()}
-    rows = docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id")
-    return rows.select("doc_id", "text", *[c.alias(n) for n, c in tags.items()], F.col("toxic").cast("int").alias("toxic"))
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+
+
+def abuse_kinds(rows: np.ndarray, toxic: np.ndarray, kinds: int) -> np.ndarray:
+    """One 0/1 column per kind of abuse: the toxic rows that have one of its features.
+
+    Features more frequent in toxic rows are grouped by the toxic rows they
+    share.  Each kind starts from the feature with the most toxic rows that no
+    kind has yet; the others join the kind that they share most with, for its size.
+    """
+    abusive = toxic == 1
+    telling = rows[abusive].mean(0) > rows[~abusive].mean(0) if abusive.any() and not abusive.all() else np.zeros(rows.shape[1], bool)
+    has = rows[:, telling] * abusive[:, None]
+    found, left = np.zeros((len(rows), kinds)), list(range(has.shape[1]))
+    for kind in range(kinds):
+        new = has[:, left][~found.any(1)].sum(0)
+        if len(new) and new.max() > 0:
+            found[:, kind] = has[:, left.pop(int(new.argmax()))]
+    for feature in sorted(left, key=lambda k: (-has[:, k].sum(), k)):
+        sizes = found.sum(0)
+        shares = has[:, feature] @ found / np.maximum(sizes, 1)
+        kind = min(range(kinds), key=lambda k: (sizes[k] == 0, -shares[k], sizes[k]))
+        found[:, kind] = np.maximum(found[:, kind], has[:, feature])
+    return found
 
 
 def distinct_forms(forms: str) -> Column:
@@ -143,9 +157,9 @@ def distinct_forms(forms: str) -> Column:
     return F.filter(forms, kept)
 
 
-def choose_features(labelled: DataFrame, categories: list[str], most: int = FEATURES) -> list[str]:
-    """Features that tell any category best from the rest, by the chi-square of their document counts."""
-    columns = ["n", *categories, "places"]
+def choose_features(labelled: DataFrame, most: int = FEATURES) -> list[str]:
+    """Features that tell toxic documents best from the rest, by the chi-square of their document counts."""
+    columns = ["n", "toxic", "places"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -160,19 +174,16 @@ def choose_features(labelled: DataFrame, categories: list[str], most: int = FEAT
 
     # Features with the same sum of these row hashes stand in the same documents.
     place = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 40) - 1))
-    plain = labelled.select(*categories, place.alias("places"), F.col("text").cast("binary").alias("data"))
-    found = plain.mapInArrow(count, "feature string, " + ", ".join(f"`{c}` long" for c in columns))
-    total = labelled.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
-
-    def chi_square(category: str):
-        size, positive = total["n"], total[category] or 0
-        apart = F.col(category) * F.lit(float(size)) - F.col("n") * F.lit(float(positive))
-        spread = F.col("n") * (size - F.col("n")) * F.lit(float(positive) * (size - positive))
-        return F.coalesce(F.try_divide(apart * apart * size, spread), F.lit(0.0))
+    plain = labelled.select("toxic", place.alias("places"), F.col("text").cast("binary").alias("data"))
+    found = plain.mapInArrow(count, "feature string, " + ", ".join(f"{c} long" for c in columns))
+    total = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
+    size, positive = total["n"], total["toxic"] or 0
+    apart = F.col("toxic") * F.lit(float(size)) - F.col("n") * F.lit(float(positive))
+    spread = F.col("n") * (size - F.col("n")) * F.lit(float(positive) * (size - positive))
+    chi_square = F.coalesce(F.try_divide(apart * apart * size, spread), F.lit(0.0))
 
     sums = found.groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]).filter("n >= 3")
-    strength = F.greatest(*map(chi_square, categories), F.lit(0.0))
-    strong = sums.withColumn("strength", strength).filter(F.col("strength") >= SIGNIFICANT)
+    strong = sums.withColumn("strength", chi_square).filter(F.col("strength") >= SIGNIFICANT)
     alike = strong.groupBy("strength", *columns, F.substring("feature", 1, 3)).agg(F.collect_list("feature").alias("forms"))
     forms = alike.select("strength", *columns, F.explode(distinct_forms("forms")).alias("feature"))
     # If there are too many, those come first that no other feature of the same documents can stand for.
@@ -181,13 +192,13 @@ def choose_features(labelled: DataFrame, categories: list[str], most: int = FEAT
     return [r.feature for r in best.select("feature").collect()]
 
 
-def train_chain(labelled: DataFrame, categories: list[str], features: int = FEATURES, folds: int = FOLDS) -> Chain:
-    """A chain for labelled rows (doc_id, text, category...), which must be few enough for the driver.
+def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, features: int = FEATURES, folds: int = FOLDS) -> Chain:
+    """A chain for labelled rows (doc_id, text, toxic), which must be few enough for the driver.
 
     Without rows, every probability is near zero.
     """
     labelled = saved(labelled)
-    chosen = choose_features(labelled, categories, features)
+    chosen = choose_features(labelled, features)
 
     def spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spotter = FeatureSpotter(chosen)
@@ -195,15 +206,15 @@ def train_chain(labelled: DataFrame, categories: list[str], features: int = FEAT
             rows = pa.array([spotter.row(t) for t in batch["data"].to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rows], [*batch.schema.names[:-1], "found"])
 
-    kinds = ", ".join(f"`{c}` int" for c in categories)
-    plain = labelled.select("doc_id", *categories, F.col("text").cast("binary").alias("data"))
-    table = plain.mapInArrow(spot, f"doc_id long, {kinds}, found array<int>").orderBy("doc_id").toArrow()
+    plain = labelled.select("doc_id", "toxic", F.col("text").cast("binary").alias("data"))
+    table = plain.mapInArrow(spot, "doc_id long, toxic int, found array<int>").orderBy("doc_id").toArrow()
     rows = np.zeros((table.num_rows, len(chosen)))
     for k, found in enumerate(table["found"].to_pylist()):
         rows[k, found] = 1
     if not len(rows):
         return Chain(categories, chosen, [np.append(-30.0, np.zeros(len(chosen) + k)) for k in range(len(categories))])
-    labels = np.array([table[c].to_numpy() for c in categories], float).T
+    toxic = table["toxic"].to_numpy().astype(float)
+    labels = np.column_stack([abuse_kinds(rows, toxic, len(categories) - 1), toxic])
     return Chain(categories, chosen, fit_chain(rows, labels, np.arange(len(rows)) % folds))
 
 
@@ -227,8 +238,8 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> Chain:
-    """A chain over the named kinds of abuse, then toxicity as such."""
-    return train_chain(category_labels(docs, labels), [*CATEGORY_TERMS, "toxic"])
+    """A chain over the kinds of abuse in the labelled documents, then toxicity as such."""
+    return train_chain(labelled_documents(docs, labels))
 
 
 def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
