@@ -26,8 +26,12 @@ SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 PHONE = re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 SECRET = re.compile(r"(?<!\w)(?:AKIA[A-Z0-9]{16}|[0-9a-f]{32,64})(?!\w)")
-PERSON = re.compile(r"(?<!\w)(Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Mme|Madame|Señor|Señora|Sr|Sra|Г-н|Г-жа)(\.? )"
-                    r"([^\W\d_]+(?:-[^\W\d_]+)*(?: [^\W\d_]+(?:-[^\W\d_]+)*)?)")
+TITLE = re.compile(r"(?<!\w)(Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Mme|Madame|Señor|Señora|Sr|Sra|Г-н|Г-жа)\.? (?:(?:Dr|Prof)\.? )*(?=[^\W\d_])")
+WORD = re.compile(r"[^\W\d_]+")
+JOINT = re.compile(r"[-'’]| +")  # between the words of a name
+AFTER_INITIAL = re.compile(r"\. *(?=[^\W\d_])|[-'’]| +")
+PARTICLES = {"von", "van", "vom", "zu", "zur", "der", "den", "dem", "de", "del", "della", "di", "da", "do", "dos", "du", "la", "le",
+             "ten", "ter", "bin", "ibn", "al", "el", "y"}
 
 # Earlier kinds win where mentions overlap. The character is one that every mention of the kind has.
 PATTERNS = [("email", EMAIL, "@"), ("secret", SECRET, None), ("account", ACCOUNT, None), ("card", CARD, None),
@@ -49,34 +53,56 @@ def script_of(word: str) -> str:
     return "cyrillic" if re.search("[Ѐ-ӿ]", word) else "greek" if re.search("[Ͱ-Ͽ]", word) else "latin"
 
 
+def titled_names(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """(kind, entity, start, stop) of initials and capitalised words after a title; the last name is the surname."""
+    for title in TITLE.finditer(text):
+        names: list[list[re.Match]] = [[]]
+        word = WORD.match(text, title.end())
+        while word and (word[0][0].isupper() or word[0] in PARTICLES):
+            if word[0][0].isupper():
+                names[-1].append(word)
+            joint = (AFTER_INITIAL if len(word[0]) == 1 else JOINT).match(text, word.end())
+            if joint and joint[0] not in "-'’" and names[-1]:
+                names.append([])
+            word = joint and WORD.match(text, joint.end())
+        names = [name for name in names if name]
+        for k, name in enumerate(names):
+            kind = "surname" if k == len(names) - 1 else "given-m" if title[1] in MALE else "given-f"
+            yield from ((kind, part[0].lower(), part.start(), part.end()) for part in name)
+
+
 def find_mentions(text: str) -> list[tuple[str, str, int, int]]:
     """(kind, entity, start, stop) without overlaps, in order.
 
     Mentions of an entity may differ in case, spaces and punctuation.  People
     are found by their titles; each word of a name is an entity of its own, so
-    a surname alone gets the surrogate that it has in the full name.
+    a surname alone gets the surrogate that it has in the full name.  Names
+    found so are replaced wherever the text has them capitalised.
     """
     found: list[tuple[str, str, int, int]] = []
     has_digit = any(map(text.__contains__, "0123456789"))
-    taken = bytearray(len(text)) if has_digit or "@" in text else b""
+    taken = bytearray(len(text))
+
+    def take(kind: str, entity: str, start: int, stop: int) -> None:
+        if not any(taken[start:stop]):
+            taken[start:stop] = b"\1" * (stop - start)
+            found.append((kind, entity, start, stop))
+
     for kind, pattern, mark in PATTERNS:
         if mark not in (None, "@") and not has_digit or mark is None and not has_digit or mark and mark not in text:
             continue
         for m in pattern.finditer(text):
-            if not any(taken[m.start():m.end()]):
-                taken[m.start():m.end()] = b"\1" * (m.end() - m.start())
-                plain = m[0].lower() if kind == "email" else m[0] if kind == "address" else re.sub(r"[\W_]", "", m[0])
-                found.append((kind, plain[-10:] if kind == "phone" else plain, m.start(), m.end()))
-    for m in PERSON.finditer(text):
-        gender, start = "m" if m[1] in MALE else "f", m.start(3)
-        words = m[3].split(" ")
-        for k, word in enumerate(words):
-            if word[0].isupper():
-                kind = f"given-{gender}" if k == 0 and len(words) > 1 and words[1][0].isupper() else "surname"
-                found.append((kind, word.lower(), start, start + len(word)))
-            elif k == 0:
-                break
-            start += len(word) + 1
+            plain = m[0].lower() if kind == "email" else m[0] if kind == "address" else re.sub(r"[\W_]", "", m[0])
+            take(kind, plain[-10:] if kind == "phone" else plain, m.start(), m.end())
+    known: dict[str, str] = {}
+    for kind, entity, start, stop in list(titled_names(text)):
+        take(kind, entity, start, stop)
+        if len(entity) > 1 and known.get(entity) != "surname":
+            known[entity] = kind
+    if known:
+        for m in WORD.finditer(text):
+            if m[0][0].isupper() and (kind := known.get(m[0].lower())):
+                take(kind, m[0].lower(), m.start(), m.end())
     return sorted(found, key=lambda mention: mention[2])
 
 
@@ -123,7 +149,9 @@ def in_format(kind: str, mention: str, plain: str) -> str:
     if kind in ("email", "address"):
         return plain.upper() if mention.isupper() and kind == "email" else plain
     if kind.startswith("given") or kind == "surname":
-        return plain.upper() if mention.isupper() and len(mention) > 1 else plain[0].upper() + plain[1:]
+        if len(mention) == 1:  # an initial stays one
+            return plain[0].upper()
+        return plain.upper() if mention.isupper() else plain[0].upper() + plain[1:]
     spare = sum(c.isalnum() for c in mention) - len(plain)
     chars = iter(plain)
     out = []
