@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from made_docs import docs_of
 
-from wattline.llm.repeated_passages import repeated_passages
+from wattline.llm.blocks import expand, squeeze
+from wattline.llm.repeated_passages import _ask, _shared_anchors, repeated_passages
 from wattline.llm.suffix_array import suffix_array
 
 
@@ -29,8 +33,8 @@ def by_hand(texts):
     return [(i, t, {p for k in range(len(t) - 49) if first[t[k:k + 50]] < i for p in range(k, k + 50)}) for i, t in data]
 
 
-@pytest.mark.parametrize("block_bytes", [500, 1 << 23])
-def test_spans_equal_a_search_of_all_strings(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, frequent", [(500, 5_000), (1 << 23, 5_000), (500, 3), (1 << 23, 3), (500, 1)])
+def test_spans_equal_a_search_of_all_strings(spark, block_bytes, frequent):
     rng = random.Random(9)
     def prose(n):
         return "".join(rng.choice("abcdé ") for _ in range(n))
@@ -40,7 +44,7 @@ def test_spans_equal_a_search_of_all_strings(spark, block_bytes):
         texts.append((k, "".join(rng.choice(passages)[rng.randint(0, 9):] if rng.random() < 0.5 else prose(rng.randint(0, 80))
                                  for _ in range(rng.randint(0, 6)))))
     texts += [(70, texts[20][1]), (69, texts[21][1]), (69, texts[21][1])]
-    rows = repeated_passages(docs_of(spark, texts, spans="1", block="2"), block_bytes).collect()
+    rows = repeated_passages(docs_of(spark, texts, spans="1", block="2"), block_bytes, frequent).collect()
     found = sorted((r.doc_id, r.n_bytes, r.kept_sha256, [tuple(s) for s in r.spans]) for r in rows)
     want = []
     for doc_id, text, gone in by_hand(texts):
@@ -50,5 +54,24 @@ def test_spans_equal_a_search_of_all_strings(spark, block_bytes):
     assert found == sorted(want)
 
 
+def test_surroundings_of_a_frequent_anchor_are_spread():
+    line = "This made-up licence line stands in every document of the test."
+    texts = [f"{k:032x}"[::-1] + line for k in range(200)]
+    parts, rows = 16, []
+    for block in range(4):
+        own = texts[block::4]
+        row = {"doc_id": list(range(block, 200, 4)), "sizes": [len(t) for t in own], "block": block,
+               "text": squeeze(np.frombuffer("".join(own).encode(), np.uint8))}
+        rows.append(row)
+    first = pa.Table.from_pylist([r for row in rows for r in _ask(row, parts, None)])
+    answers = [_shared_anchors(first.filter(pc.equal(first["part"], k)), 100).to_pylist() for k in set(first["part"].to_pylist())]
+    loads = Counter()
+    for row in rows:
+        mine = [a | {"step": 1} for part in answers for a in part if a["block"] == row["block"]]
+        for request in _ask(row, parts, mine):
+            loads[request["part"]] += len(expand(request["lengths"], np.int32))
+    assert len(loads) == parts and max(loads.values()) < 2 * sum(loads.values()) / parts
+
+
 def test_empty_table(spark):
     assert repeated_passages(docs_of(spark, ["x"]).limit(0)).count() == 0

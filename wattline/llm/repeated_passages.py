@@ -8,6 +8,10 @@ partition that owns the anchor.  There the different surroundings of an anchor
 are joined and sorted as suffixes; equal strings stand side by side.  Equal
 strings also agree in the anchor and half of the other bytes on one side of it,
 so a surrounding that agrees with no other there is left out of the sort.
+
+A very frequent anchor can have a new surrounding in each document.  Its strings
+are compared one by one instead, each in the partition that its own hash names,
+so that no partition has to hold all surroundings of an anchor.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +35,12 @@ ANCHOR = 20
 BESIDE = (SPAN - ANCHOR + 1) // 2  # every string has so many bytes left or right of its anchor
 BLOCK_BYTES = 8 << 20
 SORTED_BYTES = 1 << 15  # sorted at a time; many small texts in cache sort faster than one long text
+FREQUENT = 5_000  # places of an anchor, from which on its strings are compared one by one
 STEP = 1 << 15  # positions hashed at a time, so that the numbers stay in the processor's cache
 NO_ID = np.iinfo(np.int64).min
 
 BLOCK = "doc_id array<long>, sizes array<long>, text binary"
-REQUEST = "part int, block long, anchors binary, several binary, lengths binary, texts binary, places binary, owners binary"
+REQUEST = "part int, block long, anchors binary, several binary, counts binary, lengths binary, texts binary, places binary, owners binary"
 ANSWER = "part int, block long, found binary"
 SPANS = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept_sha256 string"
 
@@ -115,21 +121,21 @@ class Runs:
         self.place = at[heads] - self.start
         self.owner = self.ids[np.repeat(np.arange(len(self.sizes)), self.sizes)[self.start]]
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct anchors and whether several documents of the block have them."""
-        found, which = np.unique(self.anchor, return_inverse=True)
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct anchors, whether several documents of the block have them, and in how many places."""
+        found, which, counts = np.unique(self.anchor, return_inverse=True, return_counts=True)
         low, high = np.full(len(found), np.iinfo(np.int64).max), np.full(len(found), NO_ID)
         np.minimum.at(low, which, self.owner)
         np.maximum.at(high, which, self.owner)
-        return found, low < high
+        return found, low < high, counts.astype(np.int32)
 
-    def contexts(self, answers: list[dict], parts: int) -> tuple[dict[tuple[int, bytes, int], int], list[tuple]]:
-        """Distinct surroundings of shared anchors with their smallest doc_id, and every place that has them."""
-        found, _ = self.anchors()
-        shared = np.zeros(len(found), bool)
+    def contexts(self, answers: list[dict], parts: int) -> tuple[dict[tuple[int, bytes, int], int], list[tuple], set[int]]:
+        """Distinct surroundings of shared anchors with their smallest doc_id, every place that has them, and the frequent anchors."""
+        found, _, _ = self.anchors()
+        shared = np.zeros(len(found), np.uint8)
         by_part = {a["part"]: a["found"] for a in answers if a["step"] == 1}
         for k, own in slices(owner(found, parts), parts):
-            shared[own] = expand(by_part[k], np.bool_)
+            shared[own] = expand(by_part[k], np.uint8)
         runs = np.flatnonzero(shared[np.searchsorted(found, self.anchor)])
         text, least, places = self.text.tobytes(), {}, []
         for anchor, start, stop, place, doc in zip(*(x[runs].tolist() for x in (
@@ -137,33 +143,53 @@ class Runs:
             context = anchor, text[start:stop], place
             least[context] = min(least.get(context, doc), doc)
             places.append((context, start, doc))
-        return least, places
+        return least, places, set(found[shared == 2].tolist())
+
+
+def single_strings(context: tuple[int, bytes, int]) -> Iterator[tuple[int, bytes, int]]:
+    """Each string of a surrounding as a surrounding of its own, under its own hash."""
+    _, text, place = context
+    for start in range(len(text) - SPAN + 1):
+        string = text[start:start + SPAN]
+        yield xxhash.xxh64_intdigest(string), string, place - start
+
+
+def compared(least: dict[tuple[int, bytes, int], int], frequent: set[int]) -> dict[tuple[int, bytes, int], int]:
+    """What other blocks must be asked about, with its smallest doc_id here."""
+    asked: dict[tuple[int, bytes, int], int] = {}
+    for context, doc in least.items():
+        for part in single_strings(context) if context[0] in frequent else [context]:
+            asked[part] = min(asked.get(part, doc), doc)
+    return asked
 
 
 def _ask(row: dict, parts: int, answers: list[dict] | None) -> Iterator[dict]:
     runs, none = Runs(row), squeeze(np.zeros(0, np.uint8))
     if answers is None:
-        anchors, several = runs.anchors()
+        anchors, several, counts = runs.anchors()
         for k, own in slices(owner(anchors, parts), parts):
-            yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": squeeze(several[own]),
+            yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": squeeze(several[own]), "counts": squeeze(counts[own]),
                    "lengths": none, "texts": none, "places": none, "owners": none}
         return
-    least, _ = runs.contexts(answers, parts)
-    contexts, docs = list(least), np.array(list(least.values()), np.int64)
+    least, _, frequent = runs.contexts(answers, parts)
+    asked = compared(least, frequent)
+    contexts, docs = list(asked), np.array(list(asked.values()), np.int64)
     anchors = np.array([a for a, _, _ in contexts], np.uint64)
     for k, own in slices(owner(anchors, parts), parts):
         texts = [contexts[i][1] for i in own.tolist()]
-        yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": none, "owners": squeeze(docs[own]),
+        yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": none, "counts": none, "owners": squeeze(docs[own]),
                "places": squeeze(np.array([contexts[i][2] for i in own.tolist()], np.uint8)),
                "lengths": squeeze(np.array([len(t) for t in texts], np.int32)), "texts": squeeze(np.frombuffer(b"".join(texts), np.uint8))}
 
 
-def _shared_anchors(requests: pa.Table) -> pa.Table:
-    """Tells each block which of its anchors other documents have too."""
+def _shared_anchors(requests: pa.Table, frequent: int) -> pa.Table:
+    """Tells each block which of its anchors other documents have too (1), and which of these are frequent (2)."""
     anchors = [expand(x, np.uint64) for x in requests["anchors"].to_pylist()]
     several = np.concatenate([expand(x, np.bool_) for x in requests["several"].to_pylist()])
     _, which, blocks = np.unique(np.concatenate(anchors), return_inverse=True, return_counts=True)
-    shared = (blocks + np.bincount(which, several) > 1)[which]
+    counts = np.concatenate([expand(x, np.int32) for x in requests["counts"].to_pylist()])
+    common = blocks + np.bincount(which, several) > 1
+    shared = (common * (1 + (np.bincount(which, counts) >= frequent))).astype(np.uint8)[which]
     return _answers(requests, np.split(shared, np.cumsum([len(a) for a in anchors])[:-1]))
 
 
@@ -252,8 +278,9 @@ def _sorted_groups(waiting: list[tuple[int, tuple[bytes, int], int]]) -> Iterato
 def _spans(row: dict, parts: int) -> Iterator[dict]:
     """What each document of a block repeats, from the answers of all partitions."""
     runs = Runs(row)
-    least, places = runs.contexts(row["answers"], parts)
-    contexts, by_part = list(least), {a["part"]: a["found"] for a in row["answers"] if a["step"] == 2}
+    least, places, frequent = runs.contexts(row["answers"], parts)
+    asked = compared(least, frequent)
+    contexts, by_part = list(asked), {a["part"]: a["found"] for a in row["answers"] if a["step"] == 2}
     repeated = {}
     for k, own in slices(owner(np.array([a for a, _, _ in contexts], np.uint64), parts), parts):
         found, at = expand(by_part[k], np.bool_), 0
@@ -261,6 +288,9 @@ def _spans(row: dict, parts: int) -> Iterator[dict]:
             size = len(contexts[i][1]) - SPAN + 1
             repeated[contexts[i]] = found[at:at + size]
             at += size
+    for context, doc in least.items():
+        if context[0] in frequent:
+            repeated[context] = np.array([asked[s] < doc or repeated[s][0] for s in single_strings(context)], bool)
     starts = np.zeros(len(runs.text) + 1, bool)
     for context, start, doc in places:
         starts[start:start + len(context[1]) - SPAN + 1] = True if least[context] < doc else repeated[context]
@@ -275,7 +305,7 @@ def _spans(row: dict, parts: int) -> Iterator[dict]:
         at += size
 
 
-def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, n_bytes, spans, kept_sha256): the byte ranges that each document repeats from earlier ones.
 
     A null text is empty.  A null doc_id counts as the smallest.  Rows with the
@@ -286,7 +316,7 @@ def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema({"part": pa.int32(), "block": pa.int64()} | {k: pa.binary() for k in (
-            "anchors", "several", "lengths", "texts", "places", "owners")})
+            "anchors", "several", "counts", "lengths", "texts", "places", "owners")})
         for batch in batches:
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(_ask(row, parts, row.get("answers"))), kinds)
@@ -298,11 +328,14 @@ def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(_spans(row, parts)), kinds)
 
+    def shared_anchors(requests: pa.Table) -> pa.Table:
+        return _shared_anchors(requests, frequent)
+
     def with_answers(answers: DataFrame) -> DataFrame:
         mine = answers.groupBy("block").agg(F.collect_list(F.struct("step", "part", "found")).alias("answers"))
         return blocks.join(mine, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
 
-    shared = saved(blocks.mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(_shared_anchors, ANSWER)).withColumn("step", F.lit(1))
+    shared = saved(blocks.mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(shared_anchors, ANSWER)).withColumn("step", F.lit(1))
     earlier = saved(with_answers(shared).mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(_earlier_strings, ANSWER))
     return with_answers(shared.unionByName(earlier.withColumn("step", F.lit(2)))).mapInArrow(spans, SPANS)
 
