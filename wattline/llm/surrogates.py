@@ -26,6 +26,7 @@ SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 PHONE = re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 SECRET = re.compile(r"(?<!\w)(?:AKIA[A-Z0-9]{16}|[0-9a-f]{32,64})(?!\w)")
+DIGIT = re.compile(r"\d")
 TITLE = re.compile(r"(?<!\w)(Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Mme|Madame|Señor|Señora|Sr|Sra|Г-н|Г-жа)\.? (?:(?:Dr|Prof)\.? )*(?=[^\W\d_])")
 WORD = re.compile(r"[^\W\d_]+")
 JOINT = re.compile(r"[-'’]| +")  # between the words of a name
@@ -34,6 +35,7 @@ PARTICLES = {"von", "van", "vom", "zu", "zur", "der", "den", "dem", "de", "del",
              "ten", "ter", "bin", "ibn", "al", "el", "y"}
 
 # Earlier kinds win where mentions overlap. The character is one that every mention of the kind has.
+# All kinds but emails and secrets have a digit, of any script.
 PATTERNS = [("email", EMAIL, "@"), ("secret", SECRET, None), ("account", ACCOUNT, None), ("card", CARD, None),
             ("address", ADDRESS, "."), ("social", SOCIAL, "-"), ("phone", PHONE, None)]
 MALE = {"Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Г-н"}
@@ -80,7 +82,7 @@ def find_mentions(text: str) -> list[tuple[str, str, int, int]]:
     found so are replaced wherever the text has them capitalised.
     """
     found: list[tuple[str, str, int, int]] = []
-    has_digit = any(map(text.__contains__, "0123456789"))
+    has_digit = any(map(text.__contains__, "0123456789")) or not text.isascii() and DIGIT.search(text) is not None
     taken = bytearray(len(text))
 
     def take(kind: str, entity: str, start: int, stop: int) -> None:
@@ -89,10 +91,11 @@ def find_mentions(text: str) -> list[tuple[str, str, int, int]]:
             found.append((kind, entity, start, stop))
 
     for kind, pattern, mark in PATTERNS:
-        if mark not in (None, "@") and not has_digit or mark is None and not has_digit or mark and mark not in text:
+        if kind not in ("email", "secret") and not has_digit or mark and mark not in text:
             continue
         for m in pattern.finditer(text):
             plain = m[0].lower() if kind == "email" else m[0] if kind == "address" else re.sub(r"[\W_]", "", m[0])
+            plain = plain if plain.isascii() else DIGIT.sub(lambda digit: str(int(digit[0])), plain)
             take(kind, plain[-10:] if kind == "phone" else plain, m.start(), m.end())
     known: dict[str, str] = {}
     for kind, entity, start, stop in list(titled_names(text)):
@@ -145,7 +148,11 @@ def luhn(digits: str) -> int:
 
 
 def in_format(kind: str, mention: str, plain: str) -> str:
-    """The plain surrogate with the case, spaces and punctuation of the mention."""
+    """The plain surrogate with the case, spaces, punctuation and kind of digits of the mention."""
+    digit = None if mention.isascii() else DIGIT.search(mention)
+    if digit and not digit[0].isascii():
+        zero = ord(digit[0]) - int(digit[0])
+        return re.sub("[0-9]", lambda d: chr(zero + int(d[0])), in_format(kind, DIGIT.sub("0", mention), plain))
     if kind in ("email", "address"):
         return plain.upper() if mention.isupper() and kind == "email" else plain
     if kind.startswith("given") or kind == "surname":
