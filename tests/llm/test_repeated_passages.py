@@ -73,5 +73,12 @@ def test_surroundings_of_a_frequent_anchor_are_spread():
     assert len(loads) == parts and max(loads.values()) < 2 * sum(loads.values()) / parts
 
 
+def test_anchors_are_dealt_evenly():
+    text = np.random.default_rng(4).integers(97, 123, 100_000).astype(np.uint8)
+    row = {"doc_id": [1], "sizes": [len(text)], "block": 0, "text": squeeze(text)}
+    loads = [len(expand(r["anchors"], np.uint64)) for r in _ask(row, 16, None)]
+    assert len(loads) == 16 and max(loads) < 1.5 * sum(loads) / 16
+
+
 def test_empty_table(spark):
     assert repeated_passages(docs_of(spark, ["x"]).limit(0)).count() == 0

@@ -84,6 +84,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def anchor_owner(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each anchor; as the smallest of many hashes they are all low, so they are mixed anew."""
+    return owner(_mixed(anchors), parts)
+
+
 def string_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of the string from each position: its place in the text and its hash.
 
@@ -134,7 +139,7 @@ class Runs:
         found, _, _ = self.anchors()
         shared = np.zeros(len(found), np.uint8)
         by_part = {a["part"]: a["found"] for a in answers if a["step"] == 1}
-        for k, own in slices(owner(found, parts), parts):
+        for k, own in slices(anchor_owner(found, parts), parts):
             shared[own] = expand(by_part[k], np.uint8)
         runs = np.flatnonzero(shared[np.searchsorted(found, self.anchor)])
         text, least, places = self.text.tobytes(), {}, []
@@ -167,7 +172,7 @@ def _ask(row: dict, parts: int, answers: list[dict] | None) -> Iterator[dict]:
     runs, none = Runs(row), squeeze(np.zeros(0, np.uint8))
     if answers is None:
         anchors, several, counts = runs.anchors()
-        for k, own in slices(owner(anchors, parts), parts):
+        for k, own in slices(anchor_owner(anchors, parts), parts):
             yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": squeeze(several[own]), "counts": squeeze(counts[own]),
                    "lengths": none, "texts": none, "places": none, "owners": none}
         return
@@ -175,7 +180,7 @@ def _ask(row: dict, parts: int, answers: list[dict] | None) -> Iterator[dict]:
     asked = compared(least, frequent)
     contexts, docs = list(asked), np.array(list(asked.values()), np.int64)
     anchors = np.array([a for a, _, _ in contexts], np.uint64)
-    for k, own in slices(owner(anchors, parts), parts):
+    for k, own in slices(anchor_owner(anchors, parts), parts):
         texts = [contexts[i][1] for i in own.tolist()]
         yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": none, "counts": none, "owners": squeeze(docs[own]),
                "places": squeeze(np.array([contexts[i][2] for i in own.tolist()], np.uint8)),
@@ -282,7 +287,7 @@ def _spans(row: dict, parts: int) -> Iterator[dict]:
     asked = compared(least, frequent)
     contexts, by_part = list(asked), {a["part"]: a["found"] for a in row["answers"] if a["step"] == 2}
     repeated = {}
-    for k, own in slices(owner(np.array([a for a, _, _ in contexts], np.uint64), parts), parts):
+    for k, own in slices(anchor_owner(np.array([a for a, _, _ in contexts], np.uint64), parts), parts):
         found, at = expand(by_part[k], np.bool_), 0
         for i in own.tolist():
             size = len(contexts[i][1]) - SPAN + 1
