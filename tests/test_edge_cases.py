@@ -1,5 +1,7 @@
 """Hand-worked cases for rounding, parsing, cut-offs, grading and ordering."""
 
+import os
+
 from pyspark.sql import functions as F
 from rows import D, day, feed, plants, published, readings, responses
 
@@ -242,7 +244,8 @@ def test_nested_figures_flatten(spark):
 
 
 def test_readings_csv_round_trip_accepts_both_day_spellings(spark, scratch):
-    from wattline.sources.store import read_readings_csv, write_readings
+    from wattline.sources.csv_history import read_readings_csv
+    from wattline.sources.store import write_readings
 
     r = readings(spark, [("2021-01-01", "00:00", 1, "1.5"), ("2021-01-02", None, 2, None)])
     write_readings(r, f"{scratch}/csv", "csv")
@@ -251,7 +254,42 @@ def test_readings_csv_round_trip_accepts_both_day_spellings(spark, scratch):
     # An older file: its own header names, and a full local timestamp in place of the day.
     with open(f"{scratch}/old.csv", "w") as out:
         out.write("date,hour,pp_id,production_mwh\n2021-01-03T00:00:00+03:00,01:00,5,2.25\n"
-                  "2021-01-03,02:00,5,x\n")
+                  "2021-01-03,02:00,5,x\n2021-01-03,03:00,5,\n")
     old = read_readings_csv(spark, f"{scratch}/old.csv").collect()
     assert [(x.reading_date, x.hour, x.plant_id, x.mwh) for x in old] == [
-        (day("2021-01-03"), "01:00", 5, D("2.250")), (day("2021-01-03"), "02:00", 5, None)]
+        (day("2021-01-03"), "01:00", 5, D("2.250")), (day("2021-01-03"), "03:00", 5, None)]
+
+
+def test_csv_files_with_different_or_broken_headers(spark, scratch):
+    from wattline.sources.csv_history import read_readings_csv
+
+    # Made-up files: two field orders, and one header without the plant.
+    os.makedirs(f"{scratch}/files")
+    for name, text in {"a": "date,hour,pp_id,production_mwh\n2021-01-03,01:00,5,2\n",
+                       "b": "production_mwh,pp_id,date,hour\n3,6.0,2021-01-04,02:00\n2021-01-04,02:00\n",
+                       "c": "date,hour,production_mwh\n2021-01-05,01:00,2\n2021-01-05,02:00,2\n"}.items():
+        with open(f"{scratch}/files/{name}.csv", "w") as out:
+            out.write(text)
+    found = read_readings_csv(spark, f"{scratch}/files", f"{scratch}/rejects").collect()
+    assert sorted((str(x.reading_date), x.hour, x.plant_id, x.mwh) for x in found) == [
+        ("2021-01-03", "01:00", 5, D(2)), ("2021-01-04", "02:00", 6, D(3))]
+    rejects = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert sorted((r.file_name[-5:], r.reason) for r in rejects) == [
+        ("b.csv", "field_count"), ("c.csv", "header_lacks_field"), ("c.csv", "header_lacks_field")]
+
+
+def test_a_year_without_known_values_is_unknown_not_zero(spark):
+    p = one_plant(spark)
+    hours = [(f"{y}-{m:02d}-01", "00:00", pid, v) for y, pid, v in ((2020, 1, "7300"), (2021, 1, None), (2021, 2, "1"), (2022, 2, "1"))
+             for m in range(1, 13)]
+    m = mart.monthly_by_plant(readings(spark, hours), p)
+    factors = capacity.capacity_factor(m, p)
+    assert {r.year: (r.gwh, r.factor) for r in factors.collect()} == {2020: (D("87.6"), 100), 2021: (None, None), 2022: (0, 0)}
+    average = capacity.average_capacity_factor(factors).first()
+    assert (average.avg_factor, average.years) == (50, 2)
+    matrix = annual.annual_matrix(annual.annual_by_plant(m))
+    row = matrix.where("plant_id = 1").first()
+    assert (row.gwh_2020, row.gwh_2021, row.gwh_2022, row.total) == (D("87.6"), None, 0, D("87.6"))
+    heat = seasonality.heat_scale(matrix, factors, seasonality.seasonality_matrix(seasonality.seasonality(m), p))
+    cell = heat.where("kind = 'annual' and plant_id = 1 and column = 2021").first()
+    assert (cell.value, cell.score) == (None, None)

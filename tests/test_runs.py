@@ -45,11 +45,21 @@ def test_upsert_is_idempotent_and_leaves_other_days(spark, small, scratch):
     backfills.upsert_batch_days(store, t.plant_units, resolved, t.feed_rows, f"{scratch}/staged1")
     once = rows_of(store.readings())
     written = sorted(os.listdir(f"{scratch}/store"))
-    untouched = [d for d in written if d.startswith("reading_date=")][:1]
-    stamp = {d: os.path.getmtime(f"{scratch}/store/{d}") for d in untouched}
-    backfills.upsert_batch_days(store, t.plant_units, resolved, t.feed_rows, f"{scratch}/staged2")
+    assert once and written
+    assert store.readings().where("reading_date < '2025-09-01'").count() == t.meter_readings.where("reading_date < '2025-09-01'").count()
+    # A second merge of one batch-day rewrites its own day and no other.
+    one = resolved.where(F.col("status") == "ok").orderBy("request_date", "fleet_id").limit(1)
+    changed = {f"reading_date={r.reading_date}" for r in backfills.kept_rows(one, t.feed_rows, t.plant_units)
+               .select("reading_date").distinct().collect()} | {f"reading_date={one.first().request_date}"}
+
+    def stamps():
+        return {d: os.path.getmtime(f"{scratch}/store/{d}") for d in os.listdir(f"{scratch}/store")
+                if d.startswith("reading_date=") and d not in changed}
+
+    before = stamps()
+    backfills.upsert_batch_days(store, t.plant_units, one, t.feed_rows, f"{scratch}/staged2")
+    assert before and stamps() == before
     assert rows_of(store.readings()) == once
-    assert len(once) > 0 and stamp
 
 
 def test_incremental_refresh_equals_rebuild_and_keeps_other_months(spark, scratch):

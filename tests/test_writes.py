@@ -1,5 +1,7 @@
 """Write-side jobs: each matches its expected SQL, and re-running changes nothing."""
 
+import re
+
 import pytest
 from compare import assert_same
 
@@ -51,7 +53,8 @@ def test_problem_days_are_the_non_ok_verdicts(spark, medium):
     for r in problems:
         assert r.detail
         if r.status == "partial_day":
-            assert "expected" in r.detail
+            # The wording is free, but it names the rows kept and the rows a whole day would have.
+            assert len(re.findall(r"[0-9]+", r.detail)) == 2
 
 
 def test_report_counts_equal_the_queries(spark, small):

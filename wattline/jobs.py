@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import (annual, attempts, capacity, catalog, cleaning, feed, mart, metadata, monthly,
-                                profiles, quality, reconcile, revisions, seasonality, service_life)
-from wattline.plans import backfill as backfills, history, incremental, reports, runs
+from wattline.operators import (annual, attempts, capacity, catalog, cleaning, feed, hours, mart, metadata, monthly,
+                                outlook, plant_matching, profiles, quality, reconcile, renumbering, revisions, run_changes,
+                                seasonality, service_life)
+from wattline.plans import backfill as backfills, history, incremental, recovery, reports, runs
 from wattline.session import scratch_path
 from wattline.sources import store as stores
 from wattline.sources.store import DayStore
@@ -30,6 +31,7 @@ SAMPLE_ROWS = 50_000
 LOW_FACTOR = 5
 SEARCH_KEYWORDS = ["Meltem"]
 SPIKE_LIMIT = 2
+OUTAGE_HOURS = 24
 MATRIX_YEARS = list(range(2019, 2026))
 
 
@@ -530,3 +532,59 @@ def backfill_refetch_partial(spark: SparkSession, folder: str) -> DataFrame:
     store = DayStore(spark, f"{root}/store", base=t.meter_readings)
     _backfill(spark, t, store, f"{root}/problem-log", refetch_partial=True)
     return store.readings()
+
+
+# The hourly history as one series, and what it says about plants and sites.
+
+def _stored_hours(t: Tables) -> DataFrame:
+    """Each plant's output per hour, written once for steps that read it several times."""
+    path = scratch_path(t.spark, "plant-hours")
+    stores.write_table(hours.clock_hours(mart.owned_readings(t.meter_readings, t.plant_units)), path)
+    return t.spark.read.parquet(path)
+
+
+def complete_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the hourly series with its gaps estimated and returns both kinds of energy per month."""
+    path = scratch_path(spark, "completed")
+    stores.write_table(hours.completed_hours(_stored_hours(Tables(spark, folder))), path)
+    return hours.completed_months(spark.read.parquet(path))
+
+
+def plant_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return hours.plant_outages(hours.clock_hours(owned_readings(spark, folder)), OUTAGE_HOURS)
+
+
+def double_reported_output(spark: SparkSession, folder: str) -> DataFrame:
+    return hours.double_reported_output(owned_readings(spark, folder), Tables(spark, folder).plant_units)
+
+
+def year_end_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outlook.year_end_outlook(t.meter_readings, _stored_mart(t), t.plant_units)
+
+
+def output_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return run_changes.output_revisions(_graded(t), t.feed_rows, t.plant_units, MAX_ATTEMPTS)
+
+
+# Ids of plants.
+
+def match_plant_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return plant_matching.match_plant_ids(t.plant_units, t.plant_catalog)
+
+
+def renumbered_plants(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    coded = renumbering.coded_readings(t.market_readings, t.plant_catalog, t.plant_units)
+    return renumbering.renumbered_plants(renumbering.gap_days(coded, t.meter_readings))
+
+
+def recover_renumbered_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes renumbered output into a fresh store over the history; returns the published figures against both."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "recovery")
+    store = DayStore(spark, f"{root}/store", base=t.meter_readings)
+    reported = reconcile.reported_latest(t.published_output)
+    return recovery.recover_renumbered_output(store, t.market_readings, t.plant_catalog, t.plant_units, reported, root)

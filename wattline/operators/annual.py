@@ -97,14 +97,19 @@ def year_span(annual: DataFrame) -> list[int]:
 
 
 def annual_matrix(annual: DataFrame, years: list[int] | None = None) -> DataFrame:
-    """Plants as rows, ``gwh_YYYY`` columns (0 for gaps) and their total."""
+    """Plants as rows, ``gwh_YYYY`` columns and their total.
+
+    A year without rows is 0; a year whose values are all null stays null and
+    adds nothing to the total.
+    """
     span = year_span(annual) if years is None else list(years)
-    cells = [F.coalesce(F.max(F.when(F.col("year") == y, F.col("gwh"))),
-                        F.lit(0).cast(GWH_TYPE)).alias(f"gwh_{y}") for y in span]
+    cells = [F.when(F.count_if(F.col("year") == y) > 0, F.max(F.when(F.col("year") == y, F.col("gwh"))))
+             .otherwise(F.lit(0).cast(GWH_TYPE)).alias(f"gwh_{y}") for y in span]
     wide = annual.groupBy("plant_id").agg(
         F.first("plant_name").alias("plant_name"), F.first("fuel_type").alias("fuel_type"),
         F.first("capacity_mw").alias("capacity_mw"), *cells)
-    total = sum((F.col(f"gwh_{y}").cast(TOTAL_GWH_TYPE) for y in span), F.lit(0).cast(TOTAL_GWH_TYPE))
+    total = sum((F.coalesce(F.col(f"gwh_{y}"), F.lit(0)).cast(TOTAL_GWH_TYPE) for y in span),
+                F.lit(0).cast(TOTAL_GWH_TYPE))
     return wide.withColumn("total", total.cast(TOTAL_GWH_TYPE))
 
 
@@ -231,9 +236,10 @@ FROM monthly
 
 def annual_matrix_sql(years: list[int]) -> str:
     cells = ",\n".join(
-        f"  coalesce(max(CASE WHEN year = {y} THEN gwh END), CAST(0 AS DECIMAL(18,1))) AS gwh_{y}"
+        f"  CASE WHEN count(*) FILTER (WHERE year = {y}) > 0 THEN max(CASE WHEN year = {y} THEN gwh END) "
+        f"ELSE CAST(0 AS DECIMAL(18,1)) END AS gwh_{y}"
         for y in years)
-    total = " + ".join(f"CAST(gwh_{y} AS DECIMAL(28,1))" for y in years)
+    total = " + ".join(f"CAST(coalesce(gwh_{y}, 0) AS DECIMAL(28,1))" for y in years)
     return MART + ANNUAL_BY_PLANT_CTE + f"""
 SELECT *, CAST({total} AS DECIMAL(28,1)) AS total FROM (
 SELECT plant_id, any_value(plant_name) AS plant_name, any_value(fuel_type) AS fuel_type,

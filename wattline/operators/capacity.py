@@ -2,8 +2,9 @@
 
 A capacity factor compares a plant's rounded annual GWh with what its
 installed MW could produce in a year of ``hours`` (8,760 by default, leap
-years too).  A full year without output scores 0, so a sold plant's later
-years lower its average; a plant without capacity gets null.
+years too).  A full year without rows scores 0, so a sold plant's later years
+lower its average.  A year whose values are all null is unknown: its factor is
+null and does not count in the average.  A plant without capacity gets null.
 """
 
 from __future__ import annotations
@@ -47,8 +48,9 @@ def capacity_factor(monthly: DataFrame, plants: DataFrame,
     per_plant = listed.groupBy("plant_id").agg(F.first("capacity_mw").alias("capacity_mw"))
     years = annual_ops.full_years(monthly).select(F.sort_array(F.collect_list("year"))).scalar()
     grid = per_plant.select("plant_id", "capacity_mw", F.explode(years).alias("year"))
-    joined = grid.join(annual.select("plant_id", "year", "gwh"), ["plant_id", "year"], "left")
-    gwh = F.coalesce(F.col("gwh"), F.lit(0).cast(GWH_TYPE))
+    stored = annual.select("plant_id", "year", "gwh", F.lit(True).alias("has_rows"))
+    joined = grid.join(stored, ["plant_id", "year"], "left")
+    gwh = F.when(F.col("has_rows"), F.col("gwh")).otherwise(F.lit(0).cast(GWH_TYPE))
     year_hours = calendar_hours(F.col("year")) if hours is None else hours
     return joined.select("plant_id", F.col("year").cast("int").alias("year"), gwh.alias("gwh"),
                          factor_of(gwh, F.col("capacity_mw"), year_hours).alias("factor"))
@@ -174,9 +176,9 @@ FROM plant_units
 CAPACITY_FACTOR_CTE = """,
 factors AS (
   SELECT p.plant_id, CAST(y.year AS INTEGER) AS year,
-         coalesce(a.gwh, CAST(0 AS DECIMAL(18,1))) AS gwh,
+         CASE WHEN a.plant_id IS NULL THEN CAST(0 AS DECIMAL(18,1)) ELSE a.gwh END AS gwh,
          CASE WHEN p.capacity_mw IS NOT NULL AND p.capacity_mw <> 0 THEN CAST(round_even(
-           CAST(coalesce(a.gwh, 0) AS DOUBLE) * 1000.0 / (CAST(p.capacity_mw AS DOUBLE) * 8760.0) * 100.0, 0)
+           CAST(CASE WHEN a.plant_id IS NULL THEN 0 ELSE a.gwh END AS DOUBLE) * 1000.0 / (CAST(p.capacity_mw AS DOUBLE) * 8760.0) * 100.0, 0)
            AS BIGINT) END AS factor
   FROM (SELECT DISTINCT a.plant_id, a.capacity_mw FROM annual a JOIN plant_units u ON a.plant_id = u.plant_id) p
   CROSS JOIN full_years y

@@ -38,7 +38,12 @@ def output_duration(owned: DataFrame, points: list[int] | None = None) -> DataFr
 
 def daily_profile(owned: DataFrame) -> DataFrame:
     """Mean output per plant, calendar month and hour of the day, over the dates that have it."""
-    by_hour = plant_hours(owned).groupBy("plant_id", F.month("reading_date").alias("month"), "hour").agg(
+    return profile_of_hours(plant_hours(owned))
+
+
+def profile_of_hours(hours: DataFrame) -> DataFrame:
+    """The daily profile of output that is already added up per plant, date and hour."""
+    by_hour = hours.groupBy("plant_id", F.month("reading_date").alias("month"), "hour").agg(
         F.sum("mwh").alias("total"), F.count(F.lit(1)).alias("days"))
     thousandths = half_even_quotient((F.col("total") * 1000).cast("decimal(38,0)"), F.col("days").cast("decimal(20,0)"))
     return by_hour.select("plant_id", "month", "hour", (thousandths * F.lit(Decimal("0.001"))).cast(MWH_TYPE).alias("mean_mwh"), "days")

@@ -84,7 +84,8 @@ def heat_scale(annual_matrix_df: DataFrame, factors: DataFrame, seasonal_matrix:
     """Scores every dashboard cell from 0 to 1 between its column's anchors.
 
     annual cells: anchors 0, the column median and its max; factor cells:
-    0, 40 and 85; seasonal cells: the column's min and max.
+    0, 40 and 85; seasonal cells: the column's min and max.  An annual cell
+    without a value keeps its row and has no score.
     """
     year_cols = [c for c in annual_matrix_df.columns if c.startswith("gwh_")]
     annual_cells = annual_matrix_df.select(
@@ -92,10 +93,10 @@ def heat_scale(annual_matrix_df: DataFrame, factors: DataFrame, seasonal_matrix:
         F.explode(F.array(*[F.struct(F.lit(int(c[4:])).alias("column"),
                                      F.col(c).cast("double").alias("value")) for c in year_cols])
                   .cast("array<struct<column: int, value: double>>")).alias("cell")).select(F.lit("annual").alias("kind"), "plant_id", "cell.column", "cell.value")
-    medians = _median_by(annual_cells)
+    medians = _median_by(annual_cells.where(F.col("value").isNotNull()))
     maxima = annual_cells.groupBy("column").agg(F.max("value").alias("top"))
     anchors_a = medians.join(maxima, "column")
-    annual_scored = annual_cells.join(F.broadcast(anchors_a), "column").select(
+    annual_scored = annual_cells.join(F.broadcast(anchors_a), "column", "left").select(
         "kind", "plant_id", "column", "value",
         _score(F.col("value"), [F.lit(0.0), F.col("median"), F.col("top")]).alias("score"))
 
@@ -170,7 +171,8 @@ def heat_scale_sql(years: list[int]) -> str:
     from wattline.operators.capacity import CAPACITY_FACTOR_CTE
 
     annual_cells = " UNION ALL ".join(
-        f"SELECT plant_id, {y} AS col, CAST(coalesce(max(CASE WHEN year = {y} THEN gwh END), 0) AS DOUBLE) AS v "
+        f"SELECT plant_id, {y} AS col, CAST(CASE WHEN count(*) FILTER (WHERE year = {y}) > 0 "
+        f"THEN max(CASE WHEN year = {y} THEN gwh END) ELSE 0 END AS DOUBLE) AS v "
         f"FROM annual GROUP BY plant_id" for y in years)
     season_cells = " UNION ALL ".join(
         f"SELECT plant_id, {m} AS col, CAST(coalesce(max(CASE WHEN month = {m} THEN mwh_mean END), 0) AS DOUBLE) "

@@ -5,39 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.values import MWH_TYPE, local_day, strip_space
 from wattline.sources import store as stores
+from wattline.sources.csv_history import parse_lines, write_rejects
 from wattline.sources.store import DayStore
 
-_WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,3})?$"
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines as readings, with ``reason`` set for those that are none.
-
-    The header of a line's own file names its fields, in any order.  A header
-    repeated inside a file is left out.
-    """
-    def fields(text: str) -> F.Column:
-        return F.transform(F.split(text, ",", -1), strip_space)
-
-    def field(name: str) -> F.Column:
-        return F.try_element_at("parts", F.array_position("names", name).cast("int"))
-
-    split = lines.select("file_name", "line", fields("header").alias("names"), fields("line").alias("parts")).where(F.col("names") != F.col("parts"))
-    complete = F.size("names") == F.size("parts")
-    named = split.select("file_name", "line", complete.alias("complete"),
-                         *[F.when(complete, field(name)).alias(name) for name in ("date", "hour", "pp_id", "production_mwh")])
-    empty = F.col("production_mwh") == ""
-    values = named.select(
-        "file_name", "line", "complete", "production_mwh", local_day(F.col("date")).alias("reading_date"), F.nullif("hour", F.lit("")).alias("hour"),
-        F.when(F.col("pp_id").rlike(_WHOLE_NUMBER), F.substring_index("pp_id", ".", 1).try_cast("bigint")).alias("plant_id"),
-        F.when(F.col("production_mwh").rlike(_DECIMAL), F.col("production_mwh").try_cast(MWH_TYPE)).alias("mwh"))
-    reason = (F.when(~F.col("complete"), "field_count").when(F.col("reading_date").isNull(), "bad_date")
-              .when(F.col("plant_id").isNull(), "bad_plant").when(F.col("mwh").isNull() & ~empty, "bad_mwh"))
-    return values.select("file_name", "line", "reading_date", "hour", "plant_id", "mwh", reason.alias("reason"))
-
 
 def import_history(store: DayStore, lines: DataFrame, rejects: str, staged: str) -> DataFrame:
     """Appends the readings of days the store lacks, and returns them.
@@ -47,7 +18,7 @@ def import_history(store: DayStore, lines: DataFrame, rejects: str, staged: str)
     finds all days stored and appends nothing.
     """
     parsed = parse_lines(lines)
-    stores.write_table(parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason"), rejects)
+    write_rejects(parsed, rejects)
     # Days are bounded by the calendar, so the day list is safe to broadcast.
     held = F.broadcast(store.readings().select("reading_date").distinct())
     new = parsed.where(F.col("reason").isNull()).join(held, "reading_date", "left_anti")

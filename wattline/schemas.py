@@ -79,6 +79,14 @@ PLANT_STARTS = T.StructType([
     T.StructField("started_on", T.DateType()),
 ])
 
+MARKET_READINGS = T.StructType([
+    T.StructField("reading_date", T.DateType()),
+    T.StructField("hour", T.StringType()),
+    T.StructField("plant_id", T.LongType()),
+    T.StructField("eic", T.StringType()),
+    T.StructField("mwh", T.DecimalType(18, 3)),
+])
+
 HISTORY_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -97,6 +105,7 @@ TABLES = {
     "reply_counts": REPLY_COUNTS,
     "plant_starts": PLANT_STARTS,
     "history_lines": HISTORY_LINES,
+    "market_readings": MARKET_READINGS,
 }
 
 # Hourly fact rows as the backfill appends them (no meter id is known).

@@ -151,29 +151,6 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-# Column names of hourly history kept as CSV by earlier tooling, and ours.
-CSV_HEADER_ALIASES = {"date": "reading_date", "pp_id": "plant_id", "production_mwh": "mwh"}
-
-
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly history stored as CSV with a header, in either column naming.
-
-    Every column is read as text; the day is the first ten characters of the
-    date (ISO dates and full local timestamps both work, in any session time
-    zone), the plant id and MWh are cast leniently, and rows without a valid
-    day or plant id are dropped.
-    """
-    from wattline.functions.values import local_day
-
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    renamed = raw.select(*[F.col(f"`{c}`").alias(CSV_HEADER_ALIASES.get(c, c)) for c in raw.columns])
-    meter = F.col("meter_id").try_cast("bigint") if "meter_id" in renamed.columns else F.lit(None).cast("bigint")
-    rows = renamed.select(local_day(F.col("reading_date")).alias("reading_date"), F.col("hour"),
-                          F.col("plant_id").try_cast("bigint").alias("plant_id"), meter.alias("meter_id"),
-                          F.col("mwh").try_cast("decimal(18,3)").alias("mwh"))
-    return rows.where(F.col("reading_date").isNotNull() & F.col("plant_id").isNotNull())
-
-
 def write_readings(readings: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes hourly history partitioned by day, replacing only the days it carries.
 
