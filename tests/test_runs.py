@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from rows import D, day, feed, plants, readings, responses
 
@@ -133,20 +134,40 @@ def test_reply_stream_restart_and_late_retry_run(spark, scratch):
            (3, 7, 2, "2021-01-02", 1, "2021-02-01T00:00:00", None, FIELDS)]
     rows = ([(2, "2021-01-03T00:00:00+03:00", f"{h:02d}:00", "A-X-1", "2") for h in range(24)]
             + [(3, "2021-01-02 00:00:00+03:00", f"{h:02d}:00", "A-X-1", "1") for h in range(3)])
-    land = f"{scratch}/landing"
     paths = replies.ReplyStreamPaths(f"{scratch}/stream")
-    _land(spark, feed(spark, [r for r in rows if r[0] == 2]), f"{land}/feed/g0")
-    _land(spark, responses(spark, log[:2]), f"{land}/log/g0")
-    replies.start_reply_stream(spark, f"{land}/log/*", f"{land}/feed/*", p, paths,
-                               readings=stored).awaitTermination()
-    _land(spark, responses(spark, log[2:]), f"{land}/log/g1")
-    _land(spark, feed(spark, [r for r in rows if r[0] == 3]), f"{land}/feed/g1")
-    replies.start_reply_stream(spark, f"{land}/log/*", f"{land}/feed/*", p, paths,
-                               readings=stored).awaitTermination()
+    for turn, group in enumerate((log[:2], log[2:])):
+        _land(spark, landed(responses(spark, group), feed(spark, rows)), f"{scratch}/landing/g{turn}")
+        replies.start_reply_stream(spark, f"{scratch}/landing/*", p, paths, readings=stored).awaitTermination()
     verdicts = {(r.request_date.day, r.status, r.run_id) for r in replies.latest_verdicts(spark, paths).collect()}
     assert verdicts == {(2, "partial_day", 2), (3, "ok", 1)}
-    batch = attempts.resolve_attempts(attempts.grade_replies(responses(spark, log), feed(spark, rows), p))
-    assert {(r.request_date.day, r.status, r.run_id) for r in batch.collect()} == verdicts
+    resolved = attempts.resolve_attempts(attempts.grade_replies(responses(spark, log), feed(spark, rows), p))
+    assert {(r.request_date.day, r.status, r.run_id) for r in resolved.collect()} == verdicts
+    assert rows_of(replies.problem_batch_days(spark, paths)) == rows_of(attempts.problem_days(resolved))
     stored_rows = replies.stored_rows(spark, paths)
     assert stored_rows.count() == 27
     assert stored_rows.where(F.col("reading_date") == day("2021-01-02")).count() == 3
+
+
+def landed(log, rows):
+    sent = rows.groupBy("response_id").agg(F.collect_list(F.struct(*replies.REPLY_ROWS.names)).alias("rows"))
+    return log.join(sent, "response_id", "left").select(*replies.LANDED_REPLIES.names)
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2])
+def test_streamed_rows_of_other_dates_equal_the_backfill(spark, scratch, files_per_trigger):
+    # Made-up replies for 2 and 3 September: the first also has a row of 1 September, which is stored, and one of the 3rd.
+    p = plants(spark, [(1, "A", "Wind", "10", None, 7)])
+    held = readings(spark, [("2025-09-01", "00:00", 1, "1")])
+    log = responses(spark, [(1, 7, 1, "2025-09-02", 1, "2025-09-03T00:00:00", None, FIELDS),
+                            (2, 7, 1, "2025-09-03", 1, "2025-09-04T00:00:00", None, FIELDS)])
+    rows = ([(1, f"2025-09-0{d}T00:00:00+03:00", "05:00", "A-X-1", "7") for d in (1, 3)]
+            + [(k, f"2025-09-0{k + 1}T00:00:00+03:00", f"{h:02d}:00", "A-X-1", "2") for k in (1, 2) for h in range(24)])
+    for k in (1, 2):
+        _land(spark, landed(log.where(F.col("response_id") == k), feed(spark, rows)), f"{scratch}/landing/g{k}")
+    paths = replies.ReplyStreamPaths(f"{scratch}/stream")
+    replies.start_reply_stream(spark, f"{scratch}/landing/*", p, paths, held, files_per_trigger).awaitTermination()
+    run = backfills.backfill(spark, DayStore(spark, f"{scratch}/store", base=held), p, log, feed(spark, rows),
+                             "2025-09-01", "2025-09-04", f"{scratch}/log")
+    streamed = rows_of(replies.stored_rows(spark, paths))
+    assert streamed == rows_of(run.appended)
+    assert len(streamed) == 50
