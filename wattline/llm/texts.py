@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.session import checkpoint_root
+from wattline.session import checkpoint_root, scratch_path
 
 WHITE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -76,11 +76,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """The rows, written once to the shared checkpoint folder; Spark removes them when unused."""
+    """The rows, written once to the shared checkpoint folder."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
 
 
+def write_once(frame: DataFrame, name: str) -> DataFrame:
+    """The rows as a table of their own, whose size Spark knows when it plans a join."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among those of `dropped`; a null doc_id can be among them."""
     gone = dropped.select(F.col("doc_id").alias("_gone")).distinct()
