@@ -14,12 +14,42 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_ids_equal_those_of_the_whole_text():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    known, rng = TokenIds(tokenizer, room=50), random.Random(1)
+    known, rng = TokenIds(TOKENIZER), random.Random(1)
+    assert known.by_rank
     parts = ["a", "don't", " ", " ", "\n", "\t", "é", " ", "12", "!?", "<|endoftext|>", "'s", "word", " ", "\x1f"]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert known.of(text) == b"".join(i.to_bytes(4, "little") for i in ids), repr(text)
+        assert known.of(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_other_tokenizers_are_used_as_they_are():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = TokenIds(path)
+    assert not known.by_rank
+    assert known.of("Hello  WORLD").tolist() == Tokenizer.from_file(path).encode("Hello  WORLD", add_special_tokens=False).ids
+
+
+def test_placement_equals_a_plain_best_fit():
+    rng = random.Random(4)
+    for room in (1, 3, 50):
+        sequences, free, made = OpenSequences(64, room), {}, 0
+        for _ in range(2000):
+            length = rng.randint(1, 64)
+            number, offset = sequences.place(length)
+            fitting = [left for left in free.values() if left >= length]
+            if fitting:
+                assert free[number] == min(fitting) == 64 - offset
+            else:
+                if len(free) >= room:  # one of the fullest has closed; which one does not matter until it is used
+                    least = min(free.values())
+                    gone = [k for k, left in free.items() if left == least]
+                    free.pop(next(k for k in gone if k not in sum(sequences.by_free.values(), [])))
+                assert (number, offset) == (made, 0)
+                made += 1
+                free[number] = 64
+            free[number] -= length
+            if not free[number]:
+                del free[number]
 
 
 def test_only_the_first_piece_is_shorter():

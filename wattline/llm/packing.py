@@ -10,18 +10,18 @@ may be open, the fullest closes.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from wattline.llm.texts import documents, saved
@@ -30,65 +30,53 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 PIECES_PER_TASK = 1_000_000
 END = 0
-WIDE_SPACE = re.compile(r" \s|[^\S ] ")
+# How byte-level vocabularies split a text into words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TokenIds:
-    """Little-endian 32-bit ids of text parts, as the tokenizer gives them, for up to `room` parts.
+    """Token ids of whole texts, as the tokenizer gives them.
 
-    Splitting rules look at white space only as far as one character, so a
-    word with the one space before it has the same ids alone as in its text.
+    A byte-level vocabulary whose ids follow its merges is encoded by ranks,
+    which is several times faster and gives the same ids.  Any other tokenizer,
+    and any text that names one of its added tokens, is used as it is.
     """
 
-    def __init__(self, tokenizer: Tokenizer, room: int = 1_500_000):
-        self.tokenizer, self.room = tokenizer, room
-        self.known: dict[str, bytes] = {}
-        # Byte-level vocabularies write one character for each byte.
-        self.sizes = np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())])
-
-    def of(self, text: str) -> bytes:
-        """Ids of a whole text."""
-        if WIDE_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *parts = text.split(" ")
-        parts = [first, *map(" ".__add__, parts)]
-        missing = set(parts).difference(self.known)
-        if len(self.known) + 2 * len(missing) > self.room:
-            self.known.clear()
-            missing = set(parts)
-        if missing:
-            self._learn(missing)
-        return b"".join(map(self.known.__getitem__, parts))
-
-    def _learn(self, parts: set[str]) -> None:
-        # A full stop or comma after a letter is always a token of its own.
-        marked = {part for part in parts if part[-1:] in (".", ",") and part[-2:-1].isalpha()}
-        plain = (parts - marked | {part[:-1] for part in marked} | {".", ","}).difference(self.known)
-        spaced = [part for part in plain if part[:1] == " " and not part[-1].isspace()]
-        self.known.update(zip(spaced, self._encode_joined(spaced)))
-        others = list(plain.difference(spaced))
-        self.known.update(zip(others, self._encode(others)))
-        for part in marked:
-            self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
-
-    def _encode_joined(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts that start with their only space: one call, cut where the bytes of each part end."""
-        ids = np.frombuffer(self._encode(["".join(parts)])[0], "<u4")
-        ends = np.cumsum([len(part.encode()) for part in parts])
-        stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
-        data = ids.tobytes()
-        return [data[start:stop] for start, stop in zip([0, *stops], stops)]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_ids(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = merge_ranks(json.loads(self.tokenizer.to_str()))
+        self.by_rank = ranks and Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def of(self, text: str) -> np.ndarray:
+        if self.by_rank and not any(token in text for token in self.added):
+            return self.by_rank.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The rank of each token's bytes, if merging by rank gives the ids of a tokenizer with these settings."""
+    model, split = settings["model"], settings["pre_tokenizer"] or {}
+    plain = (model["type"] == "BPE" and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+             and not settings["normalizer"] and not any(model.get(k) for k in (
+                 "dropout", "ignore_merges", "byte_fallback", "continuing_subword_prefix", "end_of_word_suffix")))
+    if not plain:
+        return None
+    # A byte that prints stands for itself; the others take the characters from 256 on.
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    added = {token["content"] for token in settings["added_tokens"]}
+    return {bytes(byte[c] for c in token): k for token, k in model["vocab"].items() if token not in added}
 
 
 @lru_cache(maxsize=1)
 def token_ids(path: str) -> TokenIds:
-    """One memory of ids for all tasks of a Python worker."""
+    """One tokenizer for all tasks of a Python worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TokenIds(Tokenizer.from_file(path))
+    return TokenIds(path)
 
 
 def cut_points(length: int, most: int) -> list[tuple[int, int]]:
@@ -104,18 +92,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, w
     text is a piece of one token.
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = token_ids(tokenizer), END.to_bytes(4, "little")
+        known = token_ids(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = known.of(text or "") + end
-                for piece, (start, length) in enumerate(cut_points(len(ids) // 4, most)):
-                    own = ids[4 * start:4 * (start + length)]
+                ids = np.append(known.of(text or ""), np.uint32(END)).astype("<u4")
+                for piece, (start, length) in enumerate(cut_points(len(ids), most)):
+                    own = ids[start:start + length]
                     rows.append((doc_id, piece, start, length, zlib.crc32(own), own))
             columns = list(zip(*rows)) if rows else [()] * 6
-            arrays = [pa.array(column, kind) for column, kind in zip(columns, schema.types)]
+            arrays = [pa.array(column, kind) for column, kind in zip(columns[:5], schema.types)]
             if with_ids:
-                arrays[5] = pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in columns[5]], schema.types[5])
+                arrays.append(pa.array([x.astype(np.int32) for x in columns[5]], schema.types[5]))
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(),
