@@ -3,8 +3,9 @@
 Documents are encoded once into blocks of some million words.  Counts are kept
 in a table partitioned by word hash: each block sends its distinct words, and
 later its distinct pairs, to the partitions that own them, and gets back their
-totals over the training documents.  Few bytes move, because a block asks for
-each pair once.
+totals over the training documents.  Few bytes move: a block asks for each pair
+once, the first answers number all words so that a pair is two small numbers,
+and the blocks themselves stay where they are.
 
 A pair seen in training has its Good-Turing discounted frequency; any other
 pair backs off to the word alone, weighted so that the probabilities after each
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.blocks import expand, owner, slices, squeeze
+from wattline.llm.blocks import StoredBlocks, expand, owner, single_rows, slices, squeeze
 from wattline.llm.texts import WordHashes, documents, saved, word_blocks
 
 BLOCK_WORDS = 4_000_000
@@ -33,8 +34,11 @@ FREQUENT = 1_000
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end"))
 
 BLOCK = "doc_id array<long>, held_out array<boolean>, sizes array<long>, vocabulary binary, words binary"
-REQUEST = "part int, block long, first binary, second binary, counts binary, lower binary"
-ANSWER = "part int, block long, totals binary, after binary, stats array<long>, frequent array<struct<word: long, sums: array<double>>>"
+FREQUENT_WORDS = "frequent array<struct<word: long, sums: array<double>>>"
+WORD_REQUEST = "part int, block long, words binary, counts binary"
+WORD_ANSWER = f"part int, block long, totals binary, steps binary, stats array<long>, {FREQUENT_WORDS}"
+PAIR_REQUEST = "part int, block long, heads binary, fans binary, seconds binary, counts binary, lower binary"
+PAIR_ANSWER = f"part int, block long, totals binary, having binary, mass binary, stats array<long>, {FREQUENT_WORDS}"
 
 
 def encode_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -66,21 +70,35 @@ def encode_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 class Block:
-    """One encoded block; `pairs` are its distinct word pairs in order of the first word's hash."""
+    """One encoded block."""
 
     def __init__(self, row: dict):
-        self.vocabulary, self.words = expand(row["vocabulary"], np.uint64), expand(row["words"], np.uint32).astype(np.int64)
+        self.vocabulary, self.words = expand(row["vocabulary"], np.uint64), expand(row["words"], np.uint32)
         self.sizes = np.array(row["sizes"], np.int64)
         self.taught = np.repeat(~np.array(row["held_out"], bool), self.sizes)
         self.start = np.searchsorted(self.vocabulary, np.uint64(START))
 
+    def number(self, answers: list[dict], parts: int) -> None:
+        """Takes the common number (`ids`) and training count (`known`) of each word, and orders the words by number."""
+        by_part = {a["part"]: a for a in answers if a["steps"]}
+        ids, known = (np.zeros(len(self.vocabulary), np.int64) for _ in range(2))
+        for k, own in slices(owner(self.vocabulary, parts), parts):
+            ids[own] = np.cumsum(expand(by_part[k]["steps"], np.uint32).astype(np.int64)) * parts + k
+            known[own] = expand(by_part[k]["totals"], np.uint32)
+        order = np.argsort(ids)
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
+        self.ids, self.known, self.words, self.start = ids[order], known[order], place[self.words], place[self.start]
+
     def pair_up(self, frequent: np.ndarray, parts: int) -> None:
+        """Finds the distinct word pairs, in order of their numbers, and the part that owns each."""
         self.place = np.flatnonzero(self.words[1:] != self.start) + 1
-        size = len(self.vocabulary)
-        pairs, self.which = np.unique(self.words[self.place - 1] * size + self.words[self.place], return_inverse=True)
+        size = len(self.ids)
+        pairs, which = np.unique(self.words[self.place - 1].astype(np.int64) * size + self.words[self.place], return_inverse=True)
+        self.which = which.astype(np.uint32)
         self.first, self.second = pairs // size, pairs % size
-        spread = np.isin(self.vocabulary, frequent)[self.first]
-        self.part = owner(self.vocabulary[np.where(spread, self.second, self.first)], parts)
+        spread = np.isin(self.ids, frequent)[self.first]
+        self.part = self.ids[np.where(spread, self.second, self.first)] % parts
 
 
 class Discounts:
@@ -113,81 +131,96 @@ class WordModel:
         return np.where(counts > 0, self.discounts.mass(counts) / self.total, self.unknown)
 
 
-def _totals(requests: pa.Table, words: WordModel | None, least: float, frequent: np.ndarray) -> pa.Table:
-    """Adds up what all blocks sent to one part and answers each of them."""
-    columns = {k: [expand(x, t) for x in requests[k].to_pylist()] for k, t in
-               (("first", np.uint64), ("second", np.uint64), ("counts", np.uint32), ("lower", np.uint32))}
-    ends = np.cumsum([len(x) for x in columns["first"]])
-    first, second, counts, lower = (np.concatenate(x) for x in columns.values())
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ first >> np.uint64(29)) + second * np.uint64(0xC2B2AE3D27D4EB4F)
-    _, at, which = np.unique(mixed, return_index=True, return_inverse=True)
-    total = np.bincount(which, counts).astype(np.int64)
-    counted = total[first[at] != np.uint64(START)] if words is None else total
-    having = np.bincount(np.minimum(counted, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-    stats = [int((counted > 0).sum()), *map(int, having)]
-    answers, after, spread = np.split(total[which], ends[:-1]), [b""] * len(ends), []
-    if words is None:
-        spread = [{"word": int(w), "sums": None} for w in first[at][total >= least].view(np.int64)]
-    else:
-        heads, owner_of = np.unique(first[at], return_inverse=True)
-        seen = total > 0
-        sums = np.stack([np.bincount(owner_of, total == r, len(heads)) for r in range(1, DISCOUNTED + 1)]
-                        + [np.bincount(owner_of, np.where(seen, words.probability(lower[at].astype(np.int64)), 0), len(heads))], 1)
-        after = [squeeze(sums[np.searchsorted(heads, np.unique(x))]) for x in columns["first"]]
-        spread = [{"word": int(heads[k].view(np.int64)), "sums": sums[k].tolist()} for k in np.flatnonzero(np.isin(heads, frequent))]
-    n = len(ends)
+def _stats(counts: np.ndarray) -> list[int]:
+    """How many items there are, and how many have each low count."""
+    having = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+    return [int((counts > 0).sum()), *map(int, having)]
+
+
+def _answer(requests: pa.Table, stats: list[int], frequent: list[dict], columns: dict[str, list[bytes]]) -> pa.Table:
+    """One row per request; what holds for the whole part stands in the first."""
+    others = [None] * (requests.num_rows - 1)
     kind = pa.list_(pa.struct({"word": pa.int64(), "sums": pa.list_(pa.float64())}))
-    return pa.table({"part": requests["part"], "block": requests["block"],
-                     "totals": pa.array([squeeze(x.astype(np.uint32)) for x in answers], pa.binary()),
-                     "after": pa.array(after, pa.binary()),
-                     "stats": pa.array([stats] + [None] * (n - 1), pa.list_(pa.int64())),
-                     "frequent": pa.array([spread] + [None] * (n - 1), kind)})
-
-
-def _requests(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            block, rows = Block(row), []
-            if frequent is None:
-                counts = np.bincount(block.words, block.taught, len(block.vocabulary))
-                part, first, second, lower = owner(block.vocabulary, parts), block.vocabulary, None, None
-            else:
-                block.pair_up(frequent, parts)
-                known = gathered(row["answers"], block.vocabulary, parts)
-                counts = np.bincount(block.which, block.taught[block.place], len(block.first))
-                part, first, second = block.part, block.vocabulary[block.first], block.vocabulary[block.second]
-                lower = known[block.second]
-            for k, own in slices(part, parts):
-                none = np.zeros(len(own))
-                rows.append({"part": k, "block": row["block"], "first": squeeze(first[own]),
-                             "second": squeeze(second[own] if second is not None else none.astype(np.uint64)),
-                             "counts": squeeze(counts[own].astype(np.uint32)),
-                             "lower": squeeze((lower[own] if lower is not None else none).astype(np.uint32))})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema({"part": pa.int32(), "block": pa.int64(), **{
-                k: pa.binary() for k in ("first", "second", "counts", "lower")}}))
-
-
-def gathered(answers: list[dict], vocabulary: np.ndarray, parts: int) -> np.ndarray:
-    """Training counts of a block's words from the answers of all parts."""
-    by_part, counts = {a["part"]: a["totals"] for a in answers if not a["after"]}, np.zeros(len(vocabulary), np.int64)
-    for k, own in slices(owner(vocabulary, parts), parts):
-        counts[own] = expand(by_part[k], np.uint32)
-    return counts
+    return pa.table({"part": requests["part"], "block": requests["block"], **{k: pa.array(v, pa.binary()) for k, v in columns.items()},
+                     "stats": pa.array([stats, *others], pa.list_(pa.int64())), "frequent": pa.array([frequent, *others], kind)})
+
+
+def _count_words(requests: pa.Table, parts: int, least: float) -> pa.Table:
+    """Adds up the training counts of a part's words and numbers the words."""
+    asked = [expand(x, np.uint64) for x in requests["words"].to_pylist()]
+    counts = np.concatenate([expand(x, np.uint32) for x in requests["counts"].to_pylist()])
+    words, which = np.unique(np.concatenate(asked), return_inverse=True)
+    total = np.bincount(which, counts).astype(np.int64)
+    ends = np.cumsum([len(x) for x in asked])[:-1]
+    frequent = [{"word": int(k) * parts + requests["part"][0].as_py(), "sums": None} for k in np.flatnonzero(total >= least)]
+    # Words come in order, so their numbers ascend and the steps between them are small.
+    steps = [squeeze(np.diff(x, prepend=0).astype(np.uint32)) for x in np.split(which, ends)]
+    return _answer(requests, _stats(total[words != np.uint64(START)]), frequent,
+                   {"totals": [squeeze(x.astype(np.uint32)) for x in np.split(total[which], ends)], "steps": steps})
+
+
+def _count_pairs(requests: pa.Table, words: WordModel, frequent: np.ndarray) -> pa.Table:
+    """Adds up the training counts of a part's pairs, and for each first word what follows it."""
+    heads, fans, seconds, counts, lower = ([expand(x, np.uint32) for x in requests[k].to_pylist()]
+                                           for k in ("heads", "fans", "seconds", "counts", "lower"))
+    heads = [np.cumsum(x, dtype=np.int64) for x in heads]
+    firsts = np.concatenate([np.repeat(h, n) for h, n in zip(heads, fans)])
+    ends = np.cumsum([len(x) for x in seconds])[:-1]
+    pairs, at, which = np.unique(firsts << 32 | np.concatenate(seconds), return_index=True, return_inverse=True)
+    total = np.bincount(which, np.concatenate(counts)).astype(np.int64)
+    lower = np.concatenate(lower).astype(np.int64)[at]
+    known, head = np.unique(pairs >> 32, return_inverse=True)
+    having = np.stack([np.bincount(head, total == r, len(known)) for r in range(1, DISCOUNTED + 1)], 1)
+    mass = np.bincount(head, np.where(total > 0, words.probability(lower), 0), len(known))
+    spread = [{"word": int(known[k]), "sums": [*having[k], mass[k]]} for k in np.flatnonzero(np.isin(known, frequent))]
+    own = [np.searchsorted(known, x) for x in heads]
+    return _answer(requests, _stats(total), spread, {
+        "totals": [squeeze(x.astype(np.uint32)) for x in np.split(total[which], ends)],
+        "having": [squeeze(having[x].astype(np.uint32).T) for x in own], "mass": [squeeze(mass[x]) for x in own]})
+
+
+def _word_requests(row: dict, parts: int) -> Iterator[dict]:
+    block = Block(row)
+    counts = np.bincount(block.words, block.taught, len(block.vocabulary)).astype(np.uint32)
+    for k, own in slices(owner(block.vocabulary, parts), parts):
+        yield {"part": k, "block": row["block"], "words": squeeze(block.vocabulary[own]), "counts": squeeze(counts[own])}
+
+
+def _heads(first: np.ndarray) -> np.ndarray:
+    """Where a new first word begins."""
+    return np.flatnonzero(np.append(True, first[1:] != first[:-1])[:len(first)])
+
+
+def _pair_requests(row: dict, parts: int, frequent: np.ndarray) -> Iterator[dict]:
+    block = Block(row)
+    block.number(row["answers"], parts)
+    block.pair_up(frequent, parts)
+    counts = np.bincount(block.which, block.taught[block.place], len(block.first))
+    for k, own in slices(block.part, parts):
+        first, second = block.first[own], block.second[own]
+        heads = _heads(first)
+        columns = {"heads": np.diff(block.ids[first[heads]], prepend=0), "fans": np.diff(np.append(heads, len(first))),
+                   "seconds": block.ids[second], "counts": counts[own], "lower": block.known[second]}
+        yield {"part": k, "block": row["block"]} | {name: squeeze(x.astype(np.uint32)) for name, x in columns.items()}
 
 
 def _score(row: dict, parts: int, frequent: dict[int, list[float]], words: WordModel, pairs: Discounts) -> pa.Table:
     block = Block(row)
-    block.pair_up(np.array(list(frequent), np.int64).view(np.uint64), parts)
-    single = gathered(row["answers"], block.vocabulary, parts)
-    answers = {a["part"]: a for a in row["answers"] if a["after"]}
+    block.number(row["answers"], parts)
+    block.pair_up(np.array(list(frequent), np.int64), parts)
+    single = block.known
+    answers = {a["part"]: a for a in row["answers"] if a["mass"]}
     both = np.zeros(len(block.first), np.int64)
-    after = np.zeros((len(block.vocabulary), DISCOUNTED + 1))
+    after = np.zeros((len(block.ids), DISCOUNTED + 1))
     for k, own in slices(block.part, parts):
         both[own] = expand(answers[k]["totals"], np.uint32)
-        after[np.unique(block.first[own])] = expand(answers[k]["after"], np.float64).reshape(-1, DISCOUNTED + 1)
+        first = block.first[own]
+        heads = first[_heads(first)]
+        after[heads, :-1] = expand(answers[k]["having"], np.uint32).reshape(DISCOUNTED, -1).T
+        after[heads, -1] = expand(answers[k]["mass"], np.float64)
     for word, sums in frequent.items():
-        at = np.searchsorted(block.vocabulary, np.int64(word).view(np.uint64))
-        if at < len(block.vocabulary) and block.vocabulary[at] == np.int64(word).view(np.uint64):
+        at = np.searchsorted(block.ids, word)
+        if at < len(block.ids) and block.ids[at] == word:
             after[at] = sums
     # What discounting frees after each history; without any, one more word is set aside.
     steps = np.arange(1, DISCOUNTED + 1)
@@ -196,57 +229,69 @@ def _score(row: dict, parts: int, frequent: dict[int, list[float]], words: WordM
     weight = np.where(single > 0, np.where(freed > 0, freed, 1) / total / (1 - after[:, -1]), 1)
     lower = words.probability(single)
     chance = np.where(both > 0, pairs.mass(both) / total[block.first], weight[block.first] * lower[block.second])
-    owner_doc = np.repeat(np.arange(len(block.sizes)), block.sizes)[block.place]
-    now = single[block.words[block.place]]
-    base = np.log10((now + 1) / (words.tokens + words.types + 1))
-    per_doc = [np.bincount(owner_doc, x, len(block.sizes)) for x in (now > 0, base, np.log10(chance)[block.which])]
+    scored, starts = block.words[block.place], np.cumsum(block.sizes - 1) - block.sizes + 1
+    base = np.log10((single + 1) / (words.tokens + words.types + 1))
+    # One number per token is held at a time; each document has at least its end.
+    per_doc = [np.add.reduceat(values[at], starts) for values, at in (
+        ((single > 0).astype(np.int64), scored), (base, scored), (np.log10(chance), block.which))]
     return pa.table({"doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": row["held_out"], "n_tokens": block.sizes - 1,
-                     "n_known": per_doc[0].astype(np.int64), "train_tokens": np.full(len(block.sizes), words.tokens),
+                     "n_known": per_doc[0], "train_tokens": np.full(len(block.sizes), words.tokens),
                      "base_score": per_doc[1], "score": per_doc[2]})
 
 
+def _asking(ask, schema: str):
+    """A function for mapInArrow that yields the requests of each block."""
+    names = [column.split() for column in schema.split(", ")]
+    kinds = pa.schema({name: {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[kind] for name, kind in names})
+
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            yield pa.RecordBatch.from_pylist(list(ask(row)), kinds)
+
+    return requests
+
+
 def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Scores of documents (doc_id, text, held_out) by a model of those that are not held out.
 
     A null or empty text is just its end.  Without training documents every
     word is the unknown word.
     """
-    blocks = saved(encode_blocks(docs, block_words))
+    encoded = encode_blocks(docs, block_words)
+    blocks = StoredBlocks(encoded, 2 * encoded.rdd.getNumPartitions())
     train = F.aggregate(F.zip_with("sizes", "held_out", lambda n, out: F.when(out, 0).otherwise(n - 1)), F.lit(0).cast("long"), lambda a, b: a + b)
-    size = blocks.agg(F.count("*").alias("blocks"), F.coalesce(F.sum(train), F.lit(0)).alias("tokens")).first()
+    size = blocks.rows.agg(F.count("*").alias("blocks"), F.coalesce(F.sum(train), F.lit(0)).alias("tokens")).first()
     parts, tokens = max(size["blocks"], 1), size["tokens"]
+    least = max(tokens / FREQUENT, 1)
 
     def summed(answers: DataFrame) -> tuple[int, list[int]]:
         found = answers.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
         sums = dict(map(tuple, found))
         return sums.get(0, 0), [sums.get(k, 0) for k in range(1, DISCOUNTED + 2)]
 
-    def answered(requests: DataFrame, words: WordModel | None, frequent: np.ndarray) -> DataFrame:
-        least = max(tokens / FREQUENT, 1)
-        return saved(requests.repartition(parts, "part").groupBy("part").applyInArrow(lambda t: _totals(t, words, least, frequent), ANSWER))
+    def answered(requests: DataFrame, answer, schema: str) -> DataFrame:
+        return saved(requests.repartition(parts, "part").groupBy("part").applyInArrow(answer, schema))
 
-    def with_answers(*answers: DataFrame) -> DataFrame:
-        every = answers[0] if len(answers) == 1 else answers[0].unionByName(answers[1])
-        mine = every.groupBy("block").agg(F.collect_list(F.struct("part", "totals", "after")).alias("answers"))
-        return blocks.join(mine, "block")
-
-    singles = answered(blocks.mapInArrow(lambda b: _requests(b, parts, None), REQUEST), None, np.zeros(0, np.uint64))
+    asked = blocks.rows.mapInArrow(_asking(lambda row: _word_requests(row, parts), WORD_REQUEST), WORD_REQUEST)
+    singles = answered(asked, lambda t: _count_words(t, parts, least), WORD_ANSWER)
     types, having = summed(singles)
     words = WordModel(having, tokens, types)
     often = [r.word for r in singles.select(F.inline("frequent")).select("word").collect()]
-    often_hashes = np.array(often, np.int64).view(np.uint64)
-    doubles = answered(with_answers(singles).mapInArrow(lambda b: _requests(b, parts, often_hashes), REQUEST), words, often_hashes)
+    often_ids = np.array(often, np.int64)
+    numbers = singles.select("part", "block", "totals", "steps")
+    asked = blocks.with_answers(numbers).mapInArrow(_asking(lambda row: _pair_requests(row, parts, often_ids), PAIR_REQUEST), PAIR_REQUEST)
+    doubles = answered(asked, lambda t: _count_pairs(t, words, often_ids), PAIR_ANSWER)
     pairs = Discounts(summed(doubles)[1])
     each = [F.sum(F.col("sums")[k]).alias(str(k)) for k in range(DISCOUNTED + 1)]
     sums = doubles.select(F.inline("frequent")).groupBy("word").agg(*each).collect()
     frequent = {word: [0.0] * (DISCOUNTED + 1) for word in often} | {r[0]: list(r[1:]) for r in sums}
+    answers = numbers.unionByName(doubles.select("part", "block", "totals", "having", "mass"), allowMissingColumns=True)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield from _score(row, parts, frequent, words, pairs).to_batches()
+        for row in single_rows(batches):
+            yield from _score(row, parts, frequent, words, pairs).to_batches()
 
-    return with_answers(singles, doubles).mapInArrow(
+    return blocks.with_answers(answers).mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
