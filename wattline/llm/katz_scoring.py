@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from wattline.llm.blocks import StoredBlocks, expand, owner, single_rows, slices, squeeze
 from wattline.llm.texts import WordHashes, documents, saved, word_blocks
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
+BLOCKS_PER_PART = 2
+REMEMBERED = 250_000  # word hashes; more would save little time and cost each worker much memory
 DISCOUNTED = 5  # counts up to this are discounted
 FREQUENT = 1_000
 # No word has a space, so these hashes stand for no word.
@@ -51,7 +53,7 @@ def encode_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "sizes", "vocabulary", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ids, held, texts, size = WordHashes(), [], [], [], 0
+        known, ids, held, texts, size = WordHashes(REMEMBERED), [], [], [], 0
         for batch in batches:
             for doc_id, out, text in zip(*(batch[k].to_pylist() for k in ("doc_id", "held_out", "data"))):
                 parts = [np.fromiter(map(known.__getitem__, b), np.uint64, len(b)) for b in word_blocks(text)]
@@ -261,7 +263,7 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     blocks = StoredBlocks(encoded, 2 * encoded.rdd.getNumPartitions())
     train = F.aggregate(F.zip_with("sizes", "held_out", lambda n, out: F.when(out, 0).otherwise(n - 1)), F.lit(0).cast("long"), lambda a, b: a + b)
     size = blocks.rows.agg(F.count("*").alias("blocks"), F.coalesce(F.sum(train), F.lit(0)).alias("tokens")).first()
-    parts, tokens = max(size["blocks"], 1), size["tokens"]
+    parts, tokens = size["blocks"] // BLOCKS_PER_PART + 1, size["tokens"]
     least = max(tokens / FREQUENT, 1)
 
     def summed(answers: DataFrame) -> tuple[int, list[int]]:
