@@ -36,6 +36,11 @@ def slices(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     return ((k, order[ends[k]:ends[k + 1]]) for k in range(parts) if ends[k] < ends[k + 1])
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of some ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows one by one, as each may hold many megabytes."""
     for batch in batches:

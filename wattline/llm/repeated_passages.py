@@ -17,23 +17,22 @@ so that no partition has to hold all surroundings of an anchor.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.blocks import expand, owner, slices, squeeze
+from wattline.llm.blocks import StoredBlocks, expand, owner, single_rows, slices, spread, squeeze
 from wattline.llm.suffix_array import suffix_array
 from wattline.llm.texts import documents, saved
 
 SPAN = 50
 ANCHOR = 20
 BESIDE = (SPAN - ANCHOR + 1) // 2  # every string has so many bytes left or right of its anchor
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+BLOCKS_PER_PART = 2
 SORTED_BYTES = 1 << 15  # sorted at a time; many small texts in cache sort faster than one long text
 FREQUENT = 5_000  # places of an anchor, from which on its strings are compared one by one
 STEP = 1 << 15  # positions hashed at a time, so that the numbers stay in the processor's cache
@@ -108,6 +107,42 @@ def string_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, found
 
 
+FACTORS = np.cumprod(np.full(STEP + 2 * SPAN, 0x9E3779B97F4A7C15, np.uint64))
+INVERSE = np.cumprod(np.full(STEP + 2 * SPAN, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
+
+
+def range_hashes(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each range; starts ascend, and no range is longer than 2 * SPAN."""
+    hashes = np.empty(len(start), np.uint64)
+    edges = np.searchsorted(start, np.arange(0, len(text) + STEP, STEP))
+    for low, first, last in zip(range(0, len(text), STEP), edges.tolist(), edges[1:].tolist()):
+        part = text[low:low + STEP + 2 * SPAN].astype(np.uint64) + np.uint64(1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * FACTORS[:len(part)])])
+        own = slice(first, last)
+        hashes[own] = (sums[stop[own] - low] - sums[start[own] - low]) * INVERSE[start[own] - low]
+    return _mixed(hashes + (stop - start).astype(np.uint64))
+
+
+class Surroundings:
+    """Ranges of a text around an anchor each; equal ones form a class, which knows its smallest doc_id.
+
+    Two ranges are equal if their bytes (by hash) and the anchor's place in them are.
+    """
+
+    def __init__(self, text: np.ndarray, start: np.ndarray, stop: np.ndarray, place: np.ndarray, anchor: np.ndarray, owner: np.ndarray):
+        self.text, self.start, self.stop, self.place, self.anchor, self.owner = text, start, stop, place, anchor, owner
+        key = _mixed(range_hashes(text, start, stop) + place.astype(np.uint64))
+        _, self.first, self.which = np.unique(key, return_index=True, return_inverse=True)
+        self.least = np.full(len(self.first), np.iinfo(np.int64).max)
+        np.minimum.at(self.least, self.which, owner)
+        self.strings = (stop - start)[self.first] - SPAN + 1  # how many strings each class has
+        self.offset = np.cumsum(self.strings) - self.strings
+
+    def of_all(self, by_string: np.ndarray) -> np.ndarray:
+        """Values of the classes' strings for every range, one range after the other."""
+        return by_string[spread(self.offset[self.which], self.strings[self.which])]
+
+
 class Runs:
     """Strings of a block in runs of consecutive starts with one anchor."""
 
@@ -134,38 +169,24 @@ class Runs:
         np.maximum.at(high, which, self.owner)
         return found, low < high, counts.astype(np.int32)
 
-    def contexts(self, answers: list[dict], parts: int) -> tuple[dict[tuple[int, bytes, int], int], list[tuple], set[int]]:
-        """Distinct surroundings of shared anchors with their smallest doc_id, every place that has them, and the frequent anchors."""
-        found, _, _ = self.anchors()
-        shared = np.zeros(len(found), np.uint8)
+    def shared(self, answers: list[dict], parts: int) -> Surroundings:
+        """The surroundings of anchors that several documents have; those of a frequent anchor string by string.
+
+        Each string of a frequent anchor has its own hash as its anchor.
+        """
+        found, which = np.unique(self.anchor, return_inverse=True)
+        kind = np.zeros(len(found), np.uint8)
         by_part = {a["part"]: a["found"] for a in answers if a["step"] == 1}
         for k, own in slices(anchor_owner(found, parts), parts):
-            shared[own] = expand(by_part[k], np.uint8)
-        runs = np.flatnonzero(shared[np.searchsorted(found, self.anchor)])
-        text, least, places = self.text.tobytes(), {}, []
-        for anchor, start, stop, place, doc in zip(*(x[runs].tolist() for x in (
-                self.anchor, self.start, self.stop, self.place, self.owner))):
-            context = anchor, text[start:stop], place
-            least[context] = min(least.get(context, doc), doc)
-            places.append((context, start, doc))
-        return least, places, set(found[shared == 2].tolist())
-
-
-def single_strings(context: tuple[int, bytes, int]) -> Iterator[tuple[int, bytes, int]]:
-    """Each string of a surrounding as a surrounding of its own, under its own hash."""
-    _, text, place = context
-    for start in range(len(text) - SPAN + 1):
-        string = text[start:start + SPAN]
-        yield xxhash.xxh64_intdigest(string), string, place - start
-
-
-def compared(least: dict[tuple[int, bytes, int], int], frequent: set[int]) -> dict[tuple[int, bytes, int], int]:
-    """What other blocks must be asked about, with its smallest doc_id here."""
-    asked: dict[tuple[int, bytes, int], int] = {}
-    for context, doc in least.items():
-        for part in single_strings(context) if context[0] in frequent else [context]:
-            asked[part] = min(asked.get(part, doc), doc)
-    return asked
+            kind[own] = expand(by_part[k], np.uint8)
+        kind = kind[which]
+        sizes = np.where(kind == 1, 1, np.where(kind == 2, self.stop - self.start - SPAN + 1, 0))
+        run, single = np.repeat(np.arange(len(sizes)), sizes), np.repeat(kind == 2, sizes)
+        start = spread(self.start, sizes)
+        stop = np.where(single, start + SPAN, self.stop[run])
+        anchor = self.anchor[run]
+        anchor[single] = range_hashes(self.text, start[single], stop[single])
+        return Surroundings(self.text, start, stop, self.place[run] - start + self.start[run], anchor, self.owner[run])
 
 
 def _ask(row: dict, parts: int, answers: list[dict] | None) -> Iterator[dict]:
@@ -176,15 +197,13 @@ def _ask(row: dict, parts: int, answers: list[dict] | None) -> Iterator[dict]:
             yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": squeeze(several[own]), "counts": squeeze(counts[own]),
                    "lengths": none, "texts": none, "places": none, "owners": none}
         return
-    least, _, frequent = runs.contexts(answers, parts)
-    asked = compared(least, frequent)
-    contexts, docs = list(asked), np.array(list(asked.values()), np.int64)
-    anchors = np.array([a for a, _, _ in contexts], np.uint64)
-    for k, own in slices(anchor_owner(anchors, parts), parts):
-        texts = [contexts[i][1] for i in own.tolist()]
-        yield {"part": k, "block": row["block"], "anchors": squeeze(anchors[own]), "several": none, "counts": none, "owners": squeeze(docs[own]),
-               "places": squeeze(np.array([contexts[i][2] for i in own.tolist()], np.uint8)),
-               "lengths": squeeze(np.array([len(t) for t in texts], np.int32)), "texts": squeeze(np.frombuffer(b"".join(texts), np.uint8))}
+    asked = runs.shared(answers, parts)
+    for k, own in slices(anchor_owner(asked.anchor[asked.first], parts), parts):
+        first = asked.first[own]
+        start, size = asked.start[first], (asked.stop - asked.start)[first]
+        yield {"part": k, "block": row["block"], "anchors": squeeze(asked.anchor[first]), "several": none, "counts": none,
+               "owners": squeeze(asked.least[own]), "places": squeeze(asked.place[first].astype(np.uint8)),
+               "lengths": squeeze(size.astype(np.int32)), "texts": squeeze(asked.text[spread(start, size)])}
 
 
 def _shared_anchors(requests: pa.Table, frequent: int) -> pa.Table:
@@ -229,78 +248,59 @@ def first_owners(contexts: list[tuple[bytes, int]], docs: list[int]) -> list[np.
     return [at[head:head + size - SPAN + 1] for head, size in zip(heads.tolist(), sizes.tolist())]
 
 
-def comparable(group: dict[tuple[bytes, int], int]) -> list[tuple[bytes, int]]:
-    """The surroundings (text, place of the anchor) that can share a string with another of their anchor."""
-    sides = [[text[at - BESIDE:at + ANCHOR] if at >= BESIDE else None,
-              text[at:at + ANCHOR + BESIDE] if at + ANCHOR + BESIDE <= len(text) else None] for text, at in group]
-    left, right = (Counter(side) for side in zip(*sides))
-    return [context for context, (a, b) in zip(group, sides) if a and left[a] > 1 or b and right[b] > 1]
+def comparable(around: Surroundings) -> np.ndarray:
+    """The classes that can share a string with another of their anchor, anchor by anchor."""
+    order = around.first.argsort()
+    first = around.first[order]
+    at, anchor = around.start[first] + around.place[first], around.anchor[first]
+    alike = np.zeros(len(first), bool)
+    for start, stop in ((at - BESIDE, at + ANCHOR), (at, at + ANCHOR + BESIDE)):
+        whole = np.flatnonzero((start >= around.start[first]) & (stop <= around.stop[first]))
+        ascending = whole[start[whole].argsort(kind="stable")]
+        side = range_hashes(around.text, start[ascending], stop[ascending]) ^ anchor[ascending]
+        _, which, counts = np.unique(side, return_inverse=True, return_counts=True)
+        alike[ascending[counts[which] > 1]] = True
+    found = order[alike]
+    return found[around.anchor[around.first[found]].argsort(kind="stable")]
 
 
 def _earlier_strings(requests: pa.Table) -> pa.Table:
-    """Tells each block which strings of its contexts start in an earlier document."""
-    groups: dict[int, dict[tuple[bytes, int], int]] = {}
-    asked = []
-    for row in requests.to_pylist():
-        text, at, mine = expand(row["texts"], np.uint8).tobytes(), 0, []
-        for anchor, length, place, doc in zip(*(expand(row[k], t).tolist() for k, t in (
-                ("anchors", np.uint64), ("lengths", np.int32), ("places", np.uint8), ("owners", np.int64)))):
-            context = text[at:at + length], place
-            at += length
-            group = groups.setdefault(anchor, {})
-            group[context] = min(group.get(context, doc), doc)
-            mine.append((anchor, context, doc))
-        asked.append(mine)
+    """Tells each block which strings of its surroundings start in an earlier document."""
+    anchors, lengths, places, owners, texts = ([expand(x, kind) for x in requests[k].to_pylist()] for k, kind in (
+        ("anchors", np.uint64), ("lengths", np.int32), ("places", np.uint8), ("owners", np.int64), ("texts", np.uint8)))
+    stop = np.cumsum(np.concatenate(lengths), dtype=np.int64)
+    start, doc = stop - np.concatenate(lengths), np.concatenate(owners)
+    around = Surroundings(np.concatenate(texts), start, stop, np.concatenate(places).astype(np.int64), np.concatenate(anchors), doc)
     # Surroundings like no other have nothing to sort: their strings are those of their first document.
-    first: dict[tuple[int, tuple[bytes, int]], np.ndarray] = {}
-    waiting: list[tuple[int, tuple[bytes, int], int]] = []
-    held = 0
-    for anchor, group in groups.items():
-        if len(group) > 1:
-            alike = comparable(group)
-            waiting += [(anchor, context, group[context]) for context in alike]
-            held += sum(len(text) for text, _ in alike)
-        if held >= SORTED_BYTES:
-            first.update(_sorted_groups(waiting))
-            waiting, held = [], 0
-    first.update(_sorted_groups(waiting))
-    found = []
-    for mine in asked:
-        parts = [np.zeros(0, bool)]
-        for anchor, context, doc in mine:
-            least = first.get((anchor, context))
-            parts.append(np.full(len(context[0]) - SPAN + 1, groups[anchor][context] < doc) if least is None else least < doc)
-        found.append(np.concatenate(parts))
-    return _answers(requests, found)
-
-
-def _sorted_groups(waiting: list[tuple[int, tuple[bytes, int], int]]) -> Iterator[tuple[tuple[int, tuple[bytes, int]], np.ndarray]]:
-    if waiting:
-        least = first_owners([c for _, c, _ in waiting], [d for _, _, d in waiting])
-        yield from zip([(a, c) for a, c, _ in waiting], least)
+    earliest = np.repeat(around.least, around.strings)
+    alike = comparable(around)
+    first = around.first[alike]
+    text, starts, stops, at = around.text.tobytes(), start[first].tolist(), stop[first].tolist(), around.place[first].tolist()
+    new = np.flatnonzero(np.append(True, around.anchor[first][1:] != around.anchor[first][:-1])[:len(first)])
+    held, low = np.cumsum((stop - start)[first]), 0
+    for high in [*new[1:].tolist(), len(first)] if len(first) else []:
+        if high == len(first) or held[high - 1] - (held[low - 1] if low else 0) >= SORTED_BYTES:  # whole anchors at a time
+            found = first_owners([(text[starts[i]:stops[i]], at[i]) for i in range(low, high)], around.least[alike[low:high]].tolist())
+            earliest[spread(around.offset[alike[low:high]], around.strings[alike[low:high]])] = np.concatenate(found)
+            low = high
+    sizes = around.strings[around.which]
+    earlier = around.of_all(earliest) < np.repeat(doc, sizes)
+    ends = np.cumsum([len(x) for x in anchors])[:-1]
+    return _answers(requests, np.split(earlier, np.append(0, np.cumsum(sizes))[ends]))
 
 
 def _spans(row: dict, parts: int) -> Iterator[dict]:
     """What each document of a block repeats, from the answers of all partitions."""
     runs = Runs(row)
-    least, places, frequent = runs.contexts(row["answers"], parts)
-    asked = compared(least, frequent)
-    contexts, by_part = list(asked), {a["part"]: a["found"] for a in row["answers"] if a["step"] == 2}
-    repeated = {}
-    for k, own in slices(anchor_owner(np.array([a for a, _, _ in contexts], np.uint64), parts), parts):
-        found, at = expand(by_part[k], np.bool_), 0
-        for i in own.tolist():
-            size = len(contexts[i][1]) - SPAN + 1
-            repeated[contexts[i]] = found[at:at + size]
-            at += size
-    for context, doc in least.items():
-        if context[0] in frequent:
-            repeated[context] = np.array([asked[s] < doc or repeated[s][0] for s in single_strings(context)], bool)
-    starts = np.zeros(len(runs.text) + 1, bool)
-    for context, start, doc in places:
-        starts[start:start + len(context[1]) - SPAN + 1] = True if least[context] < doc else repeated[context]
-    reach = np.cumsum(starts, dtype=np.int64)
-    covered = reach[:-1] - np.concatenate([np.zeros(min(SPAN, len(runs.text)), np.int64), reach[:-1 - SPAN]]) > 0
+    asked = runs.shared(row["answers"], parts)
+    by_part = {a["part"]: a["found"] for a in row["answers"] if a["step"] == 2}
+    repeated = np.zeros(int(asked.strings.sum()), bool)
+    for k, own in slices(anchor_owner(asked.anchor[asked.first], parts), parts):
+        repeated[spread(asked.offset[own], asked.strings[own])] = expand(by_part[k], np.bool_)
+    starts, sizes = np.zeros(len(runs.text) + 1, bool), asked.strings[asked.which]
+    starts[spread(asked.start, sizes)] = asked.of_all(repeated) | np.repeat(asked.least[asked.which] < asked.owner, sizes)
+    reach = np.cumsum(starts, dtype=np.int32)
+    covered = reach[:-1] - np.concatenate([np.zeros(min(SPAN, len(runs.text)), np.int32), reach[:-1 - SPAN]]) > 0
     at = 0
     for doc_id, size in zip(row["doc_id"], row["sizes"]):
         own, text = covered[at:at + size], runs.text[at:at + size]
@@ -316,33 +316,28 @@ def repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, frequent:
     A null text is empty.  A null doc_id counts as the smallest.  Rows with the
     same doc_id do not remove each other's bytes.
     """
-    blocks = saved(text_blocks(docs, block_bytes))
-    parts = max(blocks.count(), 1)
+    texts = text_blocks(docs, block_bytes)
+    blocks = StoredBlocks(texts, 2 * texts.rdd.getNumPartitions())
+    parts = blocks.rows.count() // BLOCKS_PER_PART + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema({"part": pa.int32(), "block": pa.int64()} | {k: pa.binary() for k in (
             "anchors", "several", "counts", "lengths", "texts", "places", "owners")})
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_ask(row, parts, row.get("answers"))), kinds)
+        for row in single_rows(batches):
+            yield pa.RecordBatch.from_pylist(list(_ask(row, parts, row.get("answers"))), kinds)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
         kinds = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(span), "kept_sha256": pa.string()})
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_spans(row, parts)), kinds)
+        for row in single_rows(batches):
+            yield pa.RecordBatch.from_pylist(list(_spans(row, parts)), kinds)
 
     def shared_anchors(requests: pa.Table) -> pa.Table:
         return _shared_anchors(requests, frequent)
 
-    def with_answers(answers: DataFrame) -> DataFrame:
-        mine = answers.groupBy("block").agg(F.collect_list(F.struct("step", "part", "found")).alias("answers"))
-        return blocks.join(mine, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
-
-    shared = saved(blocks.mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(shared_anchors, ANSWER)).withColumn("step", F.lit(1))
-    earlier = saved(with_answers(shared).mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(_earlier_strings, ANSWER))
-    return with_answers(shared.unionByName(earlier.withColumn("step", F.lit(2)))).mapInArrow(spans, SPANS)
+    shared = saved(blocks.rows.mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(shared_anchors, ANSWER)).withColumn("step", F.lit(1))
+    earlier = saved(blocks.with_answers(shared).mapInArrow(ask, REQUEST).repartition(parts, "part").groupBy("part").applyInArrow(_earlier_strings, ANSWER))
+    return blocks.with_answers(shared.unionByName(earlier.withColumn("step", F.lit(2)))).mapInArrow(spans, SPANS)
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
