@@ -5,7 +5,7 @@ import random
 import numpy as np
 from made_docs import docs_of
 
-from wattline.llm.toxicity import drop_toxic, fit_chain, sigmoid, score_documents, toxicity_chain
+from wattline.llm.toxicity import Marks, drop_toxic, fit_chain, sigmoid, score_documents, toxicity_chain
 
 
 def made_corpus(spark, n=600):
@@ -59,10 +59,11 @@ def test_chain_feeds_earlier_categories_to_later_models():
     rng = np.random.default_rng(3)
     rows = (rng.random((900, 4)) < 0.4).astype(float)
     first = ((rows[:, 0] + rows[:, 1]) > 0).astype(float)
-    weights = fit_chain(rows, np.array([first, first]).T, np.arange(900) % 3)
+    marks = Marks([np.flatnonzero(row).tolist() for row in rows], 4)
+    weights = fit_chain(marks, np.array([first, first]).T, np.arange(900) % 3)
     assert [len(w) for w in weights] == [5, 6]
     assert weights[1][-1] > 0.5  # the first probability counts for the second category
-    assert ((sigmoid(np.hstack([np.ones((900, 1)), rows]) @ weights[0]) > 0.5) == first).all()
+    assert ((sigmoid(np.hstack([rows, np.ones((900, 1))]) @ weights[0]) > 0.5) == first).all()
 
 
 def test_odd_inputs(spark):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import BY_MARKS, WordHashes, documents, saved, without, word_blocks
+from wattline.llm.texts import BY_MARKS, WordHashes, documents, numbered, saved, without_rows, word_blocks
 
 WINDOW_WORDS = 10
 NEAR_WORDS = 20
@@ -206,7 +206,9 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark passage, with all columns."""
-    return without(docs, contaminated_words(docs, items).filter("n_hit > 0"))
+    rows, number = numbered(docs)
+    found = contaminated_words(rows.select(F.col(number).alias("doc_id"), "text"), items)
+    return without_rows(rows, number, found.filter("n_hit > 0").select("doc_id"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,23 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import WHITE, documents, saved
+from wattline.llm.texts import WHITE, documents, numbered, saved, without_rows
 
 COUNTERS = 1_000
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, n_chars, digest) of every document; a null text counts as empty."""
+def text_digests(docs: DataFrame, number: str | None = None) -> DataFrame:
+    """(row, doc_id, n_chars, digest) of every document; a null text counts as empty.
+
+    `number` names a column with the numbers of the rows; without one they are made up.
+    """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [hashlib.sha256(t.translate(None, WHITE)).hexdigest() for t in batch["data"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_chars"], pa.array(found, pa.string())],
-                                             ["doc_id", "n_chars", "digest"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["n_chars"], pa.array(found, pa.string())],
+                                             ["row", "doc_id", "n_chars", "digest"])
 
     text = F.coalesce("text", F.lit(""))
-    plain = docs.select(F.col("doc_id").cast("long"), F.length(text).alias("n_chars"), text.cast("binary").alias("data"))
-    found = plain.mapInArrow(digest, "doc_id long, n_chars int, digest string")
-    return found.withColumn("row", F.monotonically_increasing_id())
+    row = F.col(number) if number else F.monotonically_increasing_id()
+    plain = docs.select(row.alias("row"), F.col("doc_id").cast("long"), F.length(text).alias("n_chars"), text.cast("binary").alias("data"))
+    return plain.mapInArrow(digest, "row long, doc_id long, n_chars int, digest string")
 
 
 def misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
@@ -63,42 +66,25 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     The row with the most characters stays, then the smallest doc_id (null
     first), then one of the identical rows.  An empty table gives no rows.
     """
-    digests = saved(text_digests(docs))
+    return _judged(saved(text_digests(docs)), counters).drop("row")
+
+
+def _judged(digests: DataFrame, counters: int) -> DataFrame:
     best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), "doc_id", "row")).alias("best")
     stats = [F.count("*").alias("group_size"), best]
     frequent = F.broadcast(saved(frequent_digests(digests, counters)))
     winners = F.broadcast(saved(digests.join(frequent, "digest").groupBy("digest").agg(*stats)))
     others = digests.join(frequent, "digest", "left_anti")
     rows = digests.join(winners, "digest").unionByName(others.join(others.groupBy("digest").agg(*stats), "digest"))
-    return rows.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
+    return rows.select("row", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
                        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    verdicts = saved(exact_duplicates(docs, counters))
-    kept = F.max("kept").alias("kept")
-    repeated = verdicts.groupBy("doc_id").agg(F.count("*").alias("rows"), kept)
-    once = docs.join(repeated.filter("rows = 1 and not kept or rows > 1").select("doc_id"),
-                     docs["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
-    # Rows that share a doc_id are told apart by their text; only these rows are shuffled whole.
-    again = repeated.filter("rows > 1 and kept").select(F.col("doc_id").alias("again_id"))
-    if again.isEmpty():
-        return once
-    shared = docs.join(again, F.col("doc_id").eqNullSafe(F.col("again_id")), "left_semi")
-    return once.unionByName(_one_of_each(shared, verdicts))
-
-
-def _one_of_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    bare = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", ""), 256)
-    keyed = docs.withColumns({"_digest": bare, "_chars": F.length(F.coalesce("text", F.lit("")))})
-    longest = keyed.groupBy("doc_id", "_digest").agg(F.max("_chars").alias("_most"))
-    stay = verdicts.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    best = (longest.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha")))
-            .select("_id", "_sha", "_most"))
-    match = (F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha"))
-             & (F.col("_chars") == F.col("_most")))
-    return keyed.join(best, match, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest", "_chars")
+    rows, number = numbered(docs)
+    verdicts = _judged(saved(text_digests(rows, number)), counters)
+    return without_rows(rows, number, verdicts.filter("not kept").select("row"))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,12 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import documents, saved, whole_groups, without, word_blocks
+from wattline.llm.texts import documents, numbered, saved, whole_groups, without_rows, word_blocks
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 CROWDED = 20_000
+FREQUENT = 1_000
 
 
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
@@ -184,11 +185,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """(doc_id, bits, component_id) of every document.
 
     component_id is the smallest doc_id that links of at most max_bits
-    differing bits reach.  Documents without words share the fingerprint 0.
-    Null doc_ids come first; repeated rows stay repeated.
+    differing bits reach; a null doc_id names none, unless a group has no other.
+    Documents without words share the fingerprint 0.  Repeated rows stay repeated.
     """
     prints = saved(fingerprints(docs, words))
-    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("least")))
+    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("rows")))
     links = fingerprint_links(distinct, max_bits)
     # A node is its smallest doc_id, then its bits, so that the smallest node names the component.
     node = F.struct("least", "bits")
@@ -196,13 +197,22 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     other = distinct.select(F.col("bits").alias("other"), node.alias("to"))
     named = links.join(one, "bits").join(other, "other").select("node", F.col("to").alias("other"))
     roots = components(saved(named)).select(F.col("node.bits").alias("bits"), F.col("root.least").alias("reached"))
-    owners = distinct.join(roots, "bits", "left").select("bits", F.coalesce("reached", "least").alias("component_id"))
-    return prints.join(owners, "bits").select("doc_id", "bits", "component_id")
+    owners = saved(distinct.join(roots, "bits", "left").select("bits", "rows", F.coalesce("reached", "least").alias("component_id")))
+    # Fingerprints of many documents are at most FREQUENT; theirs are found without a shuffle.
+    often = F.col("rows") * FREQUENT > prints.count()
+    frequent = F.broadcast(owners.filter(often).drop("rows"))
+    others = prints.join(frequent, "bits", "left_anti").join(owners.filter(~often), "bits")
+    return prints.join(frequent, "bits").unionByName(others.drop("rows")).select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, with all columns."""
-    return without(docs, near_duplicates(docs, words, max_bits).filter("not doc_id <=> component_id"))
+    """One row of each near-duplicate group, with all columns: that with the smallest doc_id, null last."""
+    rows, number = numbered(docs)
+    found = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), words, max_bits)
+    members = saved(found.select(F.col("doc_id").alias("row"), "component_id"))
+    ids = rows.select(F.col(number).alias("row"), "doc_id")
+    best = members.join(ids, "row").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("best"))
+    return without_rows(rows, number, members.select("row").join(best.select("best.row"), "row", "left_anti"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,10 +88,17 @@ def write_once(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among those of `dropped`; a null doc_id can be among them."""
-    gone = dropped.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number for each row, and the name of its column, which no other column has."""
+    name = "row"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return write_once(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def without_rows(docs: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
+    """Numbered documents without the rows whose numbers are the only column of `dropped`."""
+    return docs.join(write_once(dropped.toDF(number), "dropped"), number, "left_anti").drop(number)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,14 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattline.llm.texts import BY_MARKS, documents, saved, word_blocks
 
 CATEGORIES = ["kind_1", "kind_2", "toxic"]
 SAMPLE_ROWS = 20_000
-FEATURES = 128
 FOLDS = 3
 SIGNIFICANT = 20.0  # the least chi-square; chance reaches it in about one feature in 100,000
 THRESHOLD = 0.5
@@ -53,41 +53,87 @@ class FeatureSpotter(dict):
         return sorted({number for hit in hits for number in hit})
 
 
+class Marks:
+    """Rows of 0/1 features, kept as the features that each row has."""
+
+    def __init__(self, found: list[list[int]], width: int):
+        self.size, self.width = len(found), width
+        self.row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        self.feature = np.array([k for f in found for k in f], np.int64)
+
+    def columns(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row's features."""
+        return np.bincount(self.row, weights[self.feature], self.size)
+
+    def rows(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of the rows that have each feature."""
+        return np.bincount(self.feature, values[self.row], self.width)
+
+    def only(self, chosen: np.ndarray) -> Marks:
+        """The chosen rows."""
+        part, place = Marks([], self.width), np.cumsum(chosen) - 1
+        own = chosen[self.row]
+        part.size, part.row, part.feature = int(chosen.sum()), place[self.row[own]], self.feature[own]
+        return part
+
+
 @dataclass
 class Chain:
-    """Weights per category: bias, features, then the earlier categories."""
+    """Weights per category: features, bias, then the earlier categories."""
 
     categories: list[str]
     features: list[str]
     weights: list[np.ndarray]
 
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """One column per category for 0/1 feature rows."""
-        inputs = np.hstack([np.ones((len(rows), 1)), rows])
+    def probabilities(self, marks: Marks) -> np.ndarray:
+        """One column per category."""
+        others = np.ones((marks.size, 1))
         for weights in self.weights:
-            inputs = np.hstack([inputs, sigmoid(inputs @ weights)[:, None]])
-        return inputs[:, 1 + rows.shape[1]:]
+            others = np.hstack([others, sigmoid(margins(marks, others, weights))[:, None]])
+        return others[:, 1:]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rounds: int = 15) -> np.ndarray:
-    """Newton steps, halved while they make the penalised likelihood worse; the bias is hardly penalised."""
-    penalty = np.full(inputs.shape[1], ridge)
-    penalty[0] = 1e-3
+def margins(marks: Marks, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return marks.columns(weights[:marks.width]) + others @ weights[marks.width:]
+
+
+def fit_logistic(marks: Marks, others: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rounds: int = 15) -> np.ndarray:
+    """Weights of the features and of the columns `others`, whose first is the bias, which is hardly penalised.
+
+    Newton steps, found by conjugate gradients and halved while they make the penalised likelihood worse.
+    """
+    penalty = np.full(marks.width + others.shape[1], ridge)
+    penalty[marks.width] = 1e-3
 
     def loss(w: np.ndarray) -> float:
-        margin = inputs @ w
+        margin = margins(marks, others, w)
         return float(np.logaddexp(0, margin).sum() - labels @ margin + penalty @ w**2 / 2)
 
-    weights = np.zeros(inputs.shape[1])
+    def back(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([marks.rows(values), others.T @ values])
+
+    weights = np.zeros(len(penalty))
     now = loss(weights)
     for _ in range(rounds):
-        p = sigmoid(inputs @ weights)
-        slope = inputs.T @ (labels - p) - penalty * weights
-        step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + np.diag(penalty), slope)
+        p = sigmoid(margins(marks, others, weights))
+        spread = p * (1 - p)
+        scale = np.concatenate([marks.rows(spread), others.T**2 @ spread]) + penalty
+        step, left = np.zeros(len(weights)), back(labels - p) - penalty * weights
+        turned = way = left / scale
+        enough = 1e-12 * (left @ turned)
+        for _ in range(500):
+            if left @ turned <= enough:
+                break
+            bent = back(spread * margins(marks, others, way)) + penalty * way
+            length = (left @ turned) / (way @ bent)
+            before = left @ turned
+            step, left = step + length * way, left - length * bent
+            turned = left / scale
+            way = turned + (left @ turned) / before * way
         while (then := loss(weights + step)) > now and np.abs(step).max() > 1e-6:
             step = step / 2
         if now - then < 1e-4:
@@ -96,16 +142,17 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rou
     return weights
 
 
-def fit_chain(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
+def fit_chain(marks: Marks, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
     """Weights of each category's model; `folds` numbers the fold of each row."""
-    inputs, weights = np.hstack([np.ones((len(rows), 1)), rows]), []
+    others, weights = np.ones((marks.size, 1)), []
     for target in labels.T:
-        weights.append(fit_logistic(inputs, target))
-        unseen = np.zeros(len(rows))
+        weights.append(fit_logistic(marks, others, target))
+        unseen = np.zeros(marks.size)
         for fold in np.unique(folds):
             apart = folds == fold
-            unseen[apart] = sigmoid(inputs[apart] @ fit_logistic(inputs[~apart], target[~apart]))
-        inputs = np.hstack([inputs, unseen[:, None]])
+            model = fit_logistic(marks.only(~apart), others[~apart], target[~apart])
+            unseen[apart] = sigmoid(margins(marks.only(apart), others[apart], model))
+        others = np.hstack([others, unseen[:, None]])
     return weights
 
 
@@ -119,7 +166,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SA
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
-def abuse_kinds(rows: np.ndarray, toxic: np.ndarray, kinds: int) -> np.ndarray:
+def abuse_kinds(marks: Marks, toxic: np.ndarray, kinds: int) -> np.ndarray:
     """One 0/1 column per kind of abuse: the toxic rows that have one of its features.
 
     Features more frequent in toxic rows are grouped by the toxic rows they
@@ -127,9 +174,19 @@ def abuse_kinds(rows: np.ndarray, toxic: np.ndarray, kinds: int) -> np.ndarray:
     kind has yet; the others join the kind that they share most with, for its size.
     """
     abusive = toxic == 1
-    telling = rows[abusive].mean(0) > rows[~abusive].mean(0) if abusive.any() and not abusive.all() else np.zeros(rows.shape[1], bool)
-    has = rows[:, telling] * abusive[:, None]
-    found, left = np.zeros((len(rows), kinds)), list(range(has.shape[1]))
+    found = np.zeros((marks.size, kinds))
+    if not abusive.any() or abusive.all():
+        return found
+    telling = marks.rows(abusive / abusive.sum()) > marks.rows(~abusive / (~abusive).sum())
+    own = marks.only(abusive)
+    has = np.zeros((own.size, marks.width), np.float32)
+    has[own.row, own.feature] = 1
+    found[abusive] = _grouped(has[:, telling], kinds)
+    return found
+
+
+def _grouped(has: np.ndarray, kinds: int) -> np.ndarray:
+    found, left = np.zeros((len(has), kinds)), list(range(has.shape[1]))
     for kind in range(kinds):
         new = has[:, left][~found.any(1)].sum(0)
         if len(new) and new.max() > 0:
@@ -157,8 +214,8 @@ def distinct_forms(forms: str) -> Column:
     return F.filter(forms, kept)
 
 
-def choose_features(labelled: DataFrame, most: int = FEATURES) -> list[str]:
-    """Features that tell toxic documents best from the rest, by the chi-square of their document counts."""
+def choose_features(labelled: DataFrame) -> list[str]:
+    """Every feature that tells toxic documents from the rest, by the chi-square of its document counts."""
     columns = ["n", "toxic", "places"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,19 +243,16 @@ def choose_features(labelled: DataFrame, most: int = FEATURES) -> list[str]:
     strong = sums.withColumn("strength", chi_square).filter(F.col("strength") >= SIGNIFICANT)
     alike = strong.groupBy("strength", *columns, F.substring("feature", 1, 3)).agg(F.collect_list("feature").alias("forms"))
     forms = alike.select("strength", *columns, F.explode(distinct_forms("forms")).alias("feature"))
-    # If there are too many, those come first that no other feature of the same documents can stand for.
-    same = Window.partitionBy(*columns).orderBy(F.length("feature").desc(), "feature")
-    best = forms.withColumn("turn", F.row_number().over(same)).orderBy("turn", F.desc("strength"), "feature").limit(most)
-    return [r.feature for r in best.select("feature").collect()]
+    return [r.feature for r in forms.orderBy(F.desc("strength"), "feature").select("feature").collect()]
 
 
-def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, features: int = FEATURES, folds: int = FOLDS) -> Chain:
+def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, folds: int = FOLDS) -> Chain:
     """A chain for labelled rows (doc_id, text, toxic), which must be few enough for the driver.
 
     Without rows, every probability is near zero.
     """
     labelled = saved(labelled)
-    chosen = choose_features(labelled, features)
+    chosen = choose_features(labelled)
 
     def spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spotter = FeatureSpotter(chosen)
@@ -208,18 +262,16 @@ def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, feature
 
     plain = labelled.select("doc_id", "toxic", F.col("text").cast("binary").alias("data"))
     table = plain.mapInArrow(spot, "doc_id long, toxic int, found array<int>").orderBy("doc_id").toArrow()
-    rows = np.zeros((table.num_rows, len(chosen)))
-    for k, found in enumerate(table["found"].to_pylist()):
-        rows[k, found] = 1
-    if not len(rows):
-        return Chain(categories, chosen, [np.append(-30.0, np.zeros(len(chosen) + k)) for k in range(len(categories))])
+    marks = Marks(table["found"].to_pylist(), len(chosen))
+    if not marks.size:
+        return Chain(categories, chosen, [np.array([*[0.0] * len(chosen), -30.0, *[0.0] * k]) for k in range(len(categories))])
     toxic = table["toxic"].to_numpy().astype(float)
-    labels = np.column_stack([abuse_kinds(rows, toxic, len(categories) - 1), toxic])
-    return Chain(categories, chosen, fit_chain(rows, labels, np.arange(len(rows)) % folds))
+    labels = np.column_stack([abuse_kinds(marks, toxic, len(categories) - 1), toxic])
+    return Chain(categories, chosen, fit_chain(marks, labels, np.arange(marks.size) % folds))
 
 
-def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
-    """The documents with a column p_<category> for each category; a null text counts as empty."""
+def _scored(docs: DataFrame, chain: Chain) -> DataFrame:
+    """(document, p_<category>...): each document as one value, so that no column can clash."""
     names = [f"p_{c}" for c in chain.categories]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,14 +279,21 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 2_000):
                 part = batch.slice(start, 2_000)
-                rows = np.zeros((part.num_rows, len(chain.features)))
-                for k, text in enumerate(part["_data"].to_pylist()):
-                    rows[k, spotter.row(text)] = 1
-                found = map(pa.array, chain.probabilities(rows).T)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], [*part.schema.names[:-1], *names])
+                marks = Marks([spotter.row(text) for text in part["data"].to_pylist()], len(chain.features))
+                yield pa.RecordBatch.from_arrays([part["document"], *map(pa.array, chain.probabilities(marks).T)], ["document", *names])
+
+    rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("binary").alias("data"))
+    kinds = T.StructType([rows.schema["document"], *(T.StructField(name, T.DoubleType()) for name in names)])
+    return rows.mapInArrow(score, kinds)
 
-    kinds = [f"`{name}` {kind}" for name, kind in docs.drop(*names).dtypes] + [f"{name} double" for name in names]
-    return docs.drop(*names).withColumn("_data", F.col("text").cast("binary")).mapInArrow(score, ", ".join(kinds))
+
+def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
+    """The documents with a column p_<category> for each category, in place of any of that name.
+
+    A null text counts as empty.
+    """
+    names = [f"p_{c}" for c in chain.categories]
+    return _scored(docs.drop(*names), chain).select("document.*", *names)
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> Chain:
@@ -244,7 +303,7 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> Chain:
 
 def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose probability of the last category is under the threshold."""
-    return score_documents(docs, chain).filter(F.col(f"p_{chain.categories[-1]}") < threshold).select(docs.columns)
+    return _scored(docs, chain).filter(F.col(f"p_{chain.categories[-1]}") < threshold).select("document.*")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
