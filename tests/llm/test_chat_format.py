@@ -48,3 +48,13 @@ def test_parts_become_placeholders_in_order(spark):
     content = first.formatted[first.loss_start:]
     assert all(content[a.position:].startswith(f"[{a.kind.upper()}]") for a in first.attachments)
     assert read_turn(second.formatted) == ("user", "") and first.loss_length == 0
+
+
+def test_control_strings_do_not_form_across_text_parts(spark):
+    # Made-up parts that spell an end of turn and a placeholder only together.
+    texts = ["</s", ">[IMA", "GE]", None]
+    parts = ", ".join(f"named_struct('kind', 'text', 'text', {repr(t) if t else 'string(null)'}, 'ref', string(null), 'width', 0, 'height', 0, 'seconds', 0d, 'pages', 0)"
+                      for t in texts)
+    row = format_turns(spark.sql(f"select 1L as conv_id, 0L as turn, 'user' as role, array({parts}) as parts")).first()
+    assert row.formatted.count("</s>") == 1 and "[IMAGE]" not in row.formatted
+    assert read_turn(row.formatted) == ("user", "</s>[IMAGE]")

@@ -45,6 +45,7 @@ class PartVisitor:
     def __init__(self, patch: int = 14, audio_rate: float = 12.5, page_tokens: int = 512):
         self.patch, self.audio_rate, self.page_tokens = patch, audio_rate, page_tokens
         self.texts: list[str] = []
+        self._open: list[str] = []  # neighbouring text parts, which are escaped as one text
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
@@ -52,7 +53,7 @@ class PartVisitor:
         getattr(self, f"visit_{part['kind']}")(part)
 
     def visit_text(self, part: dict) -> None:
-        self.texts.append(escape(part["text"] or ""))
+        self._open.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach(part, math.ceil((part["width"] or 0) / self.patch) * math.ceil((part["height"] or 0) / self.patch))
@@ -63,7 +64,14 @@ class PartVisitor:
     def visit_document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * self.page_tokens)
 
+    def content(self) -> str:
+        """All parts so far as one text."""
+        self.texts.append(escape("".join(self._open)))
+        self._open.clear()
+        return "".join(self.texts)
+
     def _attach(self, part: dict, tokens: int) -> None:
+        self.content()
         place = sum(map(len, self.texts))
         self.texts.append(f"[{part['kind'].upper()}]")
         self.attachments.append({"position": place, "kind": part["kind"], "ref": part["ref"], "tokens": tokens})
@@ -83,7 +91,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 for part in parts or []:
                     visitor.visit(part)
                 head = "<s>" + escape((role or "").replace("\\", "\\\\").replace("\n", "\\n")) + "\n"
-                content = "".join(visitor.texts)
+                content = visitor.content()
                 formatted.append(f"{head}{content}</s>")
                 starts.append(len(head))
                 lengths.append(len(content) if role == LEARNED_ROLE else 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ CARD = re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 PHONE = re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])")
+BARE_PHONE = re.compile(r"(?<![\w.,+-])[2-9]\d{9}(?![\w-]|[.,]\d)")
+BARE_SOCIAL = re.compile(r"(?:(?<=ssn )|(?<=SSN )|(?<=ssn: )|(?<=SSN: ))\d{9}(?!\w)")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 SECRET = re.compile(r"(?<!\w)(?:AKIA[A-Z0-9]{16}|[0-9a-f]{32,64})(?!\w)")
 DIGIT = re.compile(r"\d")
@@ -37,14 +40,16 @@ PARTICLES = {"von", "van", "vom", "zu", "zur", "der", "den", "dem", "de", "del",
 # Earlier kinds win where mentions overlap. The character is one that every mention of the kind has.
 # All kinds but emails and secrets have a digit, of any script.
 PATTERNS = [("email", EMAIL, "@"), ("secret", SECRET, None), ("account", ACCOUNT, None), ("card", CARD, None),
-            ("address", ADDRESS, "."), ("social", SOCIAL, "-"), ("phone", PHONE, None)]
+            ("address", ADDRESS, "."), ("social", SOCIAL, "-"), ("phone", PHONE, None), ("phone", BARE_PHONE, None), ("social", BARE_SOCIAL, None)]
 MALE = {"Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Г-н"}
 
 # Invented given names end and surnames are built from syllables of the script, so that they never run out.
 SYLLABLES = {"latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "we", "zi", "ru"],
              "cyrillic": ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "же", "зи", "ру"],
+             "han": list("山川田中林森石木村上原野小大高松"),
              "greek": ["βα", "δε", "φι", "γο", "κα", "λε", "μι", "νο", "πα", "ρε", "σι", "το", "χα", "ψε", "ζι", "ρυ"]}
 ENDINGS = {"latin": {"m": ["n", "rd", "s"], "f": ["na", "lia", "ra"]},
+           "han": {"m": ["男", "太", "郎"], "f": ["子", "美", "花"]},
            "cyrillic": {"m": ["н", "р", "слав"], "f": ["на", "лия", "ра"]},
            "greek": {"m": ["ς", "νος", "ρας"], "f": ["να", "λια", "ρα"]}}
 
@@ -52,16 +57,20 @@ MENTIONS = "kind string, entity string, start int, stop int"
 
 
 def script_of(word: str) -> str:
-    return "cyrillic" if re.search("[Ѐ-ӿ]", word) else "greek" if re.search("[Ͱ-Ͽ]", word) else "latin"
+    ranges = {"cyrillic": "[Ѐ-ӿ]", "greek": "[Ͱ-Ͽ]", "han": "[぀-ヿ㐀-鿿]"}
+    return next((script for script, letters in ranges.items() if re.search(letters, word)), "latin")
 
 
 def titled_names(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """(kind, entity, start, stop) of initials and capitalised words after a title; the last name is the surname."""
+    """(kind, entity, start, stop) of initials and capitalised words after a title; the last name is the surname.
+
+    Words of scripts without capitals count as capitalised.
+    """
     for title in TITLE.finditer(text):
         names: list[list[re.Match]] = [[]]
         word = WORD.match(text, title.end())
-        while word and (word[0][0].isupper() or word[0] in PARTICLES):
-            if word[0][0].isupper():
+        while word and (not word[0][0].islower() or word[0] in PARTICLES):
+            if not word[0][0].islower():
                 names[-1].append(word)
             joint = (AFTER_INITIAL if len(word[0]) == 1 else JOINT).match(text, word.end())
             if joint and joint[0] not in "-'’" and names[-1]:
@@ -98,13 +107,16 @@ def find_mentions(text: str) -> list[tuple[str, str, int, int]]:
             plain = plain if plain.isascii() else DIGIT.sub(lambda digit: str(int(digit[0])), plain)
             take(kind, plain[-10:] if kind == "phone" else plain, m.start(), m.end())
     known: dict[str, str] = {}
-    for kind, entity, start, stop in list(titled_names(text)):
-        take(kind, entity, start, stop)
+    names = list(titled_names(text))
+    given = {entity[0]: (kind, entity) for kind, entity, _, _ in reversed(names) if len(entity) > 1 and kind != "surname"}
+    for kind, entity, start, stop in names:
+        # An initial stands for the first given name that starts with it, and so gets that one's initial.
+        take(*(given.get(entity, (kind, entity)) if len(entity) == 1 else (kind, entity)), start, stop)
         if len(entity) > 1 and known.get(entity) != "surname":
             known[entity] = kind
     if known:
         for m in WORD.finditer(text):
-            if m[0][0].isupper() and (kind := known.get(m[0].lower())):
+            if not m[0][0].islower() and (kind := known.get(m[0].lower())):
                 take(kind, m[0].lower(), m.start(), m.end())
     return sorted(found, key=lambda mention: mention[2])
 
@@ -234,6 +246,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's documents with surrogates; the key is `wattline.surrogates.key` of the session."""
-    key = spark.conf.get("wattline.surrogates.key", "set a secret key here")
-    return replace_personal_data(documents(spark, folder), key.encode()[:64])
+    """The folder's documents with surrogates; the key is `wattline.surrogates.key` of the session.
+
+    Without that setting each run draws a key of its own, so that nobody can
+    derive its surrogates again; two runs then give different ones.
+    """
+    key = spark.conf.get("wattline.surrogates.key", None)
+    return replace_personal_data(documents(spark, folder), hashlib.sha512(key.encode()).digest() if key else secrets.token_bytes(64))
