@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from wattline.llm.texts import BY_MARKS, documents, saved, word_blocks
 
 CATEGORIES = ["kind_1", "kind_2", "toxic"]
 SAMPLE_ROWS = 20_000
+FEATURES = 128
 FOLDS = 3
 SIGNIFICANT = 20.0  # the least chi-square; chance reaches it in about one feature in 100,000
 THRESHOLD = 0.5
@@ -124,8 +125,8 @@ def fit_logistic(marks: Marks, others: np.ndarray, labels: np.ndarray, ridge: fl
         scale = np.concatenate([marks.rows(spread), others.T**2 @ spread]) + penalty
         step, left = np.zeros(len(weights)), back(labels - p) - penalty * weights
         turned = way = left / scale
-        enough = 1e-12 * (left @ turned)
-        for _ in range(500):
+        enough = 1e-8 * (left @ turned)
+        for _ in range(100):
             if left @ turned <= enough:
                 break
             bent = back(spread * margins(marks, others, way)) + penalty * way
@@ -214,8 +215,8 @@ def distinct_forms(forms: str) -> Column:
     return F.filter(forms, kept)
 
 
-def choose_features(labelled: DataFrame) -> list[str]:
-    """Every feature that tells toxic documents from the rest, by the chi-square of its document counts."""
+def choose_features(labelled: DataFrame, most: int = FEATURES) -> list[str]:
+    """Features that tell toxic documents best from the rest, by the chi-square of their document counts."""
     columns = ["n", "toxic", "places"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +244,10 @@ def choose_features(labelled: DataFrame) -> list[str]:
     strong = sums.withColumn("strength", chi_square).filter(F.col("strength") >= SIGNIFICANT)
     alike = strong.groupBy("strength", *columns, F.substring("feature", 1, 3)).agg(F.collect_list("feature").alias("forms"))
     forms = alike.select("strength", *columns, F.explode(distinct_forms("forms")).alias("feature"))
-    return [r.feature for r in forms.orderBy(F.desc("strength"), "feature").select("feature").collect()]
+    # If there are too many, those come first that no other feature of the same documents can stand for.
+    same = Window.partitionBy(*columns).orderBy(F.length("feature").desc(), "feature")
+    best = forms.withColumn("turn", F.row_number().over(same)).orderBy("turn", F.desc("strength"), "feature").limit(most)
+    return [r.feature for r in best.select("feature").collect()]
 
 
 def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, folds: int = FOLDS) -> Chain:
