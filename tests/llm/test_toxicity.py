@@ -44,6 +44,14 @@ def test_words_with_equal_counts_all_count(spark):
     assert {r.text for r in found if r.p_toxic >= 0.5} == set(abuse)
 
 
+def test_rare_abusive_words_all_count(spark):
+    # Made-up abuse: 300 words in four documents each.
+    texts = [f"word{k % 50} {'q' + chr(97 + k % 300 // 26) + chr(97 + k % 300 % 26) + 'x' if k < 1_200 else 'and'} end" for k in range(12_000)]
+    labels = spark.createDataFrame([(k, int(k < 1_200)) for k in range(12_000)], "doc_id long, toxic int")
+    found = score_documents(docs_of(spark, texts[:300] + ["word1 and end"]), toxicity_chain(docs_of(spark, texts), labels)).collect()
+    assert sum(r.p_toxic >= 0.5 for r in found) == 300
+
+
 def test_kinds_of_abuse_come_from_the_labels(spark):
     # Made-up abuse in an invented language: two sets of words that never meet.
     sets = [["blarg", "snorv", "quimp"], ["zottel", "fratz", "knurps"]]

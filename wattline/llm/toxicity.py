@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,6 @@ from wattline.llm.texts import BY_MARKS, documents, saved, word_blocks
 
 CATEGORIES = ["kind_1", "kind_2", "toxic"]
 SAMPLE_ROWS = 20_000
-FEATURES = 128
 FOLDS = 3
 SIGNIFICANT = 20.0  # the least chi-square; chance reaches it in about one feature in 100,000
 THRESHOLD = 0.5
@@ -102,10 +101,11 @@ def margins(marks: Marks, others: np.ndarray, weights: np.ndarray) -> np.ndarray
     return marks.columns(weights[:marks.width]) + others @ weights[marks.width:]
 
 
-def fit_logistic(marks: Marks, others: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rounds: int = 15) -> np.ndarray:
+def fit_logistic(marks: Marks, others: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rounds: int = 30) -> np.ndarray:
     """Weights of the features and of the columns `others`, whose first is the bias, which is hardly penalised.
 
-    Newton steps, found by conjugate gradients and halved while they make the penalised likelihood worse.
+    Newton steps, halved while they make the penalised likelihood worse.  Conjugate gradients find each step
+    roughly: the next one starts from a new slope, so exact steps would cost many times more and gain nothing.
     """
     penalty = np.full(marks.width + others.shape[1], ridge)
     penalty[marks.width] = 1e-3
@@ -125,7 +125,7 @@ def fit_logistic(marks: Marks, others: np.ndarray, labels: np.ndarray, ridge: fl
         scale = np.concatenate([marks.rows(spread), others.T**2 @ spread]) + penalty
         step, left = np.zeros(len(weights)), back(labels - p) - penalty * weights
         turned = way = left / scale
-        enough = 1e-8 * (left @ turned)
+        enough = 0.01 * (left @ turned)
         for _ in range(100):
             if left @ turned <= enough:
                 break
@@ -137,9 +137,11 @@ def fit_logistic(marks: Marks, others: np.ndarray, labels: np.ndarray, ridge: fl
             way = turned + (left @ turned) / before * way
         while (then := loss(weights + step)) > now and np.abs(step).max() > 1e-6:
             step = step / 2
-        if now - then < 1e-4:
+        gain = now - then
+        if gain > 0:
+            weights, now = weights + step, then
+        if gain < 1e-4 * now:
             break
-        weights, now = weights + step, then
     return weights
 
 
@@ -180,9 +182,10 @@ def abuse_kinds(marks: Marks, toxic: np.ndarray, kinds: int) -> np.ndarray:
         return found
     telling = marks.rows(abusive / abusive.sum()) > marks.rows(~abusive / (~abusive).sum())
     own = marks.only(abusive)
-    has = np.zeros((own.size, marks.width), np.float32)
-    has[own.row, own.feature] = 1
-    found[abusive] = _grouped(has[:, telling], kinds)
+    has = np.zeros((own.size, int(telling.sum())), np.float32)
+    wanted = telling[own.feature]
+    has[own.row[wanted], (np.cumsum(telling) - 1)[own.feature[wanted]]] = 1
+    found[abusive] = _grouped(has, kinds)
     return found
 
 
@@ -215,8 +218,8 @@ def distinct_forms(forms: str) -> Column:
     return F.filter(forms, kept)
 
 
-def choose_features(labelled: DataFrame, most: int = FEATURES) -> list[str]:
-    """Features that tell toxic documents best from the rest, by the chi-square of their document counts."""
+def choose_features(labelled: DataFrame) -> list[str]:
+    """Every feature that tells toxic documents from the rest, by the chi-square of its document counts."""
     columns = ["n", "toxic", "places"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,10 +247,7 @@ def choose_features(labelled: DataFrame, most: int = FEATURES) -> list[str]:
     strong = sums.withColumn("strength", chi_square).filter(F.col("strength") >= SIGNIFICANT)
     alike = strong.groupBy("strength", *columns, F.substring("feature", 1, 3)).agg(F.collect_list("feature").alias("forms"))
     forms = alike.select("strength", *columns, F.explode(distinct_forms("forms")).alias("feature"))
-    # If there are too many, those come first that no other feature of the same documents can stand for.
-    same = Window.partitionBy(*columns).orderBy(F.length("feature").desc(), "feature")
-    best = forms.withColumn("turn", F.row_number().over(same)).orderBy("turn", F.desc("strength"), "feature").limit(most)
-    return [r.feature for r in best.select("feature").collect()]
+    return [r.feature for r in forms.orderBy(F.desc("strength"), "feature").select("feature").collect()]
 
 
 def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, folds: int = FOLDS) -> Chain:
