@@ -7,6 +7,7 @@ from wattline import jobs
 JOBS = [
     jobs.align_seasonality,
     jobs.by_plant_report,
+    jobs.dashboard_refresh,
 ]
 
 
