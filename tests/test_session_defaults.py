@@ -8,6 +8,7 @@ JOBS = [
     jobs.align_seasonality,
     jobs.by_plant_report,
     jobs.dashboard_refresh,
+    jobs.heat_scale,
 ]
 
 
