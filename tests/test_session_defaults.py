@@ -9,6 +9,7 @@ JOBS = [
     jobs.by_plant_report,
     jobs.dashboard_refresh,
     jobs.heat_scale,
+    jobs.ingest_and_report,
 ]
 
 
