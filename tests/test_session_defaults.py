@@ -10,6 +10,7 @@ JOBS = [
     jobs.dashboard_refresh,
     jobs.heat_scale,
     jobs.ingest_and_report,
+    jobs.monthly_wide,
 ]
 
 
