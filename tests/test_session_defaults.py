@@ -11,6 +11,7 @@ JOBS = [
     jobs.heat_scale,
     jobs.ingest_and_report,
     jobs.monthly_wide,
+    jobs.publish_reports,
 ]
 
 
