@@ -12,6 +12,7 @@ JOBS = [
     jobs.ingest_and_report,
     jobs.monthly_wide,
     jobs.publish_reports,
+    jobs.rank_plants,
 ]
 
 
