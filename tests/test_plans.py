@@ -2,12 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from wattline import jobs
 from wattline.operators import monthly
+from wattline.sources import store as stores
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -100,3 +102,15 @@ def test_large_plant_list_path_matches(spark, small, name):
     finally:
         spark.conf.unset("wattline.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [
+    jobs.complete_history,
+], ids=lambda job: job.__name__)
+def test_hourly_rows_are_folded_before_the_shuffle(spark, small, job, monkeypatch):
+    """No exchange deals out one row per plant, date and hour."""
+    plans = []
+    write = stores.write_table
+    monkeypatch.setattr(stores, "write_table", lambda df, *args: (plans.append(plan_of(df)), write(df, *args)))
+    plans.append(plan_of(job(spark, small)))
+    assert not re.search(r"hashpartitioning\(plant_id#\d+L?, reading_date#\d+, hour#", "\n".join(plans))

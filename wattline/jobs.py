@@ -536,17 +536,12 @@ def backfill_refetch_partial(spark: SparkSession, folder: str) -> DataFrame:
 
 # The hourly history as one series, and what it says about plants and sites.
 
-def _stored_hours(t: Tables) -> DataFrame:
-    """Each plant's output per hour, written once for steps that read it several times."""
-    path = scratch_path(t.spark, "plant-hours")
-    stores.write_table(hours.clock_hours(mart.owned_readings(t.meter_readings, t.plant_units)), path)
-    return t.spark.read.parquet(path)
-
-
 def complete_history(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the hourly series with its gaps estimated and returns both kinds of energy per month."""
-    path = scratch_path(spark, "completed")
-    stores.write_table(hours.completed_hours(_stored_hours(Tables(spark, folder))), path)
+    owned = owned_readings(spark, folder)
+    measured, path = scratch_path(spark, "plant-hours"), scratch_path(spark, "completed")
+    stores.write_table(hours.clock_hours(owned), measured)
+    stores.write_table(hours.completed_hours(spark.read.parquet(measured), profiles.daily_profile(owned)), path)
     return hours.completed_months(spark.read.parquet(path))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.joins import small_side
 from wattline.functions.values import half_even_percent
-from wattline.operators.profiles import PLANT_HOURS_CTE, plant_hours, profile_of_hours
+from wattline.operators.profiles import FULL_HOURS, PLANT_HOURS_CTE, plant_hours
 
 CLOCK_HOUR = r"^([01][0-9]|2[0-3]):00$"
 TOTAL_TYPE = "decimal(28,3)"
@@ -24,24 +24,34 @@ def clock_hours(owned: DataFrame) -> DataFrame:
     return plant_hours(owned.where(F.col("hour").rlike(CLOCK_HOUR)))
 
 
-def completed_hours(hours: DataFrame) -> DataFrame:
+def _hour_bit() -> F.Column:
+    """A number with one bit set, that of the row's full hour."""
+    return F.call_function("shiftleft", F.lit(1), F.substring("hour", 1, 2).cast("int"))
+
+
+def completed_hours(hours: DataFrame, usual: DataFrame) -> DataFrame:
     """Every hour from a plant's first to its last date, marked measured, estimated or unknown.
 
     A missing hour is estimated by the plant's mean output in that hour of the
-    same calendar month; without such a mean it is unknown and has no value.
-    ``hours`` comes from :func:`clock_hours` and is read several times, so it
-    should be stored.
+    same calendar month, taken from the daily profile ``usual``; without such a
+    mean it is unknown and has no value.  ``hours`` comes from
+    :func:`clock_hours` and is read several times, so it should be stored.
+    Measured hours stay in place: only the missing ones are joined.
     """
-    spans = hours.groupBy("plant_id").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
-    # Days are dealt out before the hours are, so a long span does not stay in one task.
+    held = hours.groupBy("plant_id", "reading_date").agg(F.bit_or(_hour_bit()).alias("held"))
+    spans = held.groupBy("plant_id").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
     days = spans.select("plant_id", F.explode(F.sequence("first", "last")).alias("reading_date"))
-    clock = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.format_string("%02d:00", h))
-    spine = days.repartition("plant_id", "reading_date").select("plant_id", "reading_date", F.explode(clock).alias("hour"))
-    usual = profile_of_hours(hours).select("plant_id", "month", "hour", "mean_mwh")
-    joined = (spine.join(hours, ["plant_id", "reading_date", "hour"], "left").withColumn("month", F.month("reading_date"))
-              .join(usual, ["plant_id", "month", "hour"], "left"))
-    kind = F.when(F.col("mwh").isNotNull(), MEASURED).when(F.col("mean_mwh").isNotNull(), ESTIMATED).otherwise(UNKNOWN)
-    return joined.select("plant_id", "reading_date", "hour", F.coalesce("mwh", "mean_mwh").cast(TOTAL_TYPE).alias("mwh"), kind.alias("kind"))
+    gaps = (days.join(held, ["plant_id", "reading_date"], "left").withColumn("held", F.coalesce("held", F.lit(0)))
+            .where(F.bit_count("held") < len(FULL_HOURS)))
+    missing = (gaps.select("plant_id", "reading_date", "held", F.explode(F.array(*map(F.lit, FULL_HOURS))).alias("hour"))
+               .where(F.col("held").bitwiseAND(_hour_bit()) == 0).withColumn("month", F.month("reading_date")))
+    filled = missing.join(usual.select("plant_id", "month", "hour", "mean_mwh"), ["plant_id", "month", "hour"], "left")
+
+    def series(rows: DataFrame, value: str, kind: F.Column) -> DataFrame:
+        return rows.select("plant_id", "reading_date", "hour", F.col(value).cast(TOTAL_TYPE).alias("mwh"), kind.alias("kind"))
+
+    return series(hours, "mwh", F.lit(MEASURED)).unionByName(
+        series(filled, "mean_mwh", F.when(F.col("mean_mwh").isNotNull(), ESTIMATED).otherwise(UNKNOWN)))
 
 
 def completed_months(series: DataFrame) -> DataFrame:

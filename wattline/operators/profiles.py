@@ -3,7 +3,8 @@
 Hourly figures first add up a plant's meters and repeated rows per hour.  That
 sum has a partial step, so a plant with a large share of all readings is
 folded inside each task; afterwards a plant has at most one row per hour of
-the calendar.
+the calendar.  A plant's full hours of one date travel as one row, which takes
+a fraction of the memory and traffic of a row per hour.
 """
 
 from __future__ import annotations
@@ -17,12 +18,37 @@ from wattline.functions.values import MWH_TYPE, half_even_percent, half_even_quo
 from wattline.operators.mart import MONTHLY_BY_PLANT_SQL, OWNED_READINGS_SQL
 
 DURATION_POINTS = [10, 50, 90]
+FULL_HOURS = [f"{hour:02d}:00" for hour in range(24)]
+THOUSANDTH = Decimal("0.001")
+# Thousandths are split here into a low part and a high one, which is mostly absent.
+PART = 10 ** 12
 
 
 def plant_hours(owned: DataFrame) -> DataFrame:
-    """A plant's output per date and hour over all its meters; rows without hour or value are left out."""
-    rows = owned.where(F.col("hour").isNotNull() & F.col("mwh").isNotNull())
-    return rows.groupBy("plant_id", "reading_date", "hour").agg(F.sum("mwh").alias("mwh"))
+    """A plant's output per date and hour over all its meters; rows without hour or value are left out.
+
+    Values are added as whole thousandths in two parts, so that no sum of a
+    stored value's full range runs over.
+    """
+    thousandths = (F.col("mwh") * 1000).cast("bigint")
+    rows = owned.where(F.col("hour").isNotNull() & F.col("mwh").isNotNull()).select(
+        "plant_id", "reading_date", "hour", F.when(~F.col("hour").isin(FULL_HOURS), F.col("hour")).alias("other"),
+        (thousandths % PART).alias("low"), F.nullif((thousandths - thousandths % PART) / PART, F.lit(0)).cast("bigint").alias("high"))
+
+    def sums(name: str, chosen: F.Column) -> list[F.Column]:
+        return [F.sum(F.when(chosen, F.col(part))).alias(f"{part}_{name}") for part in ("low", "high")]
+
+    def cell(name: str, hour: F.Column) -> F.Column:
+        return F.struct(hour.alias("hour"), F.col(f"low_{name}").alias("low"), F.col(f"high_{name}").alias("high"))
+
+    days = rows.groupBy("plant_id", "reading_date", "other").agg(
+        *[column for hour in FULL_HOURS for column in sums(hour[:2], F.col("hour") == hour)],
+        *sums("other", F.col("other").isNotNull()))
+    cells = [cell(hour[:2], F.lit(hour)) for hour in FULL_HOURS] + [cell("other", F.col("other"))]
+    hours = days.select("plant_id", "reading_date", F.inline(F.array(*cells))).where(F.col("low").isNotNull())
+    low, high = F.col("low").cast("decimal(19,0)"), F.coalesce("high", F.lit(0)).cast("decimal(19,0)")
+    total = F.when(F.col("high").isNull(), low * F.lit(THOUSANDTH)).otherwise((high * F.lit(Decimal(PART)) + low) * F.lit(THOUSANDTH))
+    return hours.select("plant_id", "reading_date", "hour", total.cast("decimal(28,3)").alias("mwh"))
 
 
 def output_duration(owned: DataFrame, points: list[int] | None = None) -> DataFrame:
@@ -37,16 +63,19 @@ def output_duration(owned: DataFrame, points: list[int] | None = None) -> DataFr
 
 
 def daily_profile(owned: DataFrame) -> DataFrame:
-    """Mean output per plant, calendar month and hour of the day, over the dates that have it."""
-    return profile_of_hours(plant_hours(owned))
-
+    """Mean output per plant, calendar month and hour of the day, over the dates that have it.
 
-def profile_of_hours(hours: DataFrame) -> DataFrame:
-    """The daily profile of output that is already added up per plant, date and hour."""
-    by_hour = hours.groupBy("plant_id", F.month("reading_date").alias("month"), "hour").agg(
-        F.sum("mwh").alias("total"), F.count(F.lit(1)).alias("days"))
+    The dates of a month are the bits of one number, so a month's readings of
+    an hour fold into one row before they are shuffled.
+    """
+    date_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("reading_date") - 1)
+    months = owned.where(F.col("hour").isNotNull() & F.col("mwh").isNotNull()).groupBy(
+        "plant_id", F.year("reading_date").alias("year"), F.month("reading_date").alias("month"), "hour").agg(
+        F.sum("mwh").alias("total"), F.bit_or(date_bit).alias("dates"))
+    by_hour = months.groupBy("plant_id", "month", "hour").agg(
+        F.sum("total").alias("total"), F.sum(F.bit_count("dates")).alias("days"))
     thousandths = half_even_quotient((F.col("total") * 1000).cast("decimal(38,0)"), F.col("days").cast("decimal(20,0)"))
-    return by_hour.select("plant_id", "month", "hour", (thousandths * F.lit(Decimal("0.001"))).cast(MWH_TYPE).alias("mean_mwh"), "days")
+    return by_hour.select("plant_id", "month", "hour", (thousandths * F.lit(THOUSANDTH)).cast(MWH_TYPE).alias("mean_mwh"), "days")
 
 
 def output_trend(monthly: DataFrame) -> DataFrame:
