@@ -67,21 +67,31 @@ def completed_months(series: DataFrame) -> DataFrame:
 def plant_outages(hours: DataFrame, min_hours: int = 24) -> DataFrame:
     """Series of at least ``min_hours`` idle hours without output in between.
 
-    Hours without a row neither end a series nor count as idle.
+    Hours without a row neither end a series nor count as idle.  A series is
+    told by the number of the plant's hours with output before it.  A date's
+    hours are the bits of two numbers, so plants are followed date by date.
     """
-    number = F.datediff("reading_date", F.lit("1970-01-01").cast("date")) * 24 + F.substring("hour", 1, 2).cast("int")
-    placed = hours.withColumn("number", number)
+    bit = _hour_bit()
+    days = hours.groupBy("plant_id", "reading_date").agg(
+        F.coalesce(F.bit_or(F.when(F.col("mwh") > 0, bit)), F.lit(0)).alias("active"),
+        F.coalesce(F.bit_or(F.when(F.col("mwh") <= 0, bit)), F.lit(0)).alias("idle"), F.max("hour").alias("last_hour"))
     plant = Window.partitionBy("plant_id")
-    series = placed.select("plant_id", "reading_date", "hour", "number", "mwh", F.max("number").over(plant).alias("last"),
-                           F.count_if(F.col("mwh") > 0).over(plant.orderBy("number")).alias("series"))
-    idle = series.where(F.col("mwh") <= 0).groupBy("plant_id", "series").agg(
+    before = plant.orderBy("reading_date").rowsBetween(Window.unboundedPreceding, -1)
+    placed = days.select("plant_id", "reading_date", "active", "idle", F.max(F.struct("reading_date", "last_hour")).over(plant).alias("last"),
+                         F.coalesce(F.sum(F.bit_count("active")).over(before), F.lit(0)).alias("before"))
+    rows = (placed.where(F.col("idle") != 0).select("*", F.explode(F.array(*map(F.lit, FULL_HOURS))).alias("hour"))
+            .where(F.col("idle").bitwiseAND(bit) != 0))
+    earlier = F.bit_count(F.col("active").bitwiseAND(bit - 1))
+    number = F.datediff("reading_date", F.lit("1970-01-01").cast("date")) * 24 + F.substring("hour", 1, 2).cast("int")
+    idle = rows.withColumn("number", number).groupBy("plant_id", (F.col("before") + earlier).alias("series")).agg(
         F.min(F.struct("number", "reading_date", "hour")).alias("from"), F.max(F.struct("number", "reading_date", "hour")).alias("to"),
         F.count(F.lit(1)).alias("idle_hours"), F.first("last").alias("last"))
     between = F.col("to.number") - F.col("from.number") + 1 - F.col("idle_hours")
+    ongoing = (F.col("to.reading_date") == F.col("last.reading_date")) & (F.col("to.hour") == F.col("last.last_hour"))
     return idle.where(F.col("idle_hours") >= min_hours).select(
         "plant_id", F.col("from.reading_date").alias("from_date"), F.col("from.hour").alias("from_hour"),
         F.col("to.reading_date").alias("to_date"), F.col("to.hour").alias("to_hour"), "idle_hours",
-        between.cast("bigint").alias("unknown_hours"), (F.col("to.number") == F.col("last")).alias("ongoing"))
+        between.cast("bigint").alias("unknown_hours"), ongoing.alias("ongoing"))
 
 
 def double_reported_output(owned: DataFrame, plants: DataFrame) -> DataFrame:
