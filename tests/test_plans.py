@@ -106,6 +106,7 @@ def test_large_plant_list_path_matches(spark, small, name):
 
 @pytest.mark.parametrize("job", [
     jobs.complete_history,
+    jobs.daily_profile,
     jobs.plant_outages,
 ], ids=lambda job: job.__name__)
 def test_hourly_rows_are_folded_before_the_shuffle(spark, small, job, monkeypatch):
