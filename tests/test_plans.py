@@ -108,6 +108,7 @@ def test_large_plant_list_path_matches(spark, small, name):
     jobs.complete_history,
     jobs.daily_profile,
     jobs.plant_outages,
+    jobs.output_duration,
 ], ids=lambda job: job.__name__)
 def test_hourly_rows_are_folded_before_the_shuffle(spark, small, job, monkeypatch):
     """No exchange deals out one row per plant, date and hour."""
