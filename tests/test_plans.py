@@ -117,3 +117,7 @@ def test_hourly_rows_are_folded_before_the_shuffle(spark, small, job, monkeypatc
     monkeypatch.setattr(stores, "write_table", lambda df, *args: (plans.append(plan_of(df)), write(df, *args)))
     plans.append(plan_of(job(spark, small)))
     assert not re.search(r"hashpartitioning\(plant_id#\d+L?, reading_date#\d+, hour#", "\n".join(plans))
+
+
+def test_rows_without_a_repeated_hour_are_not_shuffled_to_find_copies(spark, small):
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan_of(jobs.duplicate_readings(spark, small)))

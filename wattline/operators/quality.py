@@ -11,10 +11,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.joins import small_side
+from wattline.functions.joins import is_bounded, small_side
 from wattline.functions.values import half_even_percent
 from wattline.schemas import EMPTY, OK, PARTIAL
 
@@ -107,12 +107,39 @@ def completeness(readings: DataFrame, plants: DataFrame,
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Stored rows that occur more than once (nulls match nulls), with their copy count."""
+    """Stored rows that occur more than once (nulls match nulls), with their copy count.
+
+    Only rows of a meter's dates on which some hour is repeated can have
+    copies.  Those dates are few, so they are found first and other rows are
+    left out before rows are compared.
+    """
     keys = ["reading_date", "hour", "plant_id", "meter_id", "mwh"]
-    return (readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    suspects = _repeated_hours(readings)
+    rows = readings
+    if is_bounded(suspects):
+        near = F.broadcast(suspects)
+        rows = readings.join(near, readings.plant_id.eqNullSafe(near.plant) & F.year("reading_date").eqNullSafe(near.year)
+                             & (near.dates.bitwiseAND(_bit(F.dayofyear("reading_date"))) != 0), "left_semi")
+    return (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
+def _bit(number: Column) -> Column:
+    """One of 64 bits, chosen by ``number``; null chooses the first."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.coalesce(F.pmod(number, F.lit(64)), F.lit(0)).cast("int"))
+
+
+def _repeated_hours(readings: DataFrame) -> DataFrame:
+    """(plant, year, dates): bits of the dates on which a meter may have an hour twice.
+
+    Rows of a date whose hours all have bits of their own are surely distinct.
+    """
+    days = readings.groupBy("plant_id", "meter_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_or(_bit(F.substring("hour", 1, 2).try_cast("int"))).alias("hours"))
+    return days.where(F.col("rows") > F.bit_count("hours")).groupBy(
+        F.col("plant_id").alias("plant"), F.year("reading_date").alias("year")).agg(F.bit_or(_bit(F.dayofyear("reading_date"))).alias("dates"))
+
+
 def plant_day_completeness(readings: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
     """Rows and distinct hours per plant-day; complete when all ``hours`` are present."""
     per_day = readings.groupBy("plant_id", "reading_date").agg(
