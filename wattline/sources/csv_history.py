@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.joins import small_side
 from wattline.functions.values import MWH_TYPE, local_day, strip_space
 
 _WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?$"
@@ -34,7 +35,7 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
                         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("place"))
     heads = (placed.where(F.col("block") == 0).groupBy("file_name").agg(F.min_by("line", "place").alias("header")))
-    lines = placed.join(heads, "file_name")
+    lines = placed.join(small_side(heads), "file_name")
     if FOLDER_DAY not in raw.columns:
         return lines.select("file_name", "header", "line")
     full = F.concat_ws(",", F.lit(FOLDER_DAY), "header")
