@@ -40,6 +40,14 @@ def test_duration_points_are_reached_outputs(spark):
     assert tuple(found.first()) == (1, 10, D(10), D(6), D(2))
 
 
+def test_duration_points_beside_sums_beyond_the_range_of_a_value(spark):
+    day, most = dt.date(2024, 1, 1), D("999999999999999.999")
+    rows = [(day, "00:00", 1, most), (day, "00:00", 1, most), (day, "01:00", 1, -most), (day, "01:00", 1, -most), (day, "24:30", 1, most)]
+    rows += [(day, f"{h:02d}:00", 1, D(h)) for h in range(2, 19)]
+    found = profiles.output_duration(spark.createDataFrame(rows, "reading_date date, hour string, plant_id long, mwh decimal(18,3)"))
+    assert tuple(found.first()) == (1, 20, most, D(11), D(3))
+
+
 def test_history_lines_made_up_for_the_test(spark, scratch):
     header = "pp_id, date ,hour,production_mwh"
     lines = ["7.0,2019-03-05T00:00:00+03:00,01:00, 1.5 ", "7,2019-03-05,,", "7,2019-03-05,,", header, "7,2019-03", "7,2019-02-30,01:00,1",

@@ -121,3 +121,7 @@ def test_hourly_rows_are_folded_before_the_shuffle(spark, small, job, monkeypatc
 
 def test_rows_without_a_repeated_hour_are_not_shuffled_to_find_copies(spark, small):
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan_of(jobs.duplicate_readings(spark, small)))
+
+
+def test_duration_points_need_no_sorted_row_per_hour(spark, small):
+    assert "Window" not in plan_of(jobs.output_duration(spark, small))

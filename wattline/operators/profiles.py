@@ -22,29 +22,35 @@ FULL_HOURS = [f"{hour:02d}:00" for hour in range(24)]
 THOUSANDTH = Decimal("0.001")
 # Thousandths are split here into a low part and a high one, which is mostly absent.
 PART = 10 ** 12
+HIGHEST = 4 * 10 ** 6
 
 
-def plant_hours(owned: DataFrame) -> DataFrame:
-    """A plant's output per date and hour over all its meters; rows without hour or value are left out.
+def _plant_dates(owned: DataFrame) -> tuple[DataFrame, list[tuple[F.Column, F.Column, F.Column]]]:
+    """A plant's output per date, and each hour's label, low and high part in those rows.
 
     Values are added as whole thousandths in two parts, so that no sum of a
     stored value's full range runs over.
     """
     thousandths = (F.col("mwh") * 1000).cast("bigint")
+    full = F.col("hour").isin(FULL_HOURS)
     rows = owned.where(F.col("hour").isNotNull() & F.col("mwh").isNotNull()).select(
-        "plant_id", "reading_date", "hour", F.when(~F.col("hour").isin(FULL_HOURS), F.col("hour")).alias("other"),
+        "plant_id", "reading_date", F.when(full, F.substring("hour", 1, 2).cast("int")).alias("slot"), F.when(~full, F.col("hour")).alias("other"),
         (thousandths % PART).alias("low"), F.nullif((thousandths - thousandths % PART) / PART, F.lit(0)).cast("bigint").alias("high"))
 
     def sums(name: str, chosen: F.Column) -> list[F.Column]:
         return [F.sum(F.when(chosen, F.col(part))).alias(f"{part}_{name}") for part in ("low", "high")]
 
-    def cell(name: str, hour: F.Column) -> F.Column:
-        return F.struct(hour.alias("hour"), F.col(f"low_{name}").alias("low"), F.col(f"high_{name}").alias("high"))
-
     days = rows.groupBy("plant_id", "reading_date", "other").agg(
-        *[column for hour in FULL_HOURS for column in sums(hour[:2], F.col("hour") == hour)],
+        *[column for slot, hour in enumerate(FULL_HOURS) for column in sums(hour[:2], F.col("slot") == slot)],
         *sums("other", F.col("other").isNotNull()))
-    cells = [cell(hour[:2], F.lit(hour)) for hour in FULL_HOURS] + [cell("other", F.col("other"))]
+    labels = {**{hour[:2]: F.lit(hour) for hour in FULL_HOURS}, "other": F.col("other")}
+    return days, [(label, F.col(f"low_{name}"), F.col(f"high_{name}")) for name, label in labels.items()]
+
+
+def plant_hours(owned: DataFrame) -> DataFrame:
+    """A plant's output per date and hour over all its meters; rows without hour or value are left out."""
+    days, parts = _plant_dates(owned)
+    cells = [F.struct(hour.alias("hour"), low.alias("low"), high.alias("high")) for hour, low, high in parts]
     hours = days.select("plant_id", "reading_date", F.inline(F.array(*cells))).where(F.col("low").isNotNull())
     low, high = F.col("low").cast("decimal(19,0)"), F.coalesce("high", F.lit(0)).cast("decimal(19,0)")
     total = F.when(F.col("high").isNull(), low * F.lit(THOUSANDTH)).otherwise((high * F.lit(Decimal(PART)) + low) * F.lit(THOUSANDTH))
@@ -52,14 +58,20 @@ def plant_hours(owned: DataFrame) -> DataFrame:
 
 
 def output_duration(owned: DataFrame, points: list[int] | None = None) -> DataFrame:
-    """The output a plant reaches or exceeds in at least 10, 50 and 90 percent of its hours."""
-    plant = Window.partitionBy("plant_id")
-    ranked = plant_hours(owned).select(
-        "plant_id", "mwh", F.count(F.lit(1)).over(plant).alias("hours"),
-        F.row_number().over(plant.orderBy(F.col("mwh").desc())).alias("place"))
-    cells = [F.max(F.when(F.col("place") == F.ceil(F.col("hours") * p / F.lit(100)), F.col("mwh")))
+    """The output a plant reaches or exceeds in at least 10, 50 and 90 percent of its hours.
+
+    A date's outputs travel as one array of whole thousandths.  A plant's
+    arrays, bounded by the hours of the calendar, are sorted in one piece.
+    """
+    days, parts = _plant_dates(owned)
+    # Sums beyond the range of a stored value are cut to a number that is still beyond it, so their place stays.
+    outputs = [low + F.greatest(F.least(F.coalesce(high, F.lit(0)), F.lit(HIGHEST)), F.lit(-HIGHEST)) * PART for _, low, high in parts]
+    dates = days.select("plant_id", F.array_compact(F.array(*outputs)).alias("outputs"))
+    plants = dates.groupBy("plant_id").agg(F.sort_array(F.flatten(F.collect_list("outputs"))).alias("outputs"))
+    hours = F.size("outputs")
+    cells = [(F.element_at("outputs", (hours - F.ceil(hours * p / F.lit(100)) + 1).cast("int")).cast("decimal(19,0)") * F.lit(THOUSANDTH))
              .cast(MWH_TYPE).alias(f"p{p}") for p in points or DURATION_POINTS]
-    return ranked.groupBy("plant_id").agg(F.count(F.lit(1)).alias("hours"), *cells)
+    return plants.select("plant_id", hours.cast("bigint").alias("hours"), *cells)
 
 
 def daily_profile(owned: DataFrame) -> DataFrame:
