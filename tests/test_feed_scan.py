@@ -3,6 +3,7 @@
 import datetime as dt
 import sys
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from rows import plants
 
@@ -51,3 +52,18 @@ def test_scan_retries_and_lands(spark, scratch):
     got = {(r.fleet_id, r.request_date.day): r.status for r in resolved.collect()}
     assert got == {(7, 1): "ok", (7, 2): "ok", (8, 1): "empty_response", (8, 2): "empty_response"}
     assert feed.batch_requests(p, "2021-01-03", "2021-01-01").count() == 0
+
+
+class ArrowFetch:
+    """A made-up feed that answers with Arrow rows."""
+
+    def __call__(self, fleet_id, day, plant_ids):
+        rows = pa.array([{"date": str(day), "hour": "00:00", "powerPlantName": f"TEST-{p}", "total": None} for p in plant_ids])
+        return {"http_status": 200, "fields": ["date"], "rows": rows.cast(pa.struct([(f.name, pa.string()) for f in rows.type]))}
+
+
+def test_arrow_rows_are_passed_on(spark):
+    p = plants(spark, [(1, "A", "Wind", "10", None, 7), (2, "B", "Wind", "10", None, 7)])
+    reply = feed.feed_scan(feed.batch_requests(p, "2021-01-01", "2021-01-02"), ArrowFetch()).collect()
+    assert [[tuple(row) for row in r.rows] for r in reply] == [
+        [("2021-01-01", "00:00", "TEST-1", None), ("2021-01-01", "00:00", "TEST-2", None)]]

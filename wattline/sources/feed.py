@@ -1,7 +1,7 @@
 """Requesting hourly output from the outside feed, one batch of plants per day.
 
 Each request row (batch, day, plant ids) is handed to a caller-supplied
-``fetch`` inside a ``mapInPandas`` task; the request partitions bound how many
+``fetch`` inside a ``mapInArrow`` task; the request partitions bound how many
 requests run at once.  Empty and failed replies are retried up to
 ``max_attempts``; a reply with rows ends the request.  Every attempt becomes
 one output row, graded afterwards in Spark like any landed reply.
@@ -12,13 +12,15 @@ once (:func:`land_scan`) and let later steps read what was landed.
 ``fetch(fleet_id, day, plant_ids)`` returns a mapping with ``http_status``,
 ``fields`` (the field names of the reply rows, or None without a body) and
 ``rows`` (a list of mappings with ``date``, ``hour``, ``powerPlantName`` and
-``total``); an exception counts as a failed attempt and its text is kept.
+``total``, or an Arrow array of such structs, which is passed on as it is); an
+exception counts as a failed attempt and its text is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,12 @@ SCAN_SCHEMA = T.StructType([
     T.StructField("fields", T.ArrayType(T.StringType())),
     T.StructField("rows", T.ArrayType(REPLY_ROW)),
 ])
+_ARROW_ROW = pa.struct([(f.name, pa.string()) for f in REPLY_ROW.fields])
+_ARROW_SCAN = pa.schema([
+    ("fleet_id", pa.int64()), ("request_date", pa.date32()), ("attempt", pa.int32()),
+    ("requested_at", pa.timestamp("us", tz="UTC")), ("http_status", pa.int32()), ("error", pa.string()),
+    ("fields", pa.list_(pa.string())), ("rows", pa.list_(_ARROW_ROW)),
+])
 
 
 def batch_requests(plants: DataFrame, start, as_of) -> DataFrame:
@@ -58,26 +66,29 @@ def feed_scan(requests: DataFrame, fetch: Callable, max_attempts: int = 3,
     def run(batches):
         import datetime as dt
 
-        import pandas as pd
-
         for batch in batches:
-            out = []
-            for fleet_id, day, plant_ids in zip(batch["fleet_id"], batch["request_date"], batch["plant_ids"]):
+            asked = (batch.column(name).to_pylist() for name in ("fleet_id", "request_date", "plant_ids"))
+            for fleet_id, day, plant_ids in zip(*asked):
+                tries, replies = [], []
                 for attempt in range(1, max_attempts + 1):
-                    sent = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    sent = dt.datetime.now(dt.timezone.utc)
                     try:
-                        reply = fetch(int(fleet_id), day, [int(p) for p in plant_ids])
-                        rows = list(reply.get("rows") or [])
-                        out.append((fleet_id, day, attempt, sent, reply.get("http_status"), None,
-                                    reply.get("fields"), rows))
+                        reply = fetch(fleet_id, day, plant_ids)
+                        rows = reply.get("rows") or []
+                        tries.append((fleet_id, day, attempt, sent, reply.get("http_status"), None, reply.get("fields")))
                     except Exception as err:
-                        rows = []
-                        out.append((fleet_id, day, attempt, sent, None, str(err), None, None))
+                        rows = None
+                        tries.append((fleet_id, day, attempt, sent, None, str(err), None))
+                    if isinstance(rows, pa.Array):
+                        replies.append(pa.ListArray.from_arrays([0, len(rows)], rows.cast(_ARROW_ROW)))
+                    else:
+                        replies.append(pa.array([rows], pa.list_(_ARROW_ROW)))
                     if rows:
                         break
-            yield pd.DataFrame(out, columns=[f.name for f in SCAN_SCHEMA.fields])
+                columns = [pa.array(values, field.type) for values, field in zip(zip(*tries), _ARROW_SCAN)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.concat_arrays(replies)], schema=_ARROW_SCAN)
 
-    return spread.mapInPandas(run, SCAN_SCHEMA)
+    return spread.mapInArrow(run, SCAN_SCHEMA)
 
 
 def land_scan(scan: DataFrame, path: str, first_response_id: int = 1) -> None:
