@@ -50,3 +50,21 @@ def test_recovered_output_is_added_once(spark, scratch):
         row = recovery.recover_renumbered_output(store, market, catalog, listed, reported, f"{scratch}/{turn}").first()
         assert (row.before_gwh, row.after_gwh, row.after_diff) == (D(before), D("2.5"), 0)
     assert store.readings().count() == 3
+
+
+def test_recovery_writes_only_the_recovered_rows(spark, scratch):
+    # Made-up plant 1 was fed as 900 on 2 January, when plant 2 has a stored row.
+    listed = plants(spark, [(1, "A", "Wind", "10", None, 7), (2, "B", "Wind", "10", None, 7)])
+    held = readings(spark, [("2021-01-01", "00:00", 1, "1000"), ("2021-01-02", "00:00", 2, "1000")])
+    catalog = spark.createDataFrame([(1, "A", None, "CODE1", "Wind", None, None)], PLANT_CATALOG)
+    market = spark.createDataFrame([(day("2021-01-02"), "00:00", 900, "CODE1", D(500))], MARKET_READINGS)
+    reported = spark.createDataFrame([(2021, "Wind", D("2.5"), 2022)], "year int, fuel_type string, reported_gwh decimal(18,1), edition int")
+    store = DayStore(spark, f"{scratch}/store", base=held)
+    row = recovery.recover_renumbered_output(store, market, catalog, listed, reported, f"{scratch}/one").first()
+    assert (row.before_gwh, row.after_gwh) == (D("2.0"), D("2.5"))
+    added = (day("2021-01-02"), "00:00", 1, None, D(500))
+    assert [tuple(r) for r in store.written_rows().select(*held.columns).collect()] == [added]
+    assert sorted(map(tuple, store.readings().select(*held.columns).collect()), key=str) == sorted([*map(tuple, held.collect()), added], key=str)
+    # A day replaced later holds only what it is given.
+    store.replace_days(held.where("plant_id = 2"))
+    assert store.readings().count() == 2

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.joins import small_side
 from wattline.operators import annual, mart, renumbering
 from wattline.operators.reconcile import reconcile
-from wattline.plans import backfill as backfills
 from wattline.sources import store as stores
 from wattline.sources.store import DayStore
 
@@ -28,14 +28,21 @@ def recover_renumbered_output(store: DayStore, market: DataFrame, catalog: DataF
     found = spark.read.parquet(f"{folder}/renumbered")
     stores.write_table(renumbering.recovered_readings(coded, days, found), f"{folder}/recovered")
 
-    def compared(name: str) -> DataFrame:
-        monthly = mart.monthly_by_plant(store.readings(), plants)
+    recovered = spark.read.parquet(f"{folder}/recovered")
+
+    def compared(name: str, monthly: DataFrame) -> DataFrame:
         stores.write_table(reconcile(annual.annual_by_fuel(monthly), reported), f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}").select(
             "year", "fuel_type", "reported_gwh", F.col("actual_gwh").alias(f"{name}_gwh"), F.col("diff_gwh").alias(f"{name}_diff"))
 
-    before = compared("before")
-    backfills.merge_days(store, spark.read.parquet(f"{folder}/recovered"), None, f"{folder}/staged")
+    stores.write_table(mart.monthly_by_plant(store.readings(), plants), f"{folder}/months")
+    months = spark.read.parquet(f"{folder}/months")
+    before = compared("before", months)
+    store.add_rows(recovered)
+    # Only plants that got rows have other months than before.
+    changed = small_side(recovered.select("plant_id").distinct())
+    rebuilt = mart.monthly_by_plant(store.readings().join(changed, "plant_id", "left_semi"), plants)
+    after = compared("after", months.join(changed, "plant_id", "left_anti").unionByName(rebuilt))
     # Both tables have one row per published figure.
-    rows = before.join(F.broadcast(compared("after").drop("reported_gwh")), ["year", "fuel_type"])
+    rows = before.join(F.broadcast(after.drop("reported_gwh")), ["year", "fuel_type"])
     return rows.select("year", "fuel_type", "reported_gwh", "before_gwh", "after_gwh", "before_diff", "after_diff")

@@ -8,7 +8,8 @@ marker row, so a day rewritten to hold no readings still replaces what was
 there before; readers drop the markers.
 
 A store may sit on top of a read-only base history (for example a table
-another team owns): a day written here hides that day of the base.
+another team owns): a day written here hides that day of the base.  Rows added
+to a day come without a marker, so they hide nothing and rewrite nothing.
 """
 
 from __future__ import annotations
@@ -65,6 +66,12 @@ def write_whole_days(rows: DataFrame, days: DataFrame, path: str, day_col: str,
                        marker_col)
 
 
+def _with_meter(rows: DataFrame) -> DataFrame:
+    if "meter_id" not in rows.columns:
+        rows = rows.withColumn("meter_id", F.lit(None).cast("bigint"))
+    return rows.select(*READING_COLUMNS)
+
+
 class DayStore:
     """Hourly readings kept as whole days under ``path``, over an optional base table."""
 
@@ -77,20 +84,31 @@ class DayStore:
         return read_or_empty(self.spark, self.path, _STORE_SCHEMA)
 
     def written_days(self) -> DataFrame:
-        """Days held in the store's own folder."""
+        """Days held whole in the store's own folder."""
         return self._written().where(F.col(MARKER)).select("reading_date").distinct()
 
     def written_rows(self) -> DataFrame:
         return self._written().where(~F.col(MARKER)).select(*READING_COLUMNS)
 
     def readings(self) -> DataFrame:
-        """Every stored reading: written days, plus base days not rewritten."""
-        written = self.written_rows()
+        """Every stored reading: written days and added rows, plus base days not rewritten."""
+        stored = self._written()  # read once: each read lists the folders of all days
+        written = stored.where(~F.col(MARKER)).select(*READING_COLUMNS)
         if self.base is None:
             return written
         # Days are bounded by the calendar, so the day list is safe to broadcast.
-        untouched = self.base.join(F.broadcast(self.written_days()), "reading_date", "left_anti")
-        return untouched.unionByName(written)
+        whole = stored.where(F.col(MARKER)).select("reading_date").distinct()
+        return self.base.join(F.broadcast(whole), "reading_date", "left_anti").unionByName(written)
+
+    def add_rows(self, rows: DataFrame) -> None:
+        """Adds ``rows`` to their days and leaves all stored rows where they are; missing ``meter_id`` is null.
+
+        Doing it twice adds them twice.  ``rows`` must not be read from this store.
+        """
+        # A file per day costs more than its few rows, so a set number of ranges keeps all tasks busy.
+        tasks = 3 * self.spark.sparkContext.defaultParallelism
+        (_with_meter(rows).withColumn(MARKER, F.lit(False)).repartitionByRange(tasks, "reading_date", "plant_id")
+         .write.mode("append").partitionBy("reading_date").parquet(self.path))
 
     def replace_days(self, rows: DataFrame, days: DataFrame | None = None) -> None:
         """Writes ``rows`` as the whole content of their days (and of ``days``, if given).
@@ -98,10 +116,7 @@ class DayStore:
         ``rows`` must hold every reading of those days; missing ``meter_id``
         is filled with null.
         """
-        data = rows
-        if "meter_id" not in data.columns:
-            data = data.withColumn("meter_id", F.lit(None).cast("bigint"))
-        data = data.select(*READING_COLUMNS)
+        data = _with_meter(rows)
         day_list = data.select("reading_date")
         if days is not None:
             day_list = day_list.unionByName(days.select(F.col(days.columns[0]).alias("reading_date")))
